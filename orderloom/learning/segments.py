@@ -1,18 +1,16 @@
 """Grouping customers by how often, how much and how recently they order."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE, EXACT
+from orderloom.learning.clustering import in_fixed_layout
 from orderloom.operators.rows import aggregates, select_once
 from orderloom.runtime.scratch import materialize
 
 HABITS = ("order_rows", "spend", "recency_days")
-_CUSTOMERS_PER_TASK = 250_000
 
 
 def ordering_habits(orders: DataFrame) -> DataFrame:
@@ -44,10 +42,7 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
         F.expr(f"({log} - {mean}D) / {spread}D" if spread else "0D")
         for log, (mean, spread) in zip(logs, moments)
     ]
-    points = habits.withColumn("point", array_to_vector(F.array(*axes)))
-
-    # The first centres are drawn by position, so the layout must depend on the data alone.
-    tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
-    laid_out = points.repartition(tasks, "custkey").sortWithinPartitions("custkey")
-    clustering = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, featuresCol="point", predictionCol="segment")
-    return clustering.fit(laid_out).transform(points).drop("point")
+    points = habits.withColumn("features", array_to_vector(F.array(*axes)))
+    clustering = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
+    model = clustering.fit(in_fixed_layout(points, "custkey", customers))
+    return model.transform(points).drop("features")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE
-from orderloom.learning.comments import has_text
+from orderloom.learning.comments import has_text, words
 from orderloom.operators.grouping import per_key
 from orderloom.runtime.scratch import materialize
 
@@ -19,8 +19,7 @@ SENTIMENTS = ("negative", "neutral", "positive")
 NEGATIONS = ("not", "never", "no", "hardly")
 FILLERS = ("a", "an", "the", "at", "all", "so", "very", "really", "rather", "quite", "that", "too")
 
-# A term is a word, or a negation with the word that it turns: "not a mess" is no "mess".
-_TERM = rf"(?:(?:{'|'.join(NEGATIONS)})\s++(?:(?:{'|'.join(FILLERS)})\s++){{0,3}})?[\p{{L}}\p{{M}}\p{{N}}']++"
+_NEGATION = rf"\b(?:{'|'.join(NEGATIONS)})\s+(?:(?:{'|'.join(FILLERS)})\s+){{0,3}}"
 _TERM_SLOTS = 1 << 15
 
 
@@ -62,5 +61,5 @@ def predict_sentiment(rows: DataFrame, location: str) -> DataFrame:
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
-    found = F.regexp_extract_all(F.lower("comment"), F.lit(_TERM), F.lit(0))
-    return rows.withColumn("terms", F.transform(found, lambda term: F.regexp_replace(term, r"(?s).*\s", "not ")))
+    """A negation is glued to the word that it turns, since "not a mess" is no "mess"."""
+    return rows.withColumn("terms", words(F.regexp_replace(F.lower("comment"), _NEGATION, "not'")))

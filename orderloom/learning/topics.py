@@ -1,7 +1,7 @@
 """Discovering what comments keep talking about.
 
-Comments are a handful of words about one thing, which is too little for a model that mixes topics
-within a text. They are clustered instead, by the cosine of their TF-IDF vectors.
+A comment is a handful of words about one thing, which is too little for a model that mixes topics
+within a text. Comments are clustered instead, by their TF-IDF vectors scaled to length one.
 """
 
 import numpy as np
@@ -11,52 +11,60 @@ from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsR
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.learning.clustering import in_fixed_layout
 from orderloom.learning.comments import words
 from orderloom.runtime.scratch import materialize
 
 _VOCABULARY_SIZE = 20_000
-_TEXTS_PER_TASK = 100_000
-_NAMING_TERMS = 4
+_NAMING_WORDS = 4
 
 
-def train_topics(comments: DataFrame, location: str, topics: int = 20, seed: int = 1) -> None:
-    """Find `topics` themes in the column `comment`, and save the model to a new location.
+def train_topics(comments: DataFrame, location: str, topics: int = 50, seed: int = 1) -> None:
+    """Find up to `topics` themes in the column `comment`, and save the model to a new location.
 
-    Equal comments are handled once and weighted by their number. The vocabulary is the words that
-    occur in the most texts, less stop words and numbers.
+    Equal comments are handled once and weighted by their number.
     """
     texts = materialize(_with_words(comments.groupBy("comment").count()), "comment-texts")
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    terms = texts.selectExpr("explode(array_distinct(words)) AS term")
-    meaningful = terms.groupBy("term").count().where(~F.col("term").isin(stop_words) & F.col("term").rlike(r"\p{L}"))
-    common = meaningful.orderBy(F.desc("count"), "term").limit(_VOCABULARY_SIZE)
-    vocabulary = [row.term for row in common.collect()]
-    if not vocabulary:
-        raise ValueError("The comments have no words to find themes in")
-
-    # The first centres are drawn by position, so the layout must depend on the data alone.
-    tasks = texts.count() // _TEXTS_PER_TASK + 1
-    laid_out = texts.repartition(tasks, "comment").sortWithinPartitions("comment")
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
+        CountVectorizerModel.from_vocabulary(_vocabulary(texts), "words", "present", binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=20, weightCol="count", predictionCol="topic"),
+        KMeans(k=topics, seed=seed, maxIter=10, weightCol="count", predictionCol="cluster"),
     ]
-    Pipeline(stages=stages).fit(laid_out).save(location)
+    Pipeline(stages=stages).fit(in_fixed_layout(texts, "comment", texts.count())).save(location)
 
 
 def tag_topics(comments: DataFrame, location: str) -> DataFrame:
-    """Add each comment's `topic`, and the `theme` that names it by its weightiest words."""
+    """Add each comment's `topic`, and the `theme` that names it by its weightiest words.
+
+    Both are null for a comment that has no word of the model's vocabulary.
+    """
     model = PipelineModel.load(location)
-    vocabulary = np.array(model.stages[0].vocabulary)
-    themes = [
-        " ".join(vocabulary[np.argsort(-centre, kind="stable")[:_NAMING_TERMS]])
-        for centre in model.stages[-1].clusterCenters()
-    ]
+    vocabulary = model.stages[0].vocabulary
+    themes = [_name(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
+    has_known_word = F.size(F.unwrap_udt("present")["values"]) > 0
     tagged = model.transform(_with_words(comments))
+    tagged = tagged.withColumn("topic", F.when(has_known_word, F.col("cluster")))
     return tagged.select(*comments.columns, "topic", F.get(F.lit(themes), "topic").alias("theme"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", words("comment"))
+
+
+def _vocabulary(texts: DataFrame) -> list[str]:
+    """The words that occur in the most texts, other than stop words and numbers."""
+    word = F.col("word")
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    counted = texts.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
+    telling = counted.where(~word.isin(stop_words) & word.rlike(r"\p{L}"))
+    common = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()
+    if not common:
+        raise ValueError("The comments have no words to find themes in")
+    return [row.word for row in common]
+
+
+def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
+    weights = centre.round(6)
+    weightiest = np.argsort(-weights, kind="stable")[:_NAMING_WORDS]
+    return " ".join(vocabulary[i] for i in weightiest if weights[i] >= weights.max() / 2)

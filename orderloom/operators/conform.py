@@ -56,11 +56,12 @@ def _declared_columns(rows: DataFrame, schema: StructType) -> list[tuple[StructF
 def faulty_fields(rows: DataFrame, schema: StructType) -> Column:
     """The names, in declared order, of the top-level fields whose text can't be converted."""
     names = [
-        F.when(F.expr(form.faulty_sql(quoted(actual.name))), actual.name)
+        F.when(F.expr(form.faulty_sql(quoted(actual.name))), actual.name).otherwise("")
         for actual, declared in _declared_columns(rows, schema)
         if (form := _form(actual.dataType, declared.dataType))
     ]
-    return F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+    # `array_compact` would do this with nulls, but takes the whole stage out of generated code.
+    return F.array_remove(F.array(F.lit(""), *names), "")
 
 
 def convert_fields(

@@ -40,8 +40,6 @@ def publish_item_facts(sources: Screening, location: str, strict: bool = False)
 def _publish(
     rows: DataFrame, sources: Screening, used: list[SourceTable], location: str, strict: bool
 ) -> Table:
-    if strict:
-        sources.require_clean(used)
     table = Table(sources.spark, location)
-    replace_with_quarantine(table, rows, sources.rejects(used))
+    replace_with_quarantine(table, rows, sources.rejects(used, strict))
     return table

@@ -53,10 +53,9 @@ def load_nested_orders(
     If `strict`, any faulty row raises `FaultySourceError` before anything is written. `by_day`
     partitions the table by `orderdate`. A run that fails leaves the earlier table as it was.
     """
-    if strict:
-        sources.require_clean()
+    rejects = sources.rejects(strict=strict)
     table = Table(sources.spark, location, NESTED_ORDER, "orderdate" if by_day else None)
-    replace_with_quarantine(table, build_nested_orders(sources, page_size), sources.rejects())
+    replace_with_quarantine(table, build_nested_orders(sources, page_size), rejects)
     return table
 
 

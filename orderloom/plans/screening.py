@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderloom.functions.forms import DATE, INT
-from orderloom.operators.joins import enrich, lookup
+from orderloom.operators.grouping import first_per_key
+from orderloom.operators.joins import lookup
 from orderloom.operators.rows import pick, union_all
 from orderloom.plans.projections import region_names
 from orderloom.runtime.concurrency import run_together
@@ -89,15 +90,17 @@ class Screening:
     def faulty(self, table: SourceTable) -> DataFrame:
         return self._judged[table].where(F.isnotnull(REASON))
 
-    def rejects(self, tables: Iterable[SourceTable] | None = None) -> DataFrame:
-        """The faulty rows of some or all tables, ready for a quarantine."""
-        return union_all(self._rejects_of(table) for table in tables or self._judged)
+    def rejects(self, tables: Iterable[SourceTable] = (), strict: bool = False) -> DataFrame:
+        """The faulty rows of some or else all tables, ready for a quarantine.
 
-    def require_clean(self, tables: Iterable[SourceTable] | None = None) -> None:
-        """Raise `FaultySourceError` unless every row of some or all tables is accepted."""
-        counts = self.rejects(tables).groupBy(SOURCE, REASON).count().collect()
-        if counts:
+        If `strict`, they are counted at once, and there being any raises `FaultySourceError`.
+        """
+        rejects = union_all(self._rejects_of(table) for table in tables or self._judged)
+        if not strict:
+            return rejects
+        if counts := rejects.groupBy(SOURCE, REASON).count().collect():
             raise FaultySourceError({(source, reason): rows for source, reason, rows in counts})
+        return rejects.limit(0)
 
     def _rejects_of(self, table: SourceTable) -> DataFrame:
         faulty = self.faulty(table)
@@ -106,9 +109,11 @@ class Screening:
         return quarantine_rows(faulty, table.name, as_json(table.columns))
 
     def _geography(self) -> DataFrame:
+        """One row per nation. It is stored, so that Spark sees its true size and broadcasts it."""
         nations = self.accepted(NATION).select("nationkey", "nation_name", "regionkey")
         regions = region_names(self.accepted(REGION))
-        return lookup(nations, regions, "regionkey", "region_name", "null", "_has_region")
+        located = lookup(nations, regions, "regionkey", "region_name", "null", "_has_region")
+        return materialize(first_per_key(located, "nationkey").drop("regionkey"), "geography")
 
 
 def _stored(table: SourceTable, judged: DataFrame) -> DataFrame:
@@ -119,10 +124,10 @@ def _stored(table: SourceTable, judged: DataFrame) -> DataFrame:
 
 
 def _locate(parties: DataFrame, geography: DataFrame) -> DataFrame:
-    located = enrich(parties, geography, "nationkey", keep_key=True, found_as="_has_nation")
-    unknown = """
-        CASE WHEN NOT _has_nation THEN 'unknown_nation'
+    reason = f"""
+        CASE WHEN {REASON} IS NOT NULL THEN {REASON}
+             WHEN _has_region IS NULL THEN 'unknown_nation'
              WHEN NOT _has_region THEN 'unknown_region' END
     """
-    reason = F.coalesce(REASON, F.expr(unknown))
-    return located.withColumn(REASON, reason).drop("regionkey", "_has_nation", "_has_region")
+    located = parties.join(geography, "nationkey", "left")
+    return located.withColumn(REASON, F.expr(reason)).drop("_has_region")

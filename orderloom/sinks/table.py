@@ -43,6 +43,11 @@ class Snapshot:
     def partition_name(self, value: Any) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
+    def partitions_of(self, write: str) -> list[str | None]:
+        """The values, as text, of the partitions for which `write` is the current one."""
+        values = [name.partition("=")[2] for name, holder in self.writes.items() if holder == write]
+        return [None if value == _NULL_PARTITION else value for value in values]
+
 
 class Table:
     """A table at `location`. Readers need give nothing more, except a format other than Parquet.
@@ -112,16 +117,6 @@ class Table:
         """The folders that hold the current rows, for readers outside Spark."""
         return self._folders(self._published())
 
-    def single_folder(self) -> str:
-        """The one folder that holds exactly the current rows, as there is after `replace`."""
-        snapshot = self._published()
-        folders = {f"{self.location}/data/{write}" for write in snapshot.writes.values()}
-        if len(folders) == 1:
-            folder = folders.pop()
-            if set(self._partitions_in(folder, snapshot.partition_by)) == set(snapshot.writes):
-                return folder
-        raise ValueError(f"The rows of {self.location} are not those of a single folder")
-
     def obsolete_folders(self) -> list[str]:
         """The writes that the current commit doesn't use: replaced, failed or still running."""
         used = set(self._published().writes.values())
@@ -147,7 +142,11 @@ class Table:
         write = f"{WRITE}=w{uuid.uuid4().hex}"
         folder = f"{self.location}/data/{write}"
         rows.write.options(**self.options).save(folder, self.file_format, partitionBy=column)
-        return Snapshot(schema, column, dict.fromkeys(self._partitions_in(folder, column), write))
+        partitions = [_UNPARTITIONED]
+        if column:
+            names = files.list_names(self.spark, folder)
+            partitions = [name for name in names if name.startswith(f"{column}=")]
+        return Snapshot(schema, column, dict.fromkeys(partitions, write))
 
     def publish(self, staged: Snapshot, notes: Mapping[str, Any] | None = None) -> None:
         """Make staged rows the whole table."""
@@ -196,11 +195,6 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.location}")
         return snapshot
 
-    def _partitions_in(self, folder: str, column: str | None) -> list[str]:
-        if not column:
-            return [_UNPARTITIONED]
-        return [name for name in files.list_names(self.spark, folder) if name.startswith(f"{column}=")]
-
     def _folders(self, snapshot: Snapshot, partitions: Iterable[Any] | None = None) -> list[str]:
         names = set(snapshot.writes)
         if partitions is not None:

@@ -16,10 +16,28 @@ def files_as_relation(spark: SparkSession, location: str, file_format: str = "pa
 
 
 def table_as_relation(table: Table) -> str:
-    """How SQL refers to the current commit of a table that was written in one piece."""
-    columns = ", ".join(map(quoted, table.snapshot().schema.names))
-    source = files_as_relation(table.spark, table.single_folder(), table.file_format)
-    return f"(SELECT {columns} FROM {source})"
+    """How SQL refers to the current commit of a table."""
+    snapshot = table.snapshot()
+
+    def columns(stored: list[str]) -> str:
+        return ", ".join(
+            quoted(field.name)
+            if field.name in stored
+            else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+            for field in snapshot.schema
+        )
+
+    def current_rows(write: str) -> str:
+        source = files_as_relation(table.spark, f"{table.location}/data/{write}", table.file_format)
+        stored = table.spark.sql(f"SELECT * FROM {source}").columns
+        if not snapshot.partition_by:
+            return f"SELECT {columns(stored)} FROM {source}"
+        values = ", ".join(f"'{value or ''}'" for value in snapshot.partitions_of(write))
+        partition = f"coalesce(CAST({quoted(snapshot.partition_by)} AS STRING), '')"
+        return f"SELECT {columns(stored)} FROM {source} WHERE {partition} IN ({values})"
+
+    parts = [current_rows(write) for write in sorted(set(snapshot.writes.values()))]
+    return "(" + " UNION ALL ".join(parts or [f"SELECT {columns([])} WHERE false"]) + ")"
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:

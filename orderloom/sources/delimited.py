@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE
+from orderloom.functions.names import quoted
 from orderloom.runtime import files
 from orderloom.schemas.source import SOURCE_TABLES, SourceTable
 from orderloom.sources.parquet import Sources
@@ -21,6 +22,9 @@ SEPARATOR = ";"
 # matcher from recursing on long fields.
 QUOTED_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^;]*+);'
 
+# Matching stops at the first badly quoted field, so the pieces then fall short of the line.
+_WELL_QUOTED = f"array_join(_pieces, '{SEPARATOR}') = {LINE}"
+
 
 def skip_headers(text: DataFrame) -> DataFrame:
     """The data lines of a batch or streaming text scan: all but each file's first and the empty.
@@ -66,52 +70,57 @@ def _with_pieces(lines: DataFrame, pieces: Column) -> DataFrame:
     return lines.select("*", F.explode(F.array(pieces)).alias("_pieces"))
 
 
-def _name_pieces(cut: DataFrame, columns: Sequence[str]) -> DataFrame:
-    named = {name: F.get("_pieces", position) for position, name in enumerate(columns)}
-    return cut.withColumns({**named, FIELD_COUNT: F.array_size("_pieces")}).drop("_pieces")
-
-
 def split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `columns` and `field_count` by cutting each line at every separator, even inside quotes.
 
     Quotes stay in the values. An empty field is empty text, a missing one is null, and surplus
     fields are dropped.
     """
-    return _name_pieces(_with_pieces(lines, F.split(LINE, SEPARATOR)), columns)
+    fields = [f"get(_pieces, {place}) AS {quoted(name)}" for place, name in enumerate(columns)]
+    cut = _with_pieces(lines, F.split(LINE, SEPARATOR))
+    return cut.selectExpr("*", *fields, f"size(_pieces) AS {FIELD_COUNT}").drop("_pieces")
 
 
-def _unquote(piece: Column) -> Column:
-    inner = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.lit('""'), F.lit('"'))
-    return F.when(piece.startswith('"'), inner).otherwise(piece)
+def _with_quoted_pieces(lines: DataFrame) -> DataFrame:
+    closed = F.concat(LINE, F.lit(SEPARATOR))
+    return _with_pieces(lines, F.regexp_extract_all(closed, F.lit(QUOTED_FIELD)))
 
 
-def _with_unquoted_pieces(lines: DataFrame) -> DataFrame:
-    closed = F.concat(LINE, F.lit(SEPARATOR))
-    cut = _with_pieces(lines, F.regexp_extract_all(closed, F.lit(QUOTED_FIELD)))
-    whole_line_matched = F.array_join("_pieces", SEPARATOR) == F.col(LINE)
-    return cut.withColumn("_pieces", F.when(whole_line_matched, F.transform("_pieces", _unquote)))
+def _unquoted_sql(place: int) -> str:
+    piece = f"get(_pieces, {place})"
+    inner = f"""replace(substr({piece}, 2, length({piece}) - 2), '""', '"')"""
+    return f"""IF(startswith({piece}, '"'), {inner}, {piece})"""
 
 
-def quoted_fields(lines: DataFrame, width: Column, name: str = "fields") -> DataFrame:
-    """Add a list of exactly `width` unquoted fields, in which empty and missing ones are null.
+def quoted_field_lists(export_lines: DataFrame) -> DataFrame:
+    """Add `fields`: one unquoted field per column of the line's file, null if empty or missing.
 
-    The list is null if a quote is never closed, or is closed before the field's end.
+    The list itself is null if a quote is never closed, or is closed before its field ends.
     """
-    padded = F.concat("_pieces", F.array_repeat(F.lit(""), width))
-    fields = F.transform(F.slice(padded, 1, width), lambda field: F.when(field != "", field))
-    return _with_unquoted_pieces(lines).withColumn(name, fields).drop("_pieces")
+    widths = {table.file_name: len(table.columns) for table in SOURCE_TABLES}
+    width = " ".join(f"WHEN '{name}' THEN {count}" for name, count in widths.items())
+    fields = ", ".join(
+        f"""IF(get(_pieces, {place}) IN ('', '""'), NULL, {_unquoted_sql(place)})"""
+        for place in range(max(widths.values()))
+    )
+    listed = f"IF({_WELL_QUOTED}, slice(array({fields}), 1, CASE file_name {width} END), NULL)"
+    return _with_quoted_pieces(export_lines).withColumn("fields", F.expr(listed)).drop("_pieces")
 
 
 def split_quoted_fields(lines: DataFrame, table: SourceTable) -> DataFrame:
-    """`split_fields` with respect for quoting. A badly quoted line has null in every added column.
+    """`split_fields` with respect for quoting. A badly quoted line has a null `field_count`.
 
-    Text loses its quotes. Dates are put back into theirs, the form in which the load reads them.
+    Text loses its quotes. Dates are put into theirs, the form in which the load reads them.
     """
-    unquoted = _with_unquoted_pieces(lines).withColumnRenamed("_pieces", "_unquoted")
-    cut = _with_pieces(unquoted, F.col("_unquoted")).drop("_unquoted")
-    dates = [name for name, form in table.forms.items() if form is DATE]
-    quoted = {name: F.concat(F.lit('"'), name, F.lit('"')) for name in dates}
-    return _name_pieces(cut, table.columns).withColumns(quoted)
+
+    def field(place: int, name: str) -> str:
+        text = _unquoted_sql(place)
+        value = f"""concat('"', {text}, '"')""" if table.forms.get(name) is DATE else text
+        return f"{value} AS {name}"
+
+    fields = [field(place, name) for place, name in enumerate(table.columns)]
+    count = f"IF({_WELL_QUOTED}, size(_pieces), NULL) AS {FIELD_COUNT}"
+    return _with_quoted_pieces(lines).selectExpr("*", *fields, count).drop("_pieces")
 
 
 def locate_files(spark: SparkSession, prefix: str) -> dict[SourceTable, str]:

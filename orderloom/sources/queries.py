@@ -1,10 +1,9 @@
 """Cutting the export lines of a data folder into fields."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.schemas.source import ITEM, SOURCE_TABLES
-from orderloom.sources.delimited import data_lines, quoted_fields, split_fields
+from orderloom.schemas.source import ITEM
+from orderloom.sources.delimited import data_lines, quoted_field_lists, split_fields
 from orderloom.sources.parquet import read_table
 
 
@@ -16,10 +15,5 @@ def parse_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_delimited_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all files as lists of fields, where a semicolon inside quotes is text."""
-    widths = F.map_from_arrays(
-        F.lit([table.file_name for table in SOURCE_TABLES]),
-        F.lit([len(table.columns) for table in SOURCE_TABLES]),
-    )
     lines = data_lines(read_table(spark, data_dir, "export_lines"))
-    cut = quoted_fields(lines, widths[F.col("file_name")])
-    return cut.select("file_name", "shard", "line_no", "fields")
+    return quoted_field_lists(lines).select("file_name", "shard", "line_no", "fields")
