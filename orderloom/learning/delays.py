@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import raw_item_delay
 from orderloom.functions.forms import DATE, NUMBER
 from orderloom.operators.grouping import per_key
-from orderloom.operators.rows import aggregates, select_once
+from orderloom.operators.rows import aggregates, select_once, union_all
 from orderloom.runtime.scratch import materialize
 
 ITEM_IDENTITY = ("orderkey", "partkey", "suppkey", "l_linenumber")
@@ -38,6 +38,10 @@ _PLAUSIBLE_LEAD = 120
 # A track record starts out as this many average deliveries, so that a few don't make a reputation.
 _PRIOR_DELIVERIES = 10
 
+# One late and one early delivery about which nothing is known. Added to any history, they make even
+# an empty or one-sided one trainable.
+_EVEN_ODDS = "SELECT explode(array(-1L, 1L)) AS delay, 0 AS lead_days, 1 AS lead_unknown, 0D AS size"
+
 # The order in which tasks add up their sums leaves noise in the last digits.
 _DECIMALS = 4
 
@@ -110,10 +114,8 @@ def predict_delay(facts: DataFrame, location: str) -> DataFrame:
 def _train(history: DataFrame, label: str, estimator: Estimator, location: str) -> None:
     clipped = F.expr(f"greatest(least(delay, {_PLAUSIBLE_DELAY}), -{_PLAUSIBLE_DELAY})")
     used = history.withColumn("delay", clipped).drop("orderkey", "l_linenumber", "commitdate")
-    history = materialize(used, "delivery-history")
+    history = materialize(union_all([used, history.sparkSession.sql(_EVEN_ODDS)]), "deliveries")
     usual = history.select(F.avg("delay")).first()[0]
-    if usual is None:
-        raise ValueError("There are no finished deliveries to learn from")
 
     for key in _TRACKED:
         sums = aggregates(deliveries="count(*)", surplus=f"sum(delay) - count(*) * {usual}D")

@@ -36,7 +36,7 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
     customers, *moments = habits.selectExpr(
         "count(*)", *[f"array(round(avg({log}), 9), round(stddev_pop({log}), 9))" for log in logs]
     ).first()
-    if not customers:
+    if not any(spread for _, spread in moments):
         return habits.withColumn("segment", F.lit(0))
     axes = [
         F.expr(f"({log} - {mean}D) / {spread}D" if spread else "0D")

@@ -41,9 +41,9 @@ def train_sentiment(examples: DataFrame, location: str) -> None:
     """Learn from rows of `comment` and `label`, and save the model to a new location."""
     classes = F.array_position(F.lit(list(SENTIMENTS)), F.col("label")) - 1
     known = examples.where(F.col("label").isin(*SENTIMENTS)).withColumn("class", classes)
-    training = materialize(_with_terms(known).select("terms", "class"), "labelled-terms")
-    if training.isEmpty():
-        raise ValueError("There are no labelled comments to learn from")
+    # One wordless example of each tone makes even an empty or one-sided set trainable.
+    blanks = examples.sparkSession.range(0, len(SENTIMENTS), 1, 1).select(F.array(), "id")
+    training = materialize(_with_terms(known).select("terms", "class").union(blanks), "examples")
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_SLOTS, binary=True),
         LogisticRegression(

@@ -22,16 +22,20 @@ _NAMING_WORDS = 4
 def train_topics(comments: DataFrame, location: str, topics: int = 50, seed: int = 1) -> None:
     """Find up to `topics` themes in the column `comment`, and save the model to a new location.
 
-    Equal comments are handled once and weighted by their number.
+    Equal comments are handled once and weighted by their number. Where no word tells the comments
+    apart, the model is empty.
     """
     texts = materialize(_with_words(comments.groupBy("comment").count()), "comment-texts")
-    stages = [
-        CountVectorizerModel.from_vocabulary(_vocabulary(texts), "words", "present", binary=True),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=10, weightCol="count", predictionCol="cluster"),
-    ]
-    Pipeline(stages=stages).fit(in_fixed_layout(texts, "comment", texts.count())).save(location)
+    text_count = texts.count()
+    stages = []
+    if vocabulary := _vocabulary(texts, text_count):
+        stages = [
+            CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
+            IDF(inputCol="present", outputCol="weighted"),
+            Normalizer(inputCol="weighted", outputCol="features"),
+            KMeans(k=topics, seed=seed, maxIter=10, weightCol="count", predictionCol="cluster"),
+        ]
+    Pipeline(stages=stages).fit(in_fixed_layout(texts, "comment", text_count)).save(location)
 
 
 def tag_topics(comments: DataFrame, location: str) -> DataFrame:
@@ -40,6 +44,8 @@ def tag_topics(comments: DataFrame, location: str) -> DataFrame:
     Both are null for a comment that has no word of the model's vocabulary.
     """
     model = PipelineModel.load(location)
+    if not model.stages:
+        return comments.selectExpr("*", "CAST(NULL AS INT) AS topic", "CAST(NULL AS STRING) AS theme")
     vocabulary = model.stages[0].vocabulary
     themes = [_name(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
     has_known_word = F.size(F.unwrap_udt("present")["values"]) > 0
@@ -52,16 +58,14 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", words("comment"))
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The words that occur in the most texts, other than stop words and numbers."""
+def _vocabulary(texts: DataFrame, text_count: int) -> list[str]:
+    """The words that occur in the most texts but not in all, other than stop words and numbers."""
     word = F.col("word")
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     counted = texts.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
     telling = counted.where(~word.isin(stop_words) & word.rlike(r"\p{L}"))
-    common = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()
-    if not common:
-        raise ValueError("The comments have no words to find themes in")
-    return [row.word for row in common]
+    common = telling.where(F.col("count") < text_count).orderBy(F.desc("count"), "word")
+    return [row.word for row in common.limit(_VOCABULARY_SIZE).collect()]
 
 
 def _name(centre: np.ndarray, vocabulary: list[str]) -> str:

@@ -53,13 +53,36 @@ def _declared_columns(rows: DataFrame, schema: StructType) -> list[tuple[StructF
     return [(rows.schema[field.name], field) for field in schema if field.name in rows.columns]
 
 
-def faulty_fields(rows: DataFrame, schema: StructType) -> Column:
-    """The names, in declared order, of the top-level fields whose text can't be converted."""
-    names = [
-        F.when(F.expr(form.faulty_sql(quoted(actual.name))), actual.name).otherwise("")
+def _faulty_sql(value: str, actual: DataType, declared: DataType) -> str | None:
+    """A condition that holds if some text in the value is faulty; None if it has no such text."""
+    if actual.simpleString() == declared.simpleString():
+        return None
+    if isinstance(declared, ArrayType):
+        element = _faulty_sql("_element", actual.elementType, declared.elementType)
+        return element and f"exists({value}, _element -> {element})"
+    if isinstance(declared, StructType):
+        fields = [
+            _faulty_sql(f"{value}.{quoted(field.name)}", actual[field.name].dataType, field.dataType)
+            for field in declared
+        ]
+        either = " OR ".join(filter(None, fields))
+        return f"({value} IS NOT NULL AND ({either}))" if either else None
+    form = _form(actual, declared)
+    return form and form.faulty_sql(value)
+
+
+def _fault_conditions(rows: DataFrame, schema: StructType) -> dict[str, str]:
+    return {
+        actual.name: condition
         for actual, declared in _declared_columns(rows, schema)
-        if (form := _form(actual.dataType, declared.dataType))
-    ]
+        if (condition := _faulty_sql(quoted(actual.name), actual.dataType, declared.dataType))
+    }
+
+
+def faulty_fields(rows: DataFrame, schema: StructType) -> Column:
+    """The names, in declared order, of the fields with text that can't be converted."""
+    conditions = _fault_conditions(rows, schema).items()
+    names = [F.when(F.expr(is_faulty), name).otherwise("") for name, is_faulty in conditions]
     # `array_compact` would do this with nulls, but takes the whole stage out of generated code.
     return F.array_remove(F.array(F.lit(""), *names), "")
 
@@ -69,16 +92,15 @@ def convert_fields(
 ) -> DataFrame:
     """Give each column that `schema` declares its type and description; leave the others alone.
 
-    Unreadable text becomes null, at any depth. If `strict`, a faulty top-level field fails the job
-    instead. `screened` promises that faulty rows are gone, which saves checking each form again.
+    Unreadable text becomes null, at any depth. If `strict`, faulty text fails the job instead.
+    `screened` promises that faulty rows are gone, which saves checking each form again.
     """
-    columns = _declared_columns(rows, schema)
-    if strict and any(_form(actual.dataType, declared.dataType) for actual, declared in columns):
+    if strict and _fault_conditions(rows, schema):
         faults, record = faulty_fields(rows, schema), F.to_json(struct_of(rows.columns))
         message = F.format_string("Cannot convert %s in %s", F.array_join(faults, ", "), record)
         rows = require(rows, F.size(faults) == 0, message)
     changed = {}
-    for actual, declared in columns:
+    for actual, declared in _declared_columns(rows, schema):
         name = quoted(actual.name)
         value = _converted_sql(name, actual.dataType, declared.dataType, screened or strict)
         if value != name or actual.metadata != declared.metadata:

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Looking at results and plans, and comparing results with DuckDB's."""
 
 import math
 from pathlib import Path
@@ -41,3 +41,14 @@ def _equal(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
     return one == other
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as plain tuples, in a fixed order."""
+    return sorted(map(tuple, result.selectExpr(*(columns or ["*"])).collect()), key=repr)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after adaptive execution has run it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
