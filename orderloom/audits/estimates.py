@@ -5,12 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.audits.profiling import list_columns
 from orderloom.functions.names import quoted
-from orderloom.operators.rows import union_all
+from orderloom.operators.rows import aggregates, union_all
+from orderloom.schemas.source import SourceTable
 from orderloom.sources.parquet import Sources
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# Every scan task yields a sketch, and one task has to merge them. Sketches that Spark can merge in
+# steps go through this many intermediate ones; for the others, the scan tasks are limited.
+_MERGE_LANES = 512
+_MOST_SKETCHES = 20_000
+
 
 def estimate_distinct(sources: Sources, log2_entries: int = 14) -> DataFrame:
     """For every column, its non-null rows and an estimate of its distinct values.
@@ -20,18 +27,25 @@ def estimate_distinct(sources: Sources, log2_entries: int = 14) -> DataFrame:
     first because the sketch would skip empty text.
     """
 
-    def profile(table_name: str, name: str) -> str:
-        value = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        return f"""struct(
-            '{table_name}' AS table_name,
-            '{name}' AS column_name,
-            count({quoted(name)}) AS filled_rows,
-            theta_sketch_estimate(theta_sketch_agg({value}, {log2_entries})) AS distinct_estimate)"""
-
-    return union_all(
-        rows.select(F.inline(F.array(*[F.expr(profile(table.name, name)) for name in rows.columns])))
-        for table, rows in sources.items()
+    def profile(table: SourceTable, rows: DataFrame) -> DataFrame:
+        sketches = [
+            f"""'{name}', count({quoted(name)}), theta_sketch_agg(
+                IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {log2_entries})"""
+            for name in rows.columns
+        ]
+        stacked = f"stack({len(sketches)}, {', '.join(sketches)}) AS (column_name, filled, sketch)"
+        lanes = rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")
+        return lanes.agg(F.expr(stacked)).withColumn("table_name", F.lit(table.name))
+
+    lanes = union_all(profile(table, rows) for table, rows in sources.items())
+    merged = lanes.groupBy("table_name", "column_name").agg(
+        *aggregates(
+            filled_rows="sum(filled)",
+            distinct_estimate=f"theta_sketch_estimate(theta_union_agg(sketch, {log2_entries}))",
+        )
     )
+    columns = list_columns(sources).drop("column_no")
+    return columns.join(merged, ["table_name", "column_name"], "left").fillna(0)
 
 
 def estimate_percentiles(
@@ -52,7 +66,8 @@ def estimate_percentiles(
         )
         for name in measures
     ]
-    sketched = wide.groupBy(group).agg(F.array(*summaries).alias("summaries"))
+    groups = wide.coalesce(_MOST_SKETCHES).groupBy(group)
+    sketched = groups.agg(F.array(*summaries).alias("summaries"))
     ranked = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "estimate")
     return (
         sketched.select(group, F.inline("summaries"))
@@ -72,11 +87,12 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], one_in: int = 100) -> Data
     def stacked(wide: DataFrame, value: str) -> DataFrame:
         return wide.unpivot([], list(columns), "column_name", value)
 
-    counters = rows.freqItems(list(columns), support=0.5 / one_in).toDF(*columns)
+    scan = rows.coalesce(_MOST_SKETCHES)
+    counters = scan.freqItems(list(columns), support=0.5 / one_in).toDF(*columns)
     candidates = stacked(counters, "keys").selectExpr("column_name", "explode(keys) AS key")
     # There are at most 2 * one_in candidates for each column.
     marked = F.broadcast(candidates.withColumn("key_value", F.col("key")))
-    keys = stacked(rows, "key").where("key IS NOT NULL").join(marked, ["column_name", "key"], "left")
+    keys = stacked(rows, "key").dropna().join(marked, ["column_name", "key"], "left")
     counts = keys.groupBy("column_name", "key_value").agg(F.count("*").alias("row_estimate"))
     filled = F.sum("row_estimate").over(Window.partitionBy("column_name"))
     return (

@@ -45,7 +45,8 @@ def find_duplicate_keys(sources: Sources) -> DataFrame:
 
 def _duplicates(table: SourceTable, rows: DataFrame) -> DataFrame:
     variants = rows.dropna(subset=list(table.key)).groupBy(*rows.columns).count()
-    keys = variants.groupBy(*table.key).agg(*aggregates(row_count="sum(count)", variants="count(*)"))
+    totals = aggregates(row_count="sum(count)", variants="count(*)")
+    keys = variants.groupBy(*table.key).agg(*totals)
     return keys.where("row_count > 1").select(
         F.lit(table.name).alias("table_name"),
         combined_key(*table.key).alias("key_value"),

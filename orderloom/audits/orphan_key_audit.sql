@@ -1,46 +1,52 @@
-WITH links(child_table, parent_table, link, has_parent) AS (
-    SELECT 'dss_nation', 'dss_region', CAST(c.regionkey AS VARCHAR),
-           EXISTS (FROM dss_region p WHERE p.r_regionkey = c.regionkey)
-    FROM dss_nation c
-    UNION ALL
-    SELECT 'dss_customer', 'dss_nation', CAST(c.nationkey AS VARCHAR),
-           EXISTS (FROM dss_nation p WHERE p.nationkey = c.nationkey)
-    FROM dss_customer c
-    UNION ALL
-    SELECT 'dss_supplier', 'dss_nation', CAST(c.nationkey AS VARCHAR),
-           EXISTS (FROM dss_nation p WHERE p.nationkey = c.nationkey)
-    FROM dss_supplier c
-    UNION ALL
-    SELECT 'dss_order', 'dss_customer', CAST(c.custkey AS VARCHAR),
-           EXISTS (FROM dss_customer p WHERE p.custkey = c.custkey)
-    FROM dss_order c
-    UNION ALL
-    SELECT 'dss_partsupp', 'dss_part', CAST(c.partkey AS VARCHAR),
-           EXISTS (FROM dss_part p WHERE p.partkey = c.partkey)
-    FROM dss_partsupp c
-    UNION ALL
-    SELECT 'dss_partsupp', 'dss_supplier', CAST(c.suppkey AS VARCHAR),
-           EXISTS (FROM dss_supplier p WHERE p.suppkey = c.suppkey)
-    FROM dss_partsupp c
-    UNION ALL
-    SELECT 'dss_lineitem', 'dss_order', CAST(c.orderkey AS VARCHAR),
-           EXISTS (FROM dss_order p WHERE p.orderkey = c.orderkey)
-    FROM dss_lineitem c
-    UNION ALL
-    SELECT 'dss_lineitem', 'dss_part', CAST(c.partkey AS VARCHAR),
-           EXISTS (FROM dss_part p WHERE p.partkey = c.partkey)
-    FROM dss_lineitem c
-    UNION ALL
-    SELECT 'dss_lineitem', 'dss_supplier', CAST(c.suppkey AS VARCHAR),
-           EXISTS (FROM dss_supplier p WHERE p.suppkey = c.suppkey)
-    FROM dss_lineitem c
-    UNION ALL
-    SELECT 'dss_lineitem', 'dss_partsupp', c.partkey || '|' || c.suppkey,
-           EXISTS (FROM dss_partsupp p WHERE p.partkey = c.partkey AND p.suppkey = c.suppkey)
-    FROM dss_lineitem c
+WITH audits(child_table, parent_table, child_rows, null_rows, orphan_rows, orphan_keys) AS (
+    SELECT 'dss_nation', 'dss_region', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT regionkey AS link FROM dss_nation)
+    LEFT JOIN (SELECT DISTINCT r_regionkey AS known FROM dss_region) ON link = known
+    UNION ALL
+    SELECT 'dss_customer', 'dss_nation', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT nationkey AS link FROM dss_customer)
+    LEFT JOIN (SELECT DISTINCT nationkey AS known FROM dss_nation) ON link = known
+    UNION ALL
+    SELECT 'dss_supplier', 'dss_nation', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT nationkey AS link FROM dss_supplier)
+    LEFT JOIN (SELECT DISTINCT nationkey AS known FROM dss_nation) ON link = known
+    UNION ALL
+    SELECT 'dss_order', 'dss_customer', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT custkey AS link FROM dss_order)
+    LEFT JOIN (SELECT DISTINCT custkey AS known FROM dss_customer) ON link = known
+    UNION ALL
+    SELECT 'dss_partsupp', 'dss_part', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT partkey AS link FROM dss_partsupp)
+    LEFT JOIN (SELECT DISTINCT partkey AS known FROM dss_part) ON link = known
+    UNION ALL
+    SELECT 'dss_partsupp', 'dss_supplier', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT suppkey AS link FROM dss_partsupp)
+    LEFT JOIN (SELECT DISTINCT suppkey AS known FROM dss_supplier) ON link = known
+    UNION ALL
+    SELECT 'dss_lineitem', 'dss_order', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT orderkey AS link FROM dss_lineitem)
+    LEFT JOIN (SELECT DISTINCT orderkey AS known FROM dss_order) ON link = known
+    UNION ALL
+    SELECT 'dss_lineitem', 'dss_part', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT partkey AS link FROM dss_lineitem)
+    LEFT JOIN (SELECT DISTINCT partkey AS known FROM dss_part) ON link = known
+    UNION ALL
+    SELECT 'dss_lineitem', 'dss_supplier', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT suppkey AS link FROM dss_lineitem)
+    LEFT JOIN (SELECT DISTINCT suppkey AS known FROM dss_supplier) ON link = known
+    UNION ALL
+    SELECT 'dss_lineitem', 'dss_partsupp', count(*), count(*) - count(link),
+           count(link) FILTER (known IS NULL), count(DISTINCT link) FILTER (known IS NULL)
+    FROM (SELECT partkey || '|' || suppkey AS link FROM dss_lineitem)
+    LEFT JOIN (SELECT DISTINCT partkey || '|' || suppkey AS known FROM dss_partsupp) ON link = known
 )
-SELECT child_table, parent_table, count(*) AS child_rows, count(*) - count(link) AS null_rows,
-       count(link) FILTER (NOT has_parent) AS orphan_rows,
-       count(DISTINCT link) FILTER (NOT has_parent) AS orphan_keys
-FROM links
-GROUP BY ALL
+SELECT * FROM audits

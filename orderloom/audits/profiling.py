@@ -7,9 +7,17 @@ from pyspark.sql.types import IntegralType, StructField
 
 from orderloom.functions.names import quoted
 from orderloom.operators.rows import aggregates, union_all
+from orderloom.schemas.source import SourceTable
 from orderloom.sources.parquet import Sources
 
 
+def list_columns(sources: Sources) -> DataFrame:
+    """One row for each column of each table, however empty, numbered through in order."""
+    names = [(table.name, name) for table, rows in sources.items() for name in rows.columns]
+    listed = pa.table([range(len(names)), *zip(*names)], ["column_no", "table_name", "column_name"])
+    return next(iter(sources.values())).sparkSession.createDataFrame(listed)
+
+
 def profile_columns(sources: Sources) -> DataFrame:
     """For every column: rows, nulls, empty texts, distinct values, and the lowest and highest.
 
@@ -19,7 +27,7 @@ def profile_columns(sources: Sources) -> DataFrame:
     """
     columns = [(table, field) for table, rows in sources.items() for field in rows.schema]
 
-    def cells(table, rows: DataFrame) -> DataFrame:
+    def cells(table: SourceTable, rows: DataFrame) -> DataFrame:
         own = [_cell(number, field) for number, (of, field) in enumerate(columns) if of is table]
         return rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (column_no, number, text)")
 
@@ -39,13 +47,7 @@ def profile_columns(sources: Sources) -> DataFrame:
             )
         )
     )
-    names = {
-        "column_no": range(len(columns)),
-        "table_name": [table.name for table, _ in columns],
-        "column_name": [field.name for _, field in columns],
-    }
-    named = values.sparkSession.createDataFrame(pa.table(names)).join(profiles, "column_no", "left")
-    return named.drop("column_no").fillna(0)
+    return list_columns(sources).join(profiles, "column_no", "left").drop("column_no").fillna(0)
 
 
 def _cell(column_no: int, field: StructField) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE, EXACT, NUMBER
+from orderloom.operators.grouping import per_key
 from orderloom.operators.nesting import page_start
 from orderloom.operators.rows import aggregates, select_once
 
@@ -22,13 +23,15 @@ def mismatched_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     # A charge can exceed what a decimal holds. It is then so far off that a double will do.
     charges = amounts.selectExpr("*", "try_multiply(net, taxed) AS charge")
-    totals = charges.groupBy("orderkey").agg(
+    totals = per_key(
+        charges,
+        "orderkey",
         *aggregates(
             item_count="count(*)",
             readable="count(net, taxed) = count(*)",
             exact="IF(count(charge) = count(*), try_sum(charge), NULL)",
             rough="sum(CAST(net AS DOUBLE) * taxed)",
-        )
+        ),
     )
     stated = orders.distinct().select("orderkey", EXACT.read("totalprice").alias("totalprice"))
     compared = (
@@ -41,7 +44,8 @@ def mismatched_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
             }
         )
     )
-    return compared.where("exact IS NULL OR abs(totalprice - exact) > 0.01 * item_count").selectExpr(
+    is_off = "exact IS NULL OR abs(totalprice - exact) > 0.01 * item_count"
+    return compared.where(is_off).selectExpr(
         "orderkey",
         "CAST(totalprice AS DOUBLE) AS totalprice",
         "item_count",

@@ -34,7 +34,7 @@ def available_queries() -> dict[str, Query]:
 
 
 def sql_definition(query: Query) -> str | None:
-    """The plain DuckDB statement of a query's result, kept beside it; None if SQL can't state it."""
+    """The plain DuckDB statement of a query's result, kept beside it; None if there is none."""
     package = query.__module__.rpartition(".")[0]
     definition = resources.files(package) / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None

@@ -79,7 +79,8 @@ def _load(spark: SparkSession, options: Options) -> None:
 def _load_typed(spark: SparkSession, options: Options) -> None:
     """Build the nested order table from typed tables with TPC-H column names."""
     tables = {name: read_table(spark, options.input, name) for name in typed_load.TYPED_TABLES}
-    _announce(typed_load.load_typed_orders(tables, _location(spark, options.output)), options.output)
+    table = typed_load.load_typed_orders(tables, _location(spark, options.output))
+    _announce(table, options.output)
 
 
 def _upsert(spark: SparkSession, options: Options) -> None:
@@ -92,9 +93,8 @@ def _upsert(spark: SparkSession, options: Options) -> None:
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load the order months that the nested table still lacks."""
     table = backfill.monthly_orders(spark, _location(spark, options.output))
-    backfill.backfill_orders(
-        _sources(spark, options), table, stop_before=options.stop_before, page_size=options.page_size
-    )
+    sources, stop_before = _sources(spark, options), options.stop_before
+    backfill.backfill_orders(sources, table, stop_before=stop_before, page_size=options.page_size)
     _announce(table, options.output)
 
 
@@ -113,7 +113,7 @@ def _stage(spark: SparkSession, options: Options) -> None:
 
 def _extract(spark: SparkSession, options: Options) -> None:
     """Copy the eight tables of a database into staging tables."""
-    login = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+    login = {key: os.environ[var] for key, var in DATABASE_VARIABLES.items() if var in os.environ}
     properties = dict(options.property) | login
     database = Database(options.input, properties, options.connections, quote=options.quote)
     staging.stage_database(spark, database, options.output)
@@ -225,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("--stop-before", type=dt.date.fromisoformat, help="first month to leave")
 
     changes = add("merge-changes", _merge_changes, "data folder with purchase_orders")
-    changes.add_argument("--period", choices=["year", "quarter", "month", "week"], default="quarter")
+    periods = ["year", "quarter", "month", "week"]
+    changes.add_argument("--period", choices=periods, default="quarter", help="span of one batch")
 
     stage = add("stage", _stage, prefix, folder)
     stage.add_argument("--spread-over", type=int, help="deal each file's lines to so many tasks")

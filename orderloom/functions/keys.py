@@ -23,7 +23,7 @@ def row_digest(columns: Iterable[str]) -> Column:
     Each value goes in behind its length, so null, empty text and shifted text all stay distinct.
     """
     texts = [f"CAST({quoted(name)} AS STRING)" for name in columns]
-    framed = ", ".join(f"CAST(coalesce(octet_length({text}), -1) AS STRING), {text}" for text in texts)
+    framed = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
     return F.expr(f"unhex(sha2(concat_ws(':', {framed}), 256))")
 
 

@@ -1,15 +1,19 @@
-"""What the two uses of k-means share."""
+"""Repeatable k-means."""
 
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
 _ROWS_PER_TASK = 20_000
 _MOST_TASKS = 20_000
 
 
-def in_fixed_layout(rows: DataFrame, unique_key: str, count: int) -> DataFrame:
-    """Arrange `count` rows in a way that depends on the data alone, not on files or the cluster.
+def fit_kmeans(points: DataFrame, unique_key: str, count: int, **params) -> KMeansModel:
+    """Fit `KMeans(**params)` to the `features` of `count` rows, with the same result anywhere.
 
-    K-means draws its first centres by position, so a seed alone doesn't make it repeatable.
+    The first centres are drawn by position, so a seed alone doesn't make the result repeatable. The
+    rows are therefore laid out in a way that depends on the data only.
     """
     tasks = min(count // _ROWS_PER_TASK + 1, _MOST_TASKS)
-    return rows.repartition(tasks, unique_key).sortWithinPartitions(unique_key)
+    laid_out = points.repartition(tasks, unique_key).sortWithinPartitions(unique_key)
+    # The block solver fails when there are fewer distinct points than clusters.
+    return KMeans(solver="row", **params).fit(laid_out)

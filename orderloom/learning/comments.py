@@ -15,7 +15,9 @@ def all_comments(orders: DataFrame, items: DataFrame) -> DataFrame:
     on_orders = orders.selectExpr(
         "'order' AS origin", "orderkey", "CAST(NULL AS STRING) AS l_linenumber", "comment"
     )
-    on_items = items.selectExpr("'item' AS origin", "orderkey", "l_linenumber", "l_comment AS comment")
+    on_items = items.selectExpr(
+        "'item' AS origin", "orderkey", "l_linenumber", "l_comment AS comment"
+    )
     return on_orders.unionByName(on_items).where(has_text())
 
 

@@ -40,7 +40,9 @@ _PRIOR_DELIVERIES = 10
 
 # One late and one early delivery about which nothing is known. Added to any history, they make even
 # an empty or one-sided one trainable.
-_EVEN_ODDS = "SELECT explode(array(-1L, 1L)) AS delay, 0 AS lead_days, 1 AS lead_unknown, 0D AS size"
+_EVEN_ODDS = """
+    SELECT explode(array(-1L, 1L)) AS delay, 0 AS lead_days, 1 AS lead_unknown, 0D AS size
+"""
 
 # The order in which tasks add up their sums leaves noise in the last digits.
 _DECIMALS = 4
@@ -94,7 +96,8 @@ def train_lateness(history: DataFrame, location: str) -> None:
 
 def train_delay(history: DataFrame, location: str) -> None:
     """Learn the delay in days, in one pass of least squares, and save it to a new location."""
-    _train(history, "CAST(delay AS DOUBLE)", LinearRegression(regParam=1e-3, solver="normal"), location)
+    estimator = LinearRegression(regParam=1e-3, solver="normal")
+    _train(history, "CAST(delay AS DOUBLE)", estimator, location)
 
 
 def predict_lateness(facts: DataFrame, location: str) -> DataFrame:
@@ -119,7 +122,8 @@ def _train(history: DataFrame, label: str, estimator: Estimator, location: str)
 
     for key in _TRACKED:
         sums = aggregates(deliveries="count(*)", surplus=f"sum(delay) - count(*) * {usual}D")
-        history.dropna(subset=key).groupBy(key).agg(*sums).write.parquet(f"{location}/{key}_records")
+        records = history.dropna(subset=key).groupBy(key).agg(*sums)
+        records.write.parquet(f"{location}/{key}_records")
 
     examples = _with_records(history, location, own_surplus=f"(delay - {usual}D)")
     stages = [

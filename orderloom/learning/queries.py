@@ -50,7 +50,8 @@ def comment_sentiment(
     spark: SparkSession, data_dir: str, training_end: dt.date = TRAINING_END
 ) -> DataFrame:
     """The tone of every order comment, learned from the labelled orders of the training period."""
-    orders, labels = read_table(spark, data_dir, ORDER), read_table(spark, data_dir, "comment_labels")
+    orders = read_table(spark, data_dir, ORDER)
+    labels = read_table(spark, data_dir, "comment_labels")
     remarks = sentiment.labelled_remarks(orders, labels, hold_out_from=training_end)
     location = _model_location(spark)
     sentiment.train_sentiment(remarks.where("NOT held_out"), location)

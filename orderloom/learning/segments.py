@@ -1,12 +1,11 @@
 """Grouping customers by how often, how much and how recently they order."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE, EXACT
-from orderloom.learning.clustering import in_fixed_layout
+from orderloom.learning.clustering import fit_kmeans
 from orderloom.operators.rows import aggregates, select_once
 from orderloom.runtime.scratch import materialize
 
@@ -31,7 +30,7 @@ def ordering_habits(orders: DataFrame) -> DataFrame:
 
 
 def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Add each customer's `segment`, found by k-means on the standardized logarithms of its habits."""
+    """Add each customer's `segment`, by k-means on the standardized logarithms of its habits."""
     logs = [f"ln(1 + {habit})" for habit in HABITS]
     customers, *moments = habits.selectExpr(
         "count(*)", *[f"array(round(avg({log}), 9), round(stddev_pop({log}), 9))" for log in logs]
@@ -43,6 +42,5 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
         for log, (mean, spread) in zip(logs, moments)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*axes)))
-    clustering = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
-    model = clustering.fit(in_fixed_layout(points, "custkey", customers))
-    return model.transform(points).drop("features")
+    model = fit_kmeans(points, "custkey", customers, k=segments, seed=seed, maxIter=40, tol=1e-3)
+    return model.transform(points).select(*habits.columns, F.col("prediction").alias("segment"))

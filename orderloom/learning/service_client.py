@@ -1,7 +1,7 @@
 """Calling a sentiment service politely: in batches, at a steady rate, and again after a setback.
 
 A service is any callable from a list of texts to their scores, from -1 (negative) to 1 (positive).
-This module runs inside tasks and imports nothing from the package, so it can be sent along with them.
+This module runs inside tasks. It imports nothing from the package, so it can travel with them.
 """
 
 import json
@@ -106,7 +106,7 @@ class Connection:
             try:
                 return self._send(texts)
             except ServiceBusyError as busy:
-                # The jitter keeps connections that were turned away together from returning together.
+                # Jitter keeps connections that were turned away together from returning together.
                 backoff = self._limits.first_wait_seconds * 2**setbacks * random.uniform(1, 1.5)
                 time.sleep(max(backoff, busy.retry_after))
         return self._send(texts)

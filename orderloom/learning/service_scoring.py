@@ -57,7 +57,8 @@ def score_new_comments(
 
 def with_scores(comments: DataFrame, store: Table) -> DataFrame:
     """Add the stored `score` and `refusal` of each row's `comment`."""
-    return comments.join(store.read(), "comment", "left").select(*comments.columns, "score", "refusal")
+    scored = comments.join(store.read(), "comment", "left")
+    return scored.select(*comments.columns, "score", "refusal")
 
 
 def _score(texts: DataFrame, service: Service, limits: ServiceLimits) -> DataFrame:

@@ -6,12 +6,11 @@ within a text. Comments are clustered instead, by their TF-IDF vectors scaled to
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.learning.clustering import in_fixed_layout
+from orderloom.learning.clustering import fit_kmeans
 from orderloom.learning.comments import words
 from orderloom.runtime.scratch import materialize
 
@@ -29,13 +28,17 @@ def train_topics(comments: DataFrame, location: str, topics: int = 50, seed: int
     text_count = texts.count()
     stages = []
     if vocabulary := _vocabulary(texts, text_count):
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
-            IDF(inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-            KMeans(k=topics, seed=seed, maxIter=10, weightCol="count", predictionCol="cluster"),
-        ]
-    Pipeline(stages=stages).fit(in_fixed_layout(texts, "comment", text_count)).save(location)
+        weighing = Pipeline(
+            stages=[
+                CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
+                IDF(inputCol="present", outputCol="weighted"),
+                Normalizer(inputCol="weighted", outputCol="features"),
+            ]
+        ).fit(texts)
+        settings = {"k": topics, "seed": seed, "maxIter": 10, "weightCol": "count"}
+        clusters = fit_kmeans(weighing.transform(texts), "comment", text_count, **settings)
+        stages = [*weighing.stages, clusters]
+    PipelineModel(stages).save(location)
 
 
 def tag_topics(comments: DataFrame, location: str) -> DataFrame:
@@ -45,12 +48,12 @@ def tag_topics(comments: DataFrame, location: str) -> DataFrame:
     """
     model = PipelineModel.load(location)
     if not model.stages:
-        return comments.selectExpr("*", "CAST(NULL AS INT) AS topic", "CAST(NULL AS STRING) AS theme")
+        return comments.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS theme")
     vocabulary = model.stages[0].vocabulary
     themes = [_name(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
     has_known_word = F.size(F.unwrap_udt("present")["values"]) > 0
     tagged = model.transform(_with_words(comments))
-    tagged = tagged.withColumn("topic", F.when(has_known_word, F.col("cluster")))
+    tagged = tagged.withColumn("topic", F.when(has_known_word, F.col("prediction")))
     return tagged.select(*comments.columns, "topic", F.get(F.lit(themes), "topic").alias("theme"))
 
 

@@ -18,7 +18,8 @@ def pagerank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     leaks away, and the grouping that sums a node's income also finds its degree and total weight.
     """
     both_ways = "stack(2, one, other, other, one) AS (giver, node)"
-    edges = materialize(links.toDF("one", "other", "weight").selectExpr(both_ways, "weight"), "edges")
+    directed = links.toDF("one", "other", "weight").selectExpr(both_ways, "weight")
+    edges = materialize(directed, "edges")
     own = aggregates(degree="count(*)", strength="sum(weight)")
     nodes = materialize(edges.groupBy("node").agg(*own), "nodes")
     even_share = 1 / max(nodes.count(), 1)

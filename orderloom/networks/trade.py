@@ -33,7 +33,7 @@ def supplier_networks(offers: DataFrame) -> DataFrame:
 
 
 def trade_rank(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """How central each customer and supplier is, where shared orders weigh the links between them."""
+    """How central each customer and supplier is. A link weighs as many orders as the two share."""
     buyers = orders.select("orderkey", "custkey").dropna().distinct()
     sellers = items.select("orderkey", "suppkey").dropna().distinct()
     links = buyers.join(sellers, "orderkey").groupBy("custkey", "suppkey").count()

@@ -62,8 +62,8 @@ def _faulty_sql(value: str, actual: DataType, declared: DataType) -> str | None:
         return element and f"exists({value}, _element -> {element})"
     if isinstance(declared, StructType):
         fields = [
-            _faulty_sql(f"{value}.{quoted(field.name)}", actual[field.name].dataType, field.dataType)
-            for field in declared
+            _faulty_sql(f"{value}.{quoted(name)}", actual[name].dataType, declared[name].dataType)
+            for name in declared.names
         ]
         either = " OR ".join(filter(None, fields))
         return f"({value} IS NOT NULL AND ({either}))" if either else None
@@ -111,7 +111,7 @@ def convert_fields(
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows that are fit to store under `schema`, with its fields first and in order.
 
-    A missing column is an error at once. A faulty value, or null in a required field, fails the job.
+    A missing column is an error at once. A faulty value or a null required field fails the job.
     """
     if missing := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"The rows lack the declared fields {missing}")

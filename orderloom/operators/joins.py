@@ -29,12 +29,15 @@ def enrich(
     left one. The key is dropped unless `keep_key`; `found_as` adds a column that marks the matches.
     """
     key = key_columns(on)
-    clashing = {name: f"_right_{name}" for name in other_columns(right, key) if name in left.columns}
+    clashing = {name: f"_right_{name}" for name in other_columns(left, on) if name in right.columns}
     matches = first_per_key(right, key, order_by).withColumnsRenamed(clashing)
     joined = left.join(matches.selectExpr("*", "true AS _matched"), key, "left")
 
     found = F.isnotnull("_matched")
-    merged = {name: F.when(found, F.col(new)).otherwise(F.col(name)) for name, new in clashing.items()}
+    merged = {
+        name: F.when(found, F.col(from_right)).otherwise(F.col(name))
+        for name, from_right in clashing.items()
+    }
     if found_as:
         merged[found_as] = found
     names = [*left.columns, *right.columns, *merged]

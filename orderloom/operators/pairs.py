@@ -17,7 +17,7 @@ def frequent_pairs(
     `memberships` has distinct, non-null rows of a group and a member, and is read several times.
 
     A large group is not expanded into its pairs. Each member sits out of its `min_groups - 1`
-    largest groups, which is the prefix filter of set-similarity joins (Chaudhuri et al., ICDE 2006).
+    largest groups, as in the prefix filter of set-similarity joins (Chaudhuri et al., ICDE 2006).
     That empties the very largest groups and thins the others to their most common members, yet a
     pair that qualifies still meets at least once. The groups that were sat out are then added to
     the count by lookup, only for pairs that can still qualify.
@@ -45,7 +45,7 @@ def _group_sizes(memberships: DataFrame) -> DataFrame:
 
 
 def _count_meetings(memberships: DataFrame) -> DataFrame:
-    """Count pairs in cells of two tiles of a group, so that no task ever holds a whole large one."""
+    """Count pairs in cells of two tiles of a group, so that no task holds a large group whole."""
     placed = memberships.selectExpr(
         "group_id",
         "member",

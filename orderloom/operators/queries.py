@@ -54,7 +54,9 @@ def cogroup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, ORDER).select(
         "orderkey", "custkey", "orderstatus", "totalprice", "orderdate"
     )
-    items = read_table(spark, data_dir, ITEM).select(*_ITEM_IDENTITY, "l_quantity", "l_extendedprice")
+    items = read_table(spark, data_dir, ITEM).select(
+        *_ITEM_IDENTITY, "l_quantity", "l_extendedprice"
+    )
     return nesting.cogroup({"orders": orders, "items": items}, ORDER.key)
 
 

@@ -34,6 +34,11 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add one new column in the manner of `select_once`, leaving the others free to be pruned."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def require(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
     """The same rows, failing the job with `message` at the first that doesn't meet `condition`.
 

@@ -76,8 +76,8 @@ def backfill_orders(
 
     def nested_rows(first_day: dt.date | None) -> DataFrame:
         in_month = F.col(MONTH) == first_day
-        children = items.where(in_month).drop(MONTH)
-        return nest_in_pages(orders.where(in_month), children, "orderkey", ITEMS, crowded, page_size)
+        parents, children = orders.where(in_month), items.where(in_month).drop(MONTH)
+        return nest_in_pages(parents, children, "orderkey", ITEMS, crowded, page_size)
 
     def load(first_day: dt.date) -> None:
         table.replace_partitions(nested_rows(first_day), [first_day], {str(first_day): run})

@@ -41,5 +41,5 @@ def _publish(
     rows: DataFrame, sources: Screening, used: list[SourceTable], location: str, strict: bool
 ) -> Table:
     table = Table(sources.spark, location)
-    replace_with_quarantine(table, rows, sources.rejects(used, strict))
+    replace_with_quarantine(table, lambda: rows, sources.rejects(used, strict))
     return table

@@ -55,7 +55,7 @@ def load_nested_orders(
     """
     rejects = sources.rejects(strict=strict)
     table = Table(sources.spark, location, NESTED_ORDER, "orderdate" if by_day else None)
-    replace_with_quarantine(table, build_nested_orders(sources, page_size), rejects)
+    replace_with_quarantine(table, lambda: build_nested_orders(sources, page_size), rejects)
     return table
 
 

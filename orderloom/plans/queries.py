@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import combined_key
 from orderloom.operators.conform import convert_fields, faulty_fields
 from orderloom.operators.grouping import first_per_key
+from orderloom.operators.joins import enrich, lookup
 from orderloom.operators.rows import pick
 from orderloom.plans import (
     backfill,
@@ -71,19 +72,22 @@ def load_orders_day_partitioned(spark: SparkSession, data_dir: str) -> DataFrame
 def backfill_orders_resumable(
     spark: SparkSession, data_dir: str, pause_at: dt.date = dt.date(2024, 1, 1)
 ) -> DataFrame:
-    """Backfill the nested table in two runs, the first ending at `pause_at`, and report by month."""
+    """Backfill the nested table in two runs, the first ending at `pause_at`; report by month."""
     sources, location = _screen(spark, data_dir), scratch_folder(spark, "monthly-orders")
     for run, stop_before in ((1, pause_at), (2, None)):
-        backfill.backfill_orders(sources, backfill.monthly_orders(spark, location), run, stop_before)
+        reopened = backfill.monthly_orders(spark, location)
+        backfill.backfill_orders(sources, reopened, run, stop_before)
     return backfill.backfill_progress(backfill.monthly_orders(spark, location))
 
 
 def upsert_nested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the source tables into a copy of the warehouse table, and say what became of each row."""
+    """Merge the source tables into a copy of the warehouse table; say what became of each row."""
     target = upsert.mergeable_orders(spark, scratch_folder(spark, "merged-orders"))
     target.replace(read_table(spark, data_dir, "warehouse_orders"))
     merged = upsert.upsert_orders(_screen(spark, data_dir), target)
-    return merged.select("orderkey", "action", "orderstatus", "totalprice", "orderdate", "item_count")
+    return merged.select(
+        "orderkey", "action", "orderstatus", "totalprice", "orderdate", "item_count"
+    )
 
 
 def nested_orders_from_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +143,11 @@ def project_nation_region(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 
 def project_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup from region key to region name."""
-    return projections.region_names(read_table(spark, data_dir, REGION))
+    """Each customer row with what the region lookup holds for its nation; null on a miss."""
+    customers = read_table(spark, data_dir, CUSTOMER).select("custkey", "nationkey")
+    nations = read_table(spark, data_dir, NATION).select("nationkey", "regionkey")
+    names = projections.region_names(read_table(spark, data_dir, REGION))
+    return lookup(enrich(customers, nations, NATION.key), names, "regionkey", "region", "null")
 
 
 def project_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,4 +198,5 @@ def items_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_with_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted items with their product's and their supplier's fields in place of the keys."""
     sources = _screen(spark, data_dir, REGION, NATION, SUPPLIER)
-    return enrichment.with_supplier(items_with_product(spark, data_dir), sources).drop(*SUPPLIER.key)
+    described = enrichment.with_supplier(items_with_product(spark, data_dir), sources)
+    return described.drop(*SUPPLIER.key)

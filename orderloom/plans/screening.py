@@ -14,14 +14,14 @@ A row's reason is the first of these that applies:
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderloom.functions.forms import DATE, INT
 from orderloom.operators.grouping import first_per_key
 from orderloom.operators.joins import lookup
-from orderloom.operators.rows import pick, union_all
+from orderloom.operators.rows import pick, union_all, with_column_once
 from orderloom.plans.projections import region_names
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize
@@ -42,8 +42,8 @@ class FaultySourceError(ValueError):
         super().__init__(f"Faulty source rows, so nothing was published ({'; '.join(found)})")
 
 
-def field_fault(table: SourceTable, rows: DataFrame) -> Column:
-    """The first reason that a row's own fields give to reject it, or null."""
+def with_field_fault(table: SourceTable, rows: DataFrame) -> DataFrame:
+    """Add the first `reason` that a row's own fields give to reject it, or null."""
     checks = []
     if FIELD_COUNT in rows.columns:
         checks.append(("bad_quoting", f"{FIELD_COUNT} IS NULL"))
@@ -54,7 +54,7 @@ def field_fault(table: SourceTable, rows: DataFrame) -> Column:
     checks += [("bad_date", form.faulty_sql(name)) for name, form in forms if form is DATE]
     checks += [("bad_number", form.faulty_sql(name)) for name, form in forms if form is not DATE]
     cases = " ".join(f"WHEN {applies} THEN '{reason}'" for reason, applies in checks)
-    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS STRING)")
+    return with_column_once(rows, REASON, F.expr(f"CASE {cases} END" if cases else "string(NULL)"))
 
 
 class Screening:
@@ -69,20 +69,19 @@ class Screening:
 
     def __init__(self, sources: Sources, parse_once: bool = False):
         self.spark = next(iter(sources.values())).sparkSession
-        self._judged = {
-            table: rows.withColumn(REASON, field_fault(table, rows))
-            for table, rows in sources.items()
-        }
+        self._judged = {table: with_field_fault(table, rows) for table, rows in sources.items()}
+        self._cheapest_scan = sources
         if parse_once:
             stores = [partial(_stored, table, rows) for table, rows in self._judged.items()]
             self._judged = dict(zip(sources, run_together(self.spark, stores)))
+            self._cheapest_scan = dict(self._judged)
         if parties := [table for table in _LOCATED if table in sources]:
             geography = self._geography()
             self._judged |= {table: _locate(self._judged[table], geography) for table in parties}
 
     def keys(self, table: SourceTable, *columns: str) -> DataFrame:
         """Key columns of all rows, accepted or not, which can be read without judging any."""
-        return self._judged[table].select(*columns)
+        return self._cheapest_scan[table].select(*columns)
 
     def accepted(self, table: SourceTable) -> DataFrame:
         return self._judged[table].where(F.isnull(REASON)).drop(REASON)
@@ -117,7 +116,7 @@ class Screening:
 
 
 def _stored(table: SourceTable, judged: DataFrame) -> DataFrame:
-    """Keep the fields that the load reads, and the text of lines that are or may yet be rejected."""
+    """Keep the fields that the load reads, and the text of lines that are or may be rejected."""
     if table not in _LOCATED:
         judged = judged.withColumn(LINE, F.when(F.isnotnull(REASON), F.col(LINE)))
     return materialize(pick(judged, [*table.loaded_columns, LINE, REASON]), table.name)

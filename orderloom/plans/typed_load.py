@@ -57,7 +57,7 @@ def load_typed_orders(
     table = Table(orders.sparkSession, location, schema)
     replace_with_quarantine(
         table,
-        nest_in_pages(orders, items, "orderkey", ITEMS, crowded, page_size),
+        lambda: nest_in_pages(orders, items, "orderkey", ITEMS, crowded, page_size),
         union_all([lost_customers, lost_suppliers]),
     )
     return table

@@ -38,7 +38,7 @@ def upsert_orders(
             lambda: conform(build_nested_orders(sources, page_size), NESTED_ORDER),
         ],
     )
-    held = target.read().select("orderkey") if target.table.version() else brought.limit(0)
+    held = target.read().select("orderkey")
 
     def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
         return union_all([new, stored.join(brought, "orderkey", "left_anti")])
@@ -49,7 +49,5 @@ def upsert_orders(
 
 def _with_action(merged: DataFrame, held: DataFrame, brought: DataFrame) -> DataFrame:
     sides = union_all([held.selectExpr("*", "true AS old"), brought.selectExpr("*", "true AS new")])
-    action = F.expr(
-        "CASE WHEN count(new) = 0 THEN 'kept' WHEN count(old) = 0 THEN 'inserted' ELSE 'updated' END"
-    )
+    action = F.expr("IF(count(new) = 0, 'kept', IF(count(old) = 0, 'inserted', 'updated'))")
     return merged.join(per_key(sides, "orderkey", action.alias("action")), "orderkey", "left")

@@ -17,7 +17,7 @@ def delay_by_shipmode(nested: DataFrame) -> DataFrame:
     """
     group = ["shipmode", "orderpriority"]
     items = nested_items(nested, ["orderpriority"], ["shipmode", "delay"])
-    histogram = items.where("delay IS NOT NULL").groupBy(*group, "delay").agg(F.count("*").alias("n"))
+    histogram = items.dropna(subset="delay").groupBy(*group, "delay").agg(F.count("*").alias("n"))
     in_group = Window.partitionBy(*group)
     ranked = histogram.withColumns(
         {"reached": F.sum("n").over(in_group.orderBy("delay")), "total": F.sum("n").over(in_group)}
@@ -105,4 +105,5 @@ def items_in_transit_daily(items: DataFrame) -> DataFrame:
         }
     )
     days = levels.where("in_transit > 0").selectExpr("*", "explode(sequence(0, days - 1)) AS later")
-    return days.selectExpr("date_add(day, later) AS transit_day", "shipmode", "in_transit", "overdue")
+    transit_day = F.date_add("day", "later").alias("transit_day")
+    return days.select(transit_day, "shipmode", "in_transit", "overdue")

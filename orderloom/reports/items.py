@@ -14,5 +14,5 @@ REVENUE = "extendedprice * (1 - discount)"
 def nested_items(
     nested: DataFrame, order_fields: Sequence[str], item_fields: Sequence[str]
 ) -> DataFrame:
-    """One row per item. Only the named fields are read, which a plain `explode` wouldn't achieve."""
+    """One row per item. Only the named fields are read, unlike with a plain `explode`."""
     return nested.select(*order_fields, F.inline(list_fields(ITEMS, *item_fields)))

@@ -21,7 +21,8 @@ def top_products_by_region(nested: DataFrame, top: int = 10) -> DataFrame:
     Spark keeps each task's own leaders before it shuffles, so a region is never sorted whole.
     """
     market = ["customer_region", "order_quarter"]
-    orders = nested.withColumn("order_quarter", F.trunc("orderdate", "quarter")).dropna(subset=market)
+    quarter = F.trunc("orderdate", "quarter")
+    orders = nested.withColumn("order_quarter", quarter).dropna(subset=market)
     products = (
         nested_items(orders, [*market, "orderkey"], ["product_name", "quantity"])
         .where("product_name IS NOT NULL")

@@ -42,7 +42,8 @@ def margin_rollup(nested: DataFrame) -> DataFrame:
     The amounts cover only the items for which both revenue and cost are known.
     """
     brand = ["product_manufacture", "product_brand"]
-    items = nested_items(nested, [], [*brand, "extendedprice", "discount", "quantity", "supplycost"])
+    amounts = ["extendedprice", "discount", "quantity", "supplycost"]
+    items = nested_items(nested, [], [*brand, *amounts])
     priced = items.selectExpr(*brand, f"{REVENUE} AS earned", "quantity * supplycost AS spent")
     measures = {
         "item_rows": "count(*)",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sinks.table import Table
+from orderloom.sinks.table import Snapshot, Table
 
 BUCKET = "key_bucket"
 _LAYOUT = "bucket_layout"
@@ -26,7 +26,7 @@ class KeyedTable:
         spark: SparkSession,
         location: str,
         key: str,
-        schema: StructType | None = None,
+        schema: StructType,
         buckets: int = 4096,
         run_length: int = 1 << 20,
     ):
@@ -50,7 +50,9 @@ class KeyedTable:
     def read(
         self, buckets: Sequence[int | None] | None = None, version: int | None = None
     ) -> DataFrame:
-        return self.table.read(buckets, version).drop(BUCKET)
+        """Some or all buckets of the given or else the latest commit; no rows before the first."""
+        snapshot = self.table.snapshot(version) or Snapshot(self.table.schema, BUCKET, {})
+        return self.table.rows_of(snapshot, buckets).drop(BUCKET)
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table or replace all of it."""
@@ -63,7 +65,7 @@ class KeyedTable:
         notes: Mapping[str, Any] | None = None,
         buckets: Sequence[int | None] | None = None,
     ) -> None:
-        """Replace the touched buckets by `combine(their rows, changes)`, in one commit with `notes`.
+        """Replace the touched buckets by `combine(their rows, changes)`, committed with `notes`.
 
         Callers that know the touched `buckets` already can save a pass over the changes. A table
         that was written without buckets is laid out anew first, which changes none of its rows.
@@ -76,9 +78,8 @@ class KeyedTable:
             snapshot = self.table.snapshot()
         version = snapshot.version if snapshot else 0
         buckets = self.buckets_of(changes) if buckets is None else buckets
-        stored = self.read(buckets, version) if version else changes.limit(0)
         self.table.replace_partitions(
-            combine(stored, changes).withColumn(BUCKET, self.bucket()),
+            combine(self.read(buckets, version), changes).withColumn(BUCKET, self.bucket()),
             buckets,
             {_LAYOUT: self._layout, **(notes or {})},
             based_on=version,

@@ -1,6 +1,6 @@
 """Keeping what a job rejected next to what it published."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,13 @@ def quarantine_of(table: Table) -> Table:
     return Table(table.spark, f"{table.location}/quarantine")
 
 
-def replace_with_quarantine(table: Table, rows: DataFrame, rejects: DataFrame) -> None:
-    """Replace a table and its quarantine. Neither changes unless both could be written."""
+def replace_with_quarantine(
+    table: Table, build_rows: Callable[[], DataFrame], rejects: DataFrame
+) -> None:
+    """Replace a table and its quarantine, side by side. Neither changes unless both are written."""
     quarantine = quarantine_of(table)
     staged_rows, staged_rejects = run_together(
-        table.spark, [lambda: table.stage(rows), lambda: quarantine.stage(rejects)]
+        table.spark, [lambda: table.stage(build_rows()), lambda: quarantine.stage(rejects)]
     )
     quarantine.publish(staged_rejects)
     table.publish(staged_rows)

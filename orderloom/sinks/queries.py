@@ -36,7 +36,8 @@ def export_orders_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order versions as lines of JSON, with exact decimals and microseconds."""
     versions = read_table(spark, data_dir, "purchase_orders")
-    return export_json_lines(versions, scratch_folder(spark, "version-export"), ORDER_VERSION).read()
+    export = export_json_lines(versions, scratch_folder(spark, "version-export"), ORDER_VERSION)
+    return export.read()
 
 
 def write_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:

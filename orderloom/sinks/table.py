@@ -4,7 +4,7 @@ Spark's overwrite mode deletes the old files before it writes the new ones, so a
 nothing. Here each write goes to a new folder, and a small commit file then names the folders that
 make up the table:
 
-    <location>/data/_write=<id>/[<partition column>=<value>/]part-...
+    <location>/data/table_write=<id>/[<partition column>=<value>/]part-...
     <location>/commits/00000007.json
 
 Nothing is ever deleted, so running readers are safe; `obsolete_folders` tells a retention policy
@@ -25,10 +25,13 @@ from orderloom.operators.conform import conform
 from orderloom.operators.rows import pick
 from orderloom.runtime import files
 
-WRITE = "_write"
+WRITE = "table_write"
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Letting each task write this many smaller files is cheaper than a shuffle to avoid it.
+_FILES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -100,7 +103,9 @@ class Table:
         snapshot = self.snapshot()
         return snapshot.notes if snapshot else {}
 
-    def read(self, partitions: Iterable[Any] | None = None, version: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[Any] | None = None, version: int | None = None
+    ) -> DataFrame:
         """The rows of one commit, unaffected by later ones; with `partitions`, only those."""
         return self.rows_of(self._published(version), partitions)
 
@@ -169,7 +174,7 @@ class Table:
         `based_on` and the table has moved on since, the commit fails rather than lose that change.
         """
         partitions = list(partitions)
-        staged = self.stage(rows, cluster=len(partitions) > 1)
+        staged = self.stage(rows, cluster=len(partitions) > _FILES_PER_TASK)
         replaced = {staged.partition_name(value) for value in partitions}
         if strays := sorted(set(staged.writes) - replaced):
             raise ValueError(f"The rows reach outside the partitions to replace: {strays}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE
 from orderloom.functions.names import quoted
+from orderloom.operators.rows import select_once, with_column_once
 from orderloom.runtime import files
 from orderloom.schemas.source import SOURCE_TABLES, SourceTable
 from orderloom.sources.parquet import Sources
@@ -22,9 +23,6 @@ SEPARATOR = ";"
 # matcher from recursing on long fields.
 QUOTED_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^;]*+);'
 
-# Matching stops at the first badly quoted field, so the pieces then fall short of the line.
-_WELL_QUOTED = f"array_join(_pieces, '{SEPARATOR}') = {LINE}"
-
 
 def skip_headers(text: DataFrame) -> DataFrame:
     """The data lines of a batch or streaming text scan: all but each file's first and the empty.
@@ -65,62 +63,53 @@ def data_lines(export_lines: DataFrame, table: SourceTable | None = None) -> Dat
     return export_lines.where((F.col("line_no") != 1) & (F.col(LINE) != ""))
 
 
-def _with_pieces(lines: DataFrame, pieces: Column) -> DataFrame:
-    # Behind a generator, later filters on the fields can't each cut the line again.
-    return lines.select("*", F.explode(F.array(pieces)).alias("_pieces"))
-
-
 def split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `columns` and `field_count` by cutting each line at every separator, even inside quotes.
 
     Quotes stay in the values. An empty field is empty text, a missing one is null, and surplus
     fields are dropped.
     """
-    fields = [f"get(_pieces, {place}) AS {quoted(name)}" for place, name in enumerate(columns)]
-    cut = _with_pieces(lines, F.split(LINE, SEPARATOR))
-    return cut.selectExpr("*", *fields, f"size(_pieces) AS {FIELD_COUNT}").drop("_pieces")
+    cut = with_column_once(lines, "_pieces", F.split(LINE, SEPARATOR))
+    count = f"size(_pieces) AS {FIELD_COUNT}"
+    return cut.selectExpr("*", *_by_position(columns), count).drop("_pieces")
+
 
+def split_quoted_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`split_fields` with respect for quoting, which it removes.
 
-def _with_quoted_pieces(lines: DataFrame) -> DataFrame:
+    `field_count` is null if a quote is never closed, or is closed before its field ends.
+    """
     closed = F.concat(LINE, F.lit(SEPARATOR))
-    return _with_pieces(lines, F.regexp_extract_all(closed, F.lit(QUOTED_FIELD)))
+    cut = with_column_once(lines, "_pieces", F.regexp_extract_all(closed, F.lit(QUOTED_FIELD)))
+
+    # Matching stops at the first badly quoted field, so the pieces then fall short of the line.
+    count = f"IF(array_join(_pieces, '{SEPARATOR}') = {LINE}, size(_pieces), NULL) AS {FIELD_COUNT}"
+    pieces = select_once(cut, *lines.columns, *map(F.expr, [*_by_position(columns), count]))
+    return pieces.withColumns({name: _unquoted(quoted(name)) for name in columns})
+
 
+def _by_position(columns: Sequence[str]) -> list[str]:
+    return [f"get(_pieces, {place}) AS {quoted(name)}" for place, name in enumerate(columns)]
 
-def _unquoted_sql(place: int) -> str:
-    piece = f"get(_pieces, {place})"
+
+def _unquoted(piece: str) -> Column:
     inner = f"""replace(substr({piece}, 2, length({piece}) - 2), '""', '"')"""
-    return f"""IF(startswith({piece}, '"'), {inner}, {piece})"""
+    return F.expr(f"""IF(startswith({piece}, '"'), {inner}, {piece})""")
 
 
 def quoted_field_lists(export_lines: DataFrame) -> DataFrame:
     """Add `fields`: one unquoted field per column of the line's file, null if empty or missing.
 
-    The list itself is null if a quote is never closed, or is closed before its field ends.
+    The list itself is null for a badly quoted line.
     """
     widths = {table.file_name: len(table.columns) for table in SOURCE_TABLES}
     width = " ".join(f"WHEN '{name}' THEN {count}" for name, count in widths.items())
-    fields = ", ".join(
-        f"""IF(get(_pieces, {place}) IN ('', '""'), NULL, {_unquoted_sql(place)})"""
-        for place in range(max(widths.values()))
+    places = [f"_field_{place}" for place in range(max(widths.values()))]
+    fields = ", ".join(f"nullif({place}, '')" for place in places)
+    listed = f"slice(array({fields}), 1, CASE file_name {width} END)"
+    return split_quoted_fields(export_lines, places).selectExpr(
+        *export_lines.columns, f"IF({FIELD_COUNT} IS NULL, NULL, {listed}) AS fields"
     )
-    listed = f"IF({_WELL_QUOTED}, slice(array({fields}), 1, CASE file_name {width} END), NULL)"
-    return _with_quoted_pieces(export_lines).withColumn("fields", F.expr(listed)).drop("_pieces")
-
-
-def split_quoted_fields(lines: DataFrame, table: SourceTable) -> DataFrame:
-    """`split_fields` with respect for quoting. A badly quoted line has a null `field_count`.
-
-    Text loses its quotes. Dates are put into theirs, the form in which the load reads them.
-    """
-
-    def field(place: int, name: str) -> str:
-        text = _unquoted_sql(place)
-        value = f"""concat('"', {text}, '"')""" if table.forms.get(name) is DATE else text
-        return f"{value} AS {name}"
-
-    fields = [field(place, name) for place, name in enumerate(table.columns)]
-    count = f"IF({_WELL_QUOTED}, size(_pieces), NULL) AS {FIELD_COUNT}"
-    return _with_quoted_pieces(lines).selectExpr("*", *fields, count).drop("_pieces")
 
 
 def locate_files(spark: SparkSession, prefix: str) -> dict[SourceTable, str]:
@@ -136,13 +125,16 @@ def locate_files(spark: SparkSession, prefix: str) -> dict[SourceTable, str]:
 def read_export(
     spark: SparkSession, prefix: str, respect_quotes: bool = False, spread_over: int | None = None
 ) -> Sources:
-    """The eight files under `prefix` as text columns, each row with its `line` and `field_count`."""
+    """The eight files under `prefix` as text columns, with each row's `line` and `field_count`."""
 
     def read(table: SourceTable, location: str) -> DataFrame:
         lines = read_lines(spark, location, spread_over)
-        if respect_quotes:
-            return split_quoted_fields(lines, table)
-        return split_fields(lines, table.columns)
+        if not respect_quotes:
+            return split_fields(lines, table.columns)
+        # Quotes are part of the form in which the load reads dates.
+        dates = [name for name, form in table.forms.items() if form is DATE]
+        in_quotes = {name: F.concat(F.lit('"'), name, F.lit('"')) for name in dates}
+        return split_quoted_fields(lines, table.columns).withColumns(in_quotes)
 
     return {table: read(table, path) for table, path in locate_files(spark, prefix).items()}
 

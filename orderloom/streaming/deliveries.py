@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import raw_item_delay
 from orderloom.functions.forms import DATE
@@ -16,6 +17,10 @@ from orderloom.streaming.running import Pace, landing_stream, start_merging
 
 _DAY_NUMBER = "day_number"
 _DAYS_PER_BUCKET = 366
+_DAILY_COUNTS = f"""
+    {_DAY_NUMBER} int, receiptdate date, shipmode string,
+    item_rows long, late_items long, worst_delay long
+"""
 
 
 def count_late_deliveries(
@@ -52,7 +57,8 @@ def current_delivery_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _daily_counts(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, _DAY_NUMBER, run_length=_DAYS_PER_BUCKET)
+    schema = StructType.fromDDL(_DAILY_COUNTS)
+    return KeyedTable(spark, location, _DAY_NUMBER, schema, run_length=_DAYS_PER_BUCKET)
 
 
 def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from orderloom.operators.conform import convert_fields
 from orderloom.operators.grouping import first_per_key
 from orderloom.operators.rows import pick
 from orderloom.plans.projections import customer_fields
-from orderloom.plans.screening import Screening, field_fault
+from orderloom.plans.screening import Screening, with_field_fault
 from orderloom.runtime.scratch import materialize
 from orderloom.schemas.source import CUSTOMER, ORDER
 from orderloom.schemas.warehouse import ORDER_FIELDS, fields_among
@@ -29,9 +29,8 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 _ORDER_KEY = StructField("orderkey", LongType())
-INGESTED_ORDER = StructType(
-    [_ORDER_KEY, StructField("custkey", StringType()), *fields_among(ORDER_FIELDS, ORDER.columns[1:])]
-)
+_OWN_FIELDS = fields_among(ORDER_FIELDS, ORDER.columns[1:])
+INGESTED_ORDER = StructType([_ORDER_KEY, StructField("custkey", StringType()), *_OWN_FIELDS])
 ENRICHED_ORDER = StructType([_ORDER_KEY, *ORDER_FIELDS[1:]])
 _REJECT = StructType().add(REASON, StringType()).add(RECORD, StringType())
 
@@ -71,11 +70,10 @@ def quarantined_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _judged(orders: DataFrame, record: Column) -> DataFrame:
-    judged = orders.withColumn(REASON, field_fault(ORDER, orders))
+    judged = with_field_fault(ORDER, orders)
     rejected = F.isnotnull(REASON)
-    return judged.withColumns(
-        {RECORD: F.when(rejected, record), OUTCOME: F.when(rejected, QUARANTINED).otherwise(ACCEPTED)}
-    )
+    outcome = F.when(rejected, QUARANTINED).otherwise(ACCEPTED)
+    return judged.withColumns({RECORD: F.when(rejected, record), OUTCOME: outcome})
 
 
 def _append(judged: DataFrame, schema: StructType, location: str, pace: Pace) -> StreamingQuery:

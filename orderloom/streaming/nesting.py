@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import raw_item_delay
 from orderloom.functions.forms import DATE, INT, NUMBER
@@ -20,6 +21,13 @@ from orderloom.sinks.keyed_table import KeyedTable
 from orderloom.streaming.redelivery import first_deliveries
 from orderloom.streaming.running import Pace, landing_stream, start_merging
 
+_STORED_ORDER = """
+    orderkey long, has_order boolean, orderdate date,
+    items array<struct<
+        linenumber long, partkey long, suppkey long, quantity double, extendedprice double,
+        delay long>>
+"""
+
 
 def nest_arriving_orders(
     spark: SparkSession, order_landing: str, item_landing: str, location: str, pace: Pace = Pace()
@@ -43,7 +51,7 @@ def nest_arriving_orders(
         F.lit(False).alias("has_order"),
         F.array(struct_of(other_columns(items, "orderkey"))).alias("items"),
     )
-    table = KeyedTable(spark, location, "orderkey")
+    table = _stored_orders(spark, location)
 
     def merge_batch(arrivals: DataFrame, note: Mapping[str, int]) -> None:
         table.merge(arrivals, _add_arrivals, note)
@@ -53,7 +61,11 @@ def nest_arriving_orders(
 
 def current_nested_orders(spark: SparkSession, location: str) -> DataFrame:
     """The orders that have arrived so far, each with its earliest date and its items."""
-    return KeyedTable(spark, location, "orderkey").read().where("has_order").drop("has_order")
+    return _stored_orders(spark, location).read().where("has_order").drop("has_order")
+
+
+def _stored_orders(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(spark, location, "orderkey", StructType.fromDDL(_STORED_ORDER))
 
 
 def _add_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from orderloom.operators.rows import aggregates
+from orderloom.operators.rows import aggregates, union_all
 from orderloom.plans.order_changes import latest_versions, merge_versions
 from orderloom.schemas.source import ORDER_VERSION
 from orderloom.sinks.keyed_table import KeyedTable
@@ -19,6 +20,8 @@ from orderloom.streaming.running import LAST_BATCH, Pace, landing_stream, start_
 
 OPEN_STATUSES = ("draft", "confirmed", "shipped")
 
+_BOOK_ENTRY = "customer_id long, open_orders long, open_total decimal(24,2), next_due timestamp_ntz"
+
 
 def open_order_book(latest: DataFrame) -> DataFrame:
     """Count, value and next due date of each customer's open orders, from their latest versions."""
@@ -32,7 +35,7 @@ def maintain_order_book(
     spark: SparkSession, landing: str, location: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Bring the order book at `location` up to date after each batch of versions that lands."""
-    book = KeyedTable(spark, location, "customer_id")
+    book = _book(spark, location)
     latest = latest_versions(spark, f"{location}/latest_versions")
 
     def merge_batch(versions: DataFrame, note: Mapping[str, int]) -> None:
@@ -41,21 +44,24 @@ def maintain_order_book(
             merge_versions(latest, versions, note, buckets)
 
         # Each batch makes one commit, so the one before it is there to be read even after a crash.
-        customers = versions.select("customer_id")
-        if before := latest.table.version() - 1:
-            former = latest.read(buckets, before).join(versions.select("po").distinct(), "po")
-            customers = former.select("customer_id").union(customers)
-        affected = customers.distinct().persist()
+        before = latest.read(buckets, latest.table.version() - 1)
+        former = before.join(versions.select("po").distinct(), "po", "left_semi")
+        affected = union_all([former, versions]).select("customer_id").distinct().persist()
         try:
             _refresh(book, latest.read(), affected, note)
         finally:
             affected.unpersist()
 
-    return start_merging(landing_stream(spark, landing, ORDER_VERSION, pace), book, merge_batch, pace)
+    arriving = landing_stream(spark, landing, ORDER_VERSION, pace)
+    return start_merging(arriving, book, merge_batch, pace)
 
 
 def current_order_book(spark: SparkSession, location: str) -> DataFrame:
-    return KeyedTable(spark, location, "customer_id").read()
+    return _book(spark, location).read()
+
+
+def _book(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(spark, location, "customer_id", StructType.fromDDL(_BOOK_ENTRY))
 
 
 def _refresh(

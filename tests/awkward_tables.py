@@ -57,7 +57,14 @@ CODES = {
     "customer_region": ["EAST", "EAST", "east", None],
     "supplier_region": ["EAST", "WEST", None],
 }
-KEY_COUNTS = {"regionkey": 4, "nationkey": 7, "custkey": 12, "suppkey": 9, "partkey": 12, "orderkey": 60}
+KEY_COUNTS = {
+    "regionkey": 4,
+    "nationkey": 7,
+    "custkey": 12,
+    "suppkey": 9,
+    "partkey": 12,
+    "orderkey": 60,
+}
 ROW_COUNTS = {REGION: 3, NATION: 6, OFFER: 60, ORDER: 90, ITEM: 260}
 
 # The first falls into a daylight-saving gap in New York, and the second into an overlap.
@@ -141,7 +148,10 @@ def _nested_rows(draw: random.Random) -> list[dict]:
 
     def record(schema: StructType) -> dict:
         texts = [*TEXTS, "two\nlines\r "]
-        return {f.name: draw.choice(typed.get(f.dataType) or CODES.get(f.name, texts)) for f in schema}
+        return {
+            field.name: draw.choice(typed.get(field.dataType) or CODES.get(field.name, texts))
+            for field in schema
+        }
 
     return [
         record(ORDER_FIELDS)

@@ -12,7 +12,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A database with a view of each table in the folder."""
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+        files = f"{path}/*.parquet" if path.is_dir() else str(path)
+        database.read_parquet(files).create_view(path.stem)
     return database
 
 

@@ -40,7 +40,8 @@ def test_a_fault_fails_even_a_count(spark, row, complaint):
 
 
 def test_rows_that_a_join_drops_are_not_checked(spark):
-    parents = spark.createDataFrame([([], "1")], "lines array<struct<n: long, day: date>>, key string")
+    typed_lines = "lines array<struct<n: long, day: date>>, key string"
+    parents = spark.createDataFrame([([], "1")], typed_lines)
     others = spark.createDataFrame([("1", "2"), ("no number", "2")], "key string, price string")
     assert rows_of(conform(parents.join(others, "key", "left"), SCHEMA)) == [(1.0, 2.0, [])]
 

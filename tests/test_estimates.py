@@ -35,7 +35,7 @@ def test_distinct_estimate_ignores_repeats_and_order(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_percentiles_are_values_of_nearly_the_right_rank(spark, request, tables):
     data_dir, values = request.getfixturevalue(tables), defaultdict(list)
-    for row in conform_to_schema(spark, data_dir).select("shipmode", "extendedprice", "delay").collect():
+    for row in conform_to_schema(spark, data_dir).collect():
         for measure in ("extendedprice", "delay"):
             if row[measure] is not None:
                 values[row.shipmode, measure].append(row[measure])
@@ -52,7 +52,10 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, request, tables)
 
 def test_hot_keys_are_found_among_many_rare_ones_and_nulls(spark):
     key = F.expr(
-        "CASE WHEN id >= 50000 THEN NULL WHEN id % 100 = 0 THEN -1 WHEN id > 49600 THEN -2 ELSE id END"
+        """CASE WHEN id >= 50000 THEN NULL
+                WHEN id % 100 = 0 THEN -1
+                WHEN id > 49600 THEN -2
+                ELSE id END"""
     )
     rows = spark.range(0, 200_000, 1, 16).select(key.alias("key"), F.expr("bigint(NULL) AS none"))
     assert rows_of(estimates.hot_keys(rows, ["key", "none"])) == [("key", -1, 50_000, 500)]
@@ -64,7 +67,8 @@ def test_active_customers_count_once_per_window(spark):
     placed = [(draw.randrange(9000), draw.choice(days)) for _ in range(30_000)]
     rows = [(key, f'"{day}"') for key, day in placed] + [(None, '"2024-01-05"'), (1, "2024-01-06")]
 
-    found = active_customers(spark.createDataFrame(rows, "custkey long, orderdate string")).collect()
+    orders = spark.createDataFrame(rows, "custkey long, orderdate string")
+    found = active_customers(orders).collect()
 
     assert sorted(row.orderdate for row in found) == days
     for day, orders, estimate in found:

@@ -1,3 +1,4 @@
+import dataclasses
 import datetime as dt
 import hashlib
 from decimal import Decimal
@@ -26,7 +27,7 @@ BAD_DATES = [
         (INT, {"7": 7, "-007": -7, "9" * 12: 10**12 - 1}, ["7.5", *BAD_NUMBERS]),
         (NUMBER, {"7": 7.0, "-0.5": -0.5, "12.25": 12.25}, BAD_NUMBERS),
         (EXACT, {"999999999999.99": Decimal("999999999999.99")}, BAD_NUMBERS),
-        (DATE, {'"2024-02-29"': dt.date(2024, 2, 29), '"1500-2-9"': dt.date(1500, 2, 9)}, BAD_DATES),
+        (DATE, {'"2024-02-29"': dt.date(2024, 2, 29), '"0987-2-9"': dt.date(987, 2, 9)}, BAD_DATES),
     ],
     ids=["int", "number", "exact", "date"],
 )
@@ -45,7 +46,8 @@ def test_delay_is_negative_when_late(spark):
 
 
 @pytest.mark.parametrize(
-    "text", ["2024-03-10 02:30:00.000000", "2024-11-03 01:30:00.120000", "0987-01-02 23:04:05.000006"]
+    "text",
+    ["2024-03-10 02:30:00.000000", "2024-11-03 01:30:00.120000", "0987-01-02 23:04:05.000006"],
 )
 def test_wall_clock_times_survive_daylight_saving(spark, text):
     assert spark.range(1).select(with_microseconds(wall_clock(text))).first()[0] == text
@@ -65,3 +67,14 @@ def test_row_digest_tells_nulls_empties_and_shifted_text_apart(spark):
 def test_lot_is_the_first_byte_of_the_digest(spark):
     for key, lot in spark.range(-5, 50).select("id", key_lot("id")).collect():
         assert lot == hashlib.md5(str(key).encode()).digest()[0]
+
+
+def test_the_date_shortcut_accepts_nothing_that_the_pattern_refuses(spark):
+    alphabet = "10-+ T\\t"
+    letters = [f"substr('{alphabet}', int(id DIV {7**place} % 7) + 1, 1)" for place in range(6)]
+    texts = spark.range(7**6).selectExpr(
+        f"""format_string('"2%s2%s-%s%s-%s%s"', {", ".join(letters)}) AS text"""
+    )
+    by_pattern = dataclasses.replace(DATE, shortcut="false").read("text")
+    assert texts.where(~DATE.read("text").eqNullSafe(by_pattern)).isEmpty()
+    assert texts.where(by_pattern.isNotNull()).count() == 2 * 2 * 3 * 3

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE
@@ -46,7 +45,8 @@ def test_predictions_use_nothing_that_happens_after_ordering(spark, awkward_dir,
     items, orders = read_table(spark, awkward_dir, ITEM), read_table(spark, awkward_dir, ORDER)
     upcoming = DATE.read("l_commitdate") >= queries.TRAINING_END
     outcomes = ("l_shipdate", "l_receiptdate", "l_returnflag", "l_linestatus", "l_comment")
-    items = items.withColumns({n: F.when(upcoming, '"2030-1-1"').otherwise(F.col(n)) for n in outcomes})
+    other = F.when(upcoming, '"2030-1-1"')
+    items = items.withColumns({name: other.otherwise(F.col(name)) for name in outcomes})
     items.repartition(3).write.parquet(f"{tmp_path}/{ITEM.name}.parquet")
     orders = orders.withColumns({"orderstatus": F.lit("?"), "comment": F.lit("?")})
     orders.write.parquet(f"{tmp_path}/{ORDER.name}.parquet")
@@ -62,7 +62,8 @@ def test_predictions_use_nothing_that_happens_after_ordering(spark, awkward_dir,
 def test_sentiment_is_right_on_held_out_orders(spark, medium_dir):
     scored = as_pandas(queries.comment_sentiment(spark, medium_dir))
     remarks = "SELECT DISTINCT orderkey, comment FROM dss_order WHERE comment != ''"
-    assert sorted(zip(scored.orderkey, scored.comment)) == sorted(connect(medium_dir).sql(remarks).fetchall())
+    expected = connect(medium_dir).sql(remarks).fetchall()
+    assert sorted(zip(scored.orderkey, scored.comment)) == sorted(expected)
     assert scored.groupby(scored.comment.str.lower()).predicted.nunique().max() == 1
 
     held_out = scored[scored.held_out].dropna(subset="label")
@@ -83,7 +84,8 @@ def test_an_order_is_held_out_if_any_of_its_rows_is_recent(spark):
 def test_sentiment_reads_negations_and_the_end_of_long_comments(spark, tmp_path):
     # These remarks are made up for the test.
     examples = [("a mess", "negative"), ("not a mess", "positive"), ("as listed", "neutral")] * 10
-    sentiment.train_sentiment(spark.createDataFrame(examples, ["comment", "label"]), f"{tmp_path}/m")
+    labelled = spark.createDataFrame(examples, ["comment", "label"])
+    sentiment.train_sentiment(labelled, f"{tmp_path}/m")
     expected = {"NOT REALLY A MESS": "positive", "blah " * 5000 + "a mess": "negative"}
     remarks = spark.createDataFrame([(text,) for text in [*expected, "?!"]], ["comment"])
 
@@ -111,8 +113,9 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout(spark, medium_dir):
 
 def test_customers_with_equal_habits_share_a_segment(spark):
     usable = [(key, '"2024-1-1"', "0.10") for key in (1, 2)] * 3
-    unusable = [(None, '"2025-1-1"', "1"), (1, '"2025-1-1"', "-1"), (3, "", "1"), (4, '"2025-1-1"', "")]
-    orders = spark.createDataFrame(usable + unusable, "custkey long, orderdate string, totalprice string")
+    later = '"2025-1-1"'
+    unusable = [(None, later, "1"), (1, later, "-1"), (3, "", "1"), (4, later, "")]
+    orders = spark.createDataFrame(usable + unusable, ["custkey", "orderdate", "totalprice"])
     found = segments.segment_customers(segments.ordering_habits(orders))
     assert rows_of(found) == [(1, 3, 0.3, 0, 0), (2, 3, 0.3, 0, 0)]
 

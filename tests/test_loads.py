@@ -176,4 +176,4 @@ def test_a_table_in_pages_reads_like_one_without(spark, awkward_dir, tmp_path):
         return compare_with_warehouse(nested, raw[ORDER])
 
     for report in (revenue_cube, on_time_orders_by_month, diff):
-        assert_same_rows(*[report(stored.read()).toArrow().to_pylist() for stored in (paged, whole)])
+        assert_same_rows(*[report(table.read()).toArrow().to_pylist() for table in (paged, whole)])

@@ -14,7 +14,7 @@ from tests.comparing import rows_of
 
 
 def test_each_parent_row_gets_its_whole_sorted_list(spark):
-    parents = spark.createDataFrame([(1, "x"), (1, "x"), (2, "x"), (None, "x")], "key int, kids string")
+    parents = spark.createDataFrame([(key, "x") for key in (1, 1, 2, None)], "key int, kids string")
     children = [(1, 10), (1, 2), (1, 2), (1, None), (3, 0), (None, 0)]
     nested = nest(parents, spark.createDataFrame(children, "key int, n int"), "key", "kids")
     assert nested.schema.simpleString() == "struct<key:int,kids:array<struct<n:int>>>"

@@ -19,7 +19,8 @@ def test_chains_hubs_and_rings_each_become_one_component(spark, many_tasks):
         (nodes[699], nodes[699]),
     ]
     roots = lowest_connected_node(spark.createDataFrame(edges, "a long, b long"))
-    expected = [(n, min(part)) for part in (chain, rising, hub, ring) for n in part if n != min(part)]
+    parts = (chain, rising, hub, ring)
+    expected = [(node, min(part)) for part in parts for node in part if node != min(part)]
     assert sorted(roots.collect()) == sorted(expected)
 
 

@@ -10,17 +10,19 @@ from orderloom.operators.joins import enrich, lookup
 from orderloom.operators.nesting import nest
 from orderloom.plans.enrichment import enriched_items
 from orderloom.plans.nested_load import build_nested_orders
+from orderloom.plans.projections import item_fields
 from orderloom.plans.screening import Screening
 from orderloom.reports import queries as reports
 from orderloom.runtime.scratch import scratch_folder, shared_root
 from orderloom.schemas.source import ITEM
-from orderloom.sources.parquet import read_sources
+from orderloom.sources.delimited import quoted_field_lists, split_fields
+from orderloom.sources.parquet import read_sources, read_table
 from tests.comparing import final_plan
 
 
 @pytest.fixture(autouse=True)
 def whole_plans(settings):
-    settings({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 100})
+    settings({"spark.sql.maxMetadataStringLength": 9999, "spark.sql.debug.maxToStringFields": 99})
 
 
 @pytest.fixture
@@ -47,7 +49,7 @@ def everything_is_large(settings):
     ids=["enrich", "lookup", "nest"],
 )
 def test_a_hot_key_is_split_over_tasks(spark, everything_is_large, join):
-    left = spark.range(0, 6000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) m")
+    left = spark.range(0, 6000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id) key", "md5(string(id)) m")
     right = spark.range(6000).selectExpr("id AS key", "string(id) AS name")
     assert "skew=true" in final_plan(join(left, right))
 
@@ -65,6 +67,19 @@ def test_the_load_stays_in_the_jvm_and_reads_no_comments(spark, small_dir):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|comment", plan)
 
 
+def test_parsing_code_is_short_enough_to_be_compiled(spark, settings, small_dir, capsys):
+    """The JVM only interprets a method of more than 8000 bytes, which is several times slower."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    lines = read_table(spark, small_dir, "export_lines")
+    plans = [quoted_field_lists(lines)]
+    for items in (read_table(spark, small_dir, ITEM), split_fields(lines, ITEM.columns)):
+        sources = Screening({ITEM: items})
+        plans += [sources.rejects(), item_fields(sources.accepted(ITEM))]
+    for plan in plans:
+        plan.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_date_and_customer_filters_reach_the_scan(spark, small_dir):
     plan = final_plan(operators.filter_customer_from_date(spark, small_dir))
     assert "EqualTo(customer_id,3)" in plan and "GreaterThanOrEqual(due_date,2024-07-01" in plan

@@ -1,4 +1,4 @@
-"""The service client and job. Every service here is a made-up function; nothing is sent anywhere."""
+"""The service client and job. Every service here is a made-up function; nothing is sent."""
 
 import io
 import json

@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what its SQL does."""
+"""Every query that SQL can state returns what its SQL does, on usual and on awkward tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,11 +10,24 @@ from tests.comparing import assert_matches_sql
 DEFINED = {name: query for name, query in available_queries().items() if sql_definition(query)}
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """Run the selected comparisons a few at a time, since one alone leaves most cores idle."""
+
+    def compare(query):
+        for data_dir in (small_dir, awkward_dir):
+            assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
+
+    tests = [test for test in request.session.items if test.function is test_query_matches_its_sql]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, DEFINED[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = DEFINED[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_and_models_go_without_sql():

@@ -37,7 +37,8 @@ def land(spark, tmp_path):
 
 @pytest.fixture
 def catch_up(tmp_path, location):
-    return lambda *job: main(["stream", *job, "--input", f"{tmp_path}/landing", "--output", location])
+    folders = ["--input", f"{tmp_path}/landing", "--output", location]
+    return lambda *job: main(["stream", *job, *folders])
 
 
 @pytest.fixture

@@ -73,8 +73,9 @@ def test_versions_count_up_from_an_absent_table(spark, table, rows):
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, rows):
-    KeyedTable(spark, str(tmp_path), "part", run_length=10).replace(rows((1, "a"), (25, "b")))
-    reopened = KeyedTable(spark, str(tmp_path), "part")
+    first = rows((1, "a"), (25, "b"))
+    KeyedTable(spark, str(tmp_path), "part", first.schema, run_length=10).replace(first)
+    reopened = KeyedTable(spark, str(tmp_path), "part", first.schema)
     untouched, touched = reopened.table.folders()
 
     reopened.merge(rows((27, "c")), lambda stored, new: stored.union(new))

@@ -23,7 +23,8 @@ def test_sliced_window_equals_a_plain_one(spark, many_tasks, partition_by):
     computed = window.compute(sliced, {"total": amount}, {"before": value}, {"after": value})
 
     plain = Window.partitionBy(*partition_by).orderBy("place")
-    expected = rows.select("*", *[f.over(plain) for f in (F.sum(amount), F.lag(value), F.lead(value))])
+    functions = (F.sum(amount), F.lag(value), F.lead(value))
+    expected = rows.select("*", *[function.over(plain) for function in functions])
     assert rows_of(computed.drop(SLICE)) == rows_of(expected)
     assert sliced.where("team = 'hot'").select(SLICE).distinct().count() >= 3
 
