@@ -8,27 +8,39 @@ from orderloom.operators.rows import aggregates
 from orderloom.runtime.scratch import materialize
 
 # Iterations in one plan share a single shuffle of the edges; between plans the lineage is cut.
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 10
 
 
 def pagerank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `degree` and `score`, from `links` of two nodes and a positive weight.
 
-    A link counts both ways and must be listed once. So every node both gives and receives, no score
-    leaks away, and the grouping that sums a node's income also finds its degree and total weight.
+    A link counts both ways and must be listed once. So every node both gives and receives, and no
+    score leaks away. Nodes may be of any type; the iterations run on numbers that stand for them.
     """
-    both_ways = "stack(2, one, other, other, one) AS (giver, node)"
-    directed = links.toDF("one", "other", "weight").selectExpr(both_ways, "weight")
-    edges = materialize(directed, "edges")
-    own = aggregates(degree="count(*)", strength="sum(weight)")
-    nodes = materialize(edges.groupBy("node").agg(*own), "nodes")
-    even_share = 1 / max(nodes.count(), 1)
+    links = materialize(links.toDF("one", "other", "weight"), "links")
+    ends = links.selectExpr("explode(array(one, other)) AS node", "weight")
+    nodes = ends.groupBy("node").agg(*aggregates(degree="count(*)", strength="sum(weight)"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    edges = materialize(_numbered_edges(links, nodes), "edges").dropna()
 
-    scores = nodes.withColumn("score", F.lit(even_share))
-    score = F.lit((1 - damping) * even_share) + damping * F.expr("sum(per_weight * weight)")
+    even_share = 1 / max(nodes.count(), 1)
+    scores = nodes.select("id", F.lit(even_share).alias("score"))
+    income = F.lit((1 - damping) * even_share) + damping * F.expr("sum(score * share)")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-        offered = scores.selectExpr("node AS giver", "score / strength AS per_weight")
-        scores = per_key(edges.join(offered, "giver"), "node", *own, score.alias("score"))
-    return scores.select("node", "degree", "score")
+        given = edges.join(scores.withColumnRenamed("id", "giver"), "giver")
+        scores = per_key(given, "id", income.alias("score"))
+    return nodes.join(scores, "id").select("node", "degree", "score")
+
+
+def _numbered_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both directions of each link: the `share` of its score that `giver` passes to node `id`."""
+    for end in ("one", "other"):
+        known = nodes.selectExpr(f"node AS {end}", f"id AS {end}_id", f"strength AS {end}_strength")
+        links = links.join(known, end)
+    return links.selectExpr(
+        """stack(2,
+            one_id, other_id, weight / one_strength,
+            other_id, one_id, weight / other_strength) AS (giver, id, share)"""
+    )

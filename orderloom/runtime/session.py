@@ -2,25 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Joins rely on adaptive execution to broadcast sides that prove small and to split hot keys.
-# Forcing the split matters where a join feeds a grouping on the same key.
+# Joins rely on adaptive execution, which measures their sides: it broadcasts a small one, hashes
+# instead of sorting where each partition of one is small, and splits hot keys.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` and `spark-submit` options win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
-    given = spark.sparkContext.getConf()
+    settings = dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
-        if not given.contains(name) and not conf.contains(name):
+        if name not in settings and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
