@@ -1,4 +1,4 @@
-"""Checking what the load takes on trust: that references resolve and that keys are unique."""
+"""Checking what the load takes on trust: that foreign keys resolve and that keys are unique."""
 
 from collections.abc import Iterable
 

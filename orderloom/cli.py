@@ -15,7 +15,7 @@ from orderloom.learning.comments import all_comments
 from orderloom.learning.service_client import HttpService, ServiceLimits
 from orderloom.operators.nesting import DEFAULT_PAGE_SIZE
 from orderloom.plans import backfill, order_changes, sampling, staging, typed_load, upsert
-from orderloom.plans.nested_load import load_nested_orders
+from orderloom.plans.nested_load import load_nested_orders, monthly_orders
 from orderloom.plans.screening import FaultySourceError, Screening
 from orderloom.runtime.session import start_session
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, ORDER, REGION
@@ -50,9 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _location(spark: SparkSession, table: str) -> str:
     """A bare table name stands for a folder in the session's warehouse; anything else is a path."""
-    if _TABLE_NAME.fullmatch(table):
-        return f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
-    return table
+    if not _TABLE_NAME.fullmatch(table):
+        return table
+    database = table.rpartition(".")[0]
+    if database and not spark.catalog.databaseExists(database):
+        raise FileNotFoundError(f"There is no database {database}; for a path, write ./{table}")
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
 
 
 def _announce(table: Table, output: str) -> None:
@@ -71,7 +74,7 @@ def _sources(spark: SparkSession, options: Options) -> Screening:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Build the nested order table, and create or replace it."""
-    sources, location = _sources(spark, options), _location(spark, options.output)
+    location, sources = _location(spark, options.output), _sources(spark, options)
     table = load_nested_orders(sources, location, options.strict, options.by_day, options.page_size)
     _announce(table, options.output)
 
@@ -85,14 +88,14 @@ def _load_typed(spark: SparkSession, options: Options) -> None:
 
 def _upsert(spark: SparkSession, options: Options) -> None:
     """Merge a load into the nested table, keeping the orders that it doesn't bring."""
-    target = upsert.mergeable_orders(spark, _location(spark, options.output))
-    upsert.upsert_orders(_sources(spark, options), target, options.page_size)
-    _announce(target.table, options.output)
+    table = Table(spark, _location(spark, options.output))
+    upsert.upsert_orders(_sources(spark, options), table.location, options.page_size)
+    _announce(table, options.output)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load the order months that the nested table still lacks."""
-    table = backfill.monthly_orders(spark, _location(spark, options.output))
+    table = monthly_orders(spark, _location(spark, options.output))
     sources, stop_before = _sources(spark, options), options.stop_before
     backfill.backfill_orders(sources, table, stop_before=stop_before, page_size=options.page_size)
     _announce(table, options.output)

@@ -3,28 +3,28 @@
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.grouping import per_key
 from orderloom.operators.nesting import DEFAULT_PAGE_SIZE, nest_in_pages
 from orderloom.plans import projections
 from orderloom.plans.enrichment import enriched_items, enriched_orders
-from orderloom.plans.nested_load import crowded_orders, order_and_item_rows, with_item_counts
+from orderloom.plans.nested_load import (
+    MONTH,
+    crowded_orders,
+    order_and_item_rows,
+    with_item_counts,
+    with_month,
+)
 from orderloom.plans.screening import Screening
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize
 from orderloom.schemas.source import ITEM, ORDER
-from orderloom.schemas.warehouse import ITEMS, NESTED_ORDER
+from orderloom.schemas.warehouse import ITEMS
 from orderloom.sinks.quarantine import quarantine_of
 from orderloom.sinks.table import Table
 
-MONTH = "order_month"
-
-
-def monthly_orders(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, NESTED_ORDER, partition_by=MONTH)
-
 
 def finished_months(table: Table) -> dict[dt.date, int]:
     """The first day of each month that is loaded, and the run that loaded it."""
@@ -39,7 +39,7 @@ def backfill_orders(
     months_at_once: int = 4,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> list[dt.date]:
-    """Load the months that `table` lacks, oldest first, and return them.
+    """Load the months that a table from `monthly_orders` lacks, oldest first, and return them.
 
     A month's rows and the record that it is finished are one commit, so a stop at any moment loses
     and doubles nothing. `run` names this run in the record and defaults to the next number.
@@ -47,18 +47,21 @@ def backfill_orders(
     """
     finished = finished_months(table)
     run = max(finished.values(), default=0) + 1 if run is None else run
-    month = F.trunc("orderdate", "month")
-    is_due = ~month.isin(list(finished))
+    is_due = ~F.col(MONTH).isin(list(finished))
     if stop_before:
-        is_due &= month < stop_before.replace(day=1)
+        is_due &= F.col(MONTH) < stop_before.replace(day=1)
 
     def due(orders: DataFrame) -> DataFrame:
-        return orders.where(is_due).withColumn(MONTH, month)
+        return with_month(orders).where(is_due)
 
     routes = due(projections.order_fields(sources.accepted(ORDER))).select("orderkey", MONTH)
     months = sorted(first_day for (first_day,) in routes.select(MONTH).distinct().collect())
-    if not months and table.version():
-        return []
+    if snapshot := table.snapshot():
+        taken = any(snapshot.partition_name(first_day) in snapshot.writes for first_day in months)
+        if taken or snapshot.partition_by != MONTH:
+            raise ValueError(f"A backfill would replace what another job wrote to {table.location}")
+        if not months:
+            return []
 
     # Items don't carry their order's month. They are sorted into months once per run, so that the
     # months don't each scan all items and shuffle all the lookups again.

@@ -1,6 +1,6 @@
 """The main job: build the nested order table from the eight sources, and publish it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.nesting import (
@@ -18,6 +18,18 @@ from orderloom.schemas.warehouse import ITEM_POSITION, ITEMS, NESTED_ORDER
 from orderloom.sinks.quarantine import replace_with_quarantine
 from orderloom.sinks.table import Table
 
+MONTH = "order_month"
+
+
+def with_month(orders: DataFrame) -> DataFrame:
+    """Add the first day of each order's month."""
+    return orders.withColumn(MONTH, F.trunc("orderdate", "month"))
+
+
+def monthly_orders(spark: SparkSession, location: str) -> Table:
+    """A nested table with a partition per order month, for rows from `with_month`."""
+    return Table(spark, location, NESTED_ORDER, partition_by=MONTH)
+
 
 def crowded_orders(sources: Screening, page_size: int) -> DataFrame | None:
     """The order keys that have too many items or repeats for one task, if there are any."""

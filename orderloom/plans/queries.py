@@ -26,8 +26,10 @@ from orderloom.plans import (
 from orderloom.plans.nested_load import (
     flatten_orders,
     load_nested_orders,
+    monthly_orders,
     order_and_item_rows,
     with_item_counts,
+    with_month,
 )
 from orderloom.plans.screening import Screening
 from orderloom.runtime.scratch import scratch_folder
@@ -75,16 +77,16 @@ def backfill_orders_resumable(
     """Backfill the nested table in two runs, the first ending at `pause_at`; report by month."""
     sources, location = _screen(spark, data_dir), scratch_folder(spark, "monthly-orders")
     for run, stop_before in ((1, pause_at), (2, None)):
-        reopened = backfill.monthly_orders(spark, location)
+        reopened = monthly_orders(spark, location)
         backfill.backfill_orders(sources, reopened, run, stop_before)
-    return backfill.backfill_progress(backfill.monthly_orders(spark, location))
+    return backfill.backfill_progress(monthly_orders(spark, location))
 
 
 def upsert_nested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the source tables into a copy of the warehouse table; say what became of each row."""
-    target = upsert.mergeable_orders(spark, scratch_folder(spark, "merged-orders"))
-    target.replace(read_table(spark, data_dir, "warehouse_orders"))
-    merged = upsert.upsert_orders(_screen(spark, data_dir), target)
+    target = monthly_orders(spark, scratch_folder(spark, "merged-orders"))
+    target.replace(with_month(read_table(spark, data_dir, "warehouse_orders")))
+    merged = upsert.upsert_orders(_screen(spark, data_dir), target.location)
     return merged.select(
         "orderkey", "action", "orderstatus", "totalprice", "orderdate", "item_count"
     )

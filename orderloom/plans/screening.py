@@ -61,7 +61,7 @@ class Screening:
     """Source tables with a verdict on every row.
 
     Customers and suppliers need the nations and regions among `sources`. They come out with their
-    `nation_name` and `region_name`, which had to be looked up to judge them.
+    `nation_name` and `region_name`, which had to be looked up for the verdict.
 
     A load looks at its sources several times, mostly at a few columns. That is cheap for columnar
     tables. For text files, ask to `parse_once`: the verdicts are then stored at once, in one pass.

@@ -1,53 +1,70 @@
 """Merging a new load into an existing nested table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.conform import conform
 from orderloom.operators.grouping import per_key
 from orderloom.operators.nesting import DEFAULT_PAGE_SIZE
 from orderloom.operators.rows import union_all
-from orderloom.plans.nested_load import build_nested_orders, with_item_counts
+from orderloom.plans.nested_load import MONTH, build_nested_orders, with_item_counts, with_month
+from orderloom.plans.projections import order_fields
 from orderloom.plans.screening import Screening
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize
 from orderloom.schemas.source import ORDER
 from orderloom.schemas.warehouse import NESTED_ORDER
-from orderloom.sinks.keyed_table import KeyedTable
 from orderloom.sinks.quarantine import quarantine_of
-
-
-def mergeable_orders(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, "orderkey", NESTED_ORDER)
+from orderloom.sinks.table import Snapshot, Table
 
 
 def upsert_orders(
-    sources: Screening, target: KeyedTable, page_size: int = DEFAULT_PAGE_SIZE
+    sources: Screening, location: str, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """Replace the orders that the load brings, add its new ones and keep the rest, in one commit.
 
     An order is replaced whole, so old and new items never mix, and a rejected order displaces
-    nothing. Returns each row of the merged table with its `action`: kept, updated or inserted.
+    nothing. In a table laid out by day or by month, only the partitions that gain or lose an order
+    are rewritten. A table that doesn't exist yet is laid out by month.
+
+    Returns each row of the merged table with its `action`: kept, updated or inserted.
     """
-    keys = sources.accepted(ORDER).selectExpr("CAST(orderkey AS DOUBLE) AS orderkey").distinct()
-    brought, _, load = run_together(
-        sources.spark,
-        [
-            lambda: materialize(keys, "load-keys"),
-            lambda: quarantine_of(target.table).replace(sources.rejects()),
-            lambda: conform(build_nested_orders(sources, page_size), NESTED_ORDER),
-        ],
-    )
-    held = target.read().select("orderkey")
+    before = Table(sources.spark, location).snapshot() or Snapshot(NESTED_ORDER, MONTH, {})
+    table = Table(sources.spark, location, NESTED_ORDER, before.partition_by)
+    quarantine = quarantine_of(table)
+    orders = order_fields(sources.accepted(ORDER))
+    dated = orders.selectExpr("CAST(orderkey AS DOUBLE) AS orderkey", "orderdate").distinct()
+    brought = materialize(dated, "load-keys")
+
+    def merge() -> None:
+        load = conform(build_nested_orders(sources, page_size), NESTED_ORDER)
+        _displace(table, before, load, brought)
 
-    def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return union_all([new, stored.join(brought, "orderkey", "left_anti")])
+    run_together(sources.spark, [merge, lambda: quarantine.replace(sources.rejects())])
+    return _with_action(with_item_counts(table.read()), table.rows_of(before), brought)
 
-    target.merge(load, displace, buckets=target.buckets_of(brought))
-    return _with_action(with_item_counts(target.read()), held, brought)
+
+def _displace(table: Table, before: Snapshot, load: DataFrame, brought: DataFrame) -> None:
+    def merged(stored: DataFrame) -> DataFrame:
+        rows = union_all([load, stored.join(brought, "orderkey", "left_anti")])
+        return with_month(rows) if table.partition_by == MONTH else rows
+
+    if not table.partition_by:
+        table.replace(merged(table.rows_of(before)))
+        return
+
+    # An order's date may have changed, so the old rows are looked for in all partitions.
+    held = table.rows_of(before).select(*brought.columns)
+    displaced = held.join(brought, "orderkey", "left_semi")
+    changing = with_month(displaced.union(brought)).select(table.partition_by).distinct()
+    partitions = [day for (day,) in changing.collect()]
+    rows = merged(table.rows_of(before, partitions))
+    table.replace_partitions(rows, partitions, based_on=before.version)
 
 
 def _with_action(merged: DataFrame, held: DataFrame, brought: DataFrame) -> DataFrame:
-    sides = union_all([held.selectExpr("*", "true AS old"), brought.selectExpr("*", "true AS new")])
+    sides = union_all(
+        [held.selectExpr("orderkey", "true AS old"), brought.selectExpr("orderkey", "true AS new")]
+    )
     action = F.expr("IF(count(new) = 0, 'kept', IF(count(old) = 0, 'inserted', 'updated'))")
     return merged.join(per_key(sides, "orderkey", action.alias("action")), "orderkey", "left")

@@ -1,4 +1,4 @@
-"""The eight source tables, the references between them, and the other inputs."""
+"""The eight source tables, their foreign keys, and the other inputs."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field

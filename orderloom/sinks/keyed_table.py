@@ -16,7 +16,7 @@ _LAYOUT = "bucket_layout"
 class KeyedTable:
     """A `Table` split into buckets by the numeric column `key`.
 
-    Runs of `run_length` neighbouring keys share a bucket, and the runs are dealt round `buckets`
+    Runs of `run_length` neighbouring keys share a bucket, and the runs take turns among `buckets`
     buckets. Changes cluster on recent keys, so a merge rewrites a few buckets, where hashing would
     touch them all. The layout is recorded with the table, and an existing table keeps its own.
     """
@@ -54,10 +54,6 @@ class KeyedTable:
         snapshot = self.table.snapshot(version) or Snapshot(self.table.schema, BUCKET, {})
         return self.table.rows_of(snapshot, buckets).drop(BUCKET)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Create the table or replace all of it."""
-        self.table.replace(rows.withColumn(BUCKET, self.bucket()), {_LAYOUT: self._layout})
-
     def merge(
         self,
         changes: DataFrame,
@@ -67,16 +63,9 @@ class KeyedTable:
     ) -> None:
         """Replace the touched buckets by `combine(their rows, changes)`, committed with `notes`.
 
-        Callers that know the touched `buckets` already can save a pass over the changes. A table
-        that was written without buckets is laid out anew first, which changes none of its rows.
+        Callers that know the touched `buckets` already can save a pass over the changes.
         """
-        snapshot = self.table.snapshot()
-        if snapshot and snapshot.partition_by != BUCKET:
-            if snapshot.partition_by:
-                raise ValueError(f"Cannot merge into a table laid out by {snapshot.partition_by}")
-            self.replace(self.table.read())
-            snapshot = self.table.snapshot()
-        version = snapshot.version if snapshot else 0
+        version = self.table.version()
         buckets = self.buckets_of(changes) if buckets is None else buckets
         self.table.replace_partitions(
             combine(self.read(buckets, version), changes).withColumn(BUCKET, self.bucket()),

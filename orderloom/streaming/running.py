@@ -1,4 +1,4 @@
-"""Reading landing folders as streams, and starting and awaiting the jobs."""
+"""Reading landing folders as streams, and starting the jobs."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -67,7 +67,10 @@ def start_merging(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.notes().get(LAST_BATCH, -1):
+        applied = table.notes().get(LAST_BATCH, -1)
+        if batch_id not in (applied, applied + 1):
+            raise RuntimeError(f"The progress is at batch {batch_id}, but the table at {applied}")
+        if batch_id == applied:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -1,6 +1,7 @@
 """The loads from end to end, mostly through the command line."""
 
 import datetime as dt
+import json
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,9 @@ from orderloom.audits.reconciliation import compare_with_warehouse
 from orderloom.catalog import sql_definition
 from orderloom.cli import main
 from orderloom.plans import backfill, queries
-from orderloom.plans.nested_load import flatten_orders, load_nested_orders
-from orderloom.plans.screening import Screening
+from orderloom.plans.dimensions import publish_customers
+from orderloom.plans.nested_load import flatten_orders, load_nested_orders, monthly_orders
+from orderloom.plans.screening import FaultySourceError, Screening
 from orderloom.reports.delivery import on_time_orders_by_month
 from orderloom.reports.sales import revenue_cube
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, OFFER, ORDER, SUPPLIER
@@ -25,6 +27,13 @@ from tests.tiny_export import LINES, item_line, order_line, write_export
 
 ORDERS = [(100.0, [1, 2, 10]), (101.0, []), (102.0, [1])]
 
+# Order 100 moves to another day and gets other items, 102 is rejected, and 200 is new.
+LATER_LOAD = {
+    ORDER: [order_line(100, "1996-05-06"), order_line(102, "no day"), order_line(200, "1996-5-6")],
+    ITEM: [item_line(100, 77)],
+}
+MERGED_ORDERS = [(100.0, [77]), (101.0, []), (102.0, [1]), (200.0, [])]
+
 
 @pytest.fixture
 def table(spark, tmp_path):
@@ -105,15 +114,29 @@ def test_quotes_can_be_respected_and_days_read_alone(run, table):
 
 def test_upsert_replaces_whole_orders_and_can_be_repeated(run, table):
     run("load")
-    orders = [order_line(100), order_line(102, "no day"), order_line(200)]
     for _ in range(2):
-        assert run("upsert", lines={ORDER: orders, ITEM: [item_line(100, 77)]}) == 0
-        assert line_numbers(table) == [(100.0, [77]), (101.0, []), (102.0, [1]), (200.0, [])]
+        assert run("upsert", lines=LATER_LOAD) == 0
+        assert line_numbers(table) == MERGED_ORDERS
+
+
+def test_upsert_rewrites_only_the_days_that_change(run, table):
+    run("load", "--by-day")
+    untouched = table.folders()[1:]
+    run("upsert", lines=LATER_LOAD)
+    assert line_numbers(table) == MERGED_ORDERS
+    assert table.folders()[:-1] == untouched and table.folders()[-1].endswith("=1996-05-06")
+
+
+def test_backfill_does_not_replace_months_that_it_did_not_write(run, table):
+    run("upsert")
+    with pytest.raises(ValueError, match="another job"):
+        run("backfill")
+    assert line_numbers(table) == ORDERS
 
 
 def test_backfill_resumes_after_dying_between_a_write_and_its_commit(spark, tmp_path, monkeypatch):
     sources = Screening(read_export(spark, write_export(tmp_path / "in")), parse_once=True)
-    table = backfill.monthly_orders(spark, str(tmp_path / "orders"))
+    table = monthly_orders(spark, str(tmp_path / "orders"))
     january, february, march = (dt.date(1996, month, 1) for month in (1, 2, 3))
     stage = table.stage
 
@@ -148,6 +171,28 @@ def test_staged_files_feed_the_other_commands(spark, tmp_path, capsys):
     assert spark.read.text(capsys.readouterr().out.splitlines()[-1]).count() == len(ORDERS)
 
 
+def test_typed_load_quarantines_parties_of_unknown_nations(awkward_dir, table):
+    assert main(["load-typed", "--input", awkward_dir, "--output", table.location]) == 0
+    lost = """
+        SELECT 'customer' AS source FROM customer ANTI JOIN nation ON c_nationkey = n_nationkey
+        UNION ALL SELECT 'supplier' FROM supplier ANTI JOIN nation ON s_nationkey = n_nationkey
+    """
+    assert_matches_sql(quarantine_of(table).read().select("source"), lost, awkward_dir)
+
+
+def test_a_dimension_and_its_quarantine_hold_every_row_once(spark, awkward_dir, table):
+    raw = read_sources(spark, awkward_dir)
+    sources = Screening(raw)
+    with pytest.raises(FaultySourceError, match="dss_customer"):
+        publish_customers(sources, table.location, strict=True)
+    assert table.version() == 0
+
+    publish_customers(sources, table.location)
+    records = rows_of(quarantine_of(table).read(), "record")
+    keys = rows_of(table.read(), "custkey") + [(json.loads(r)["custkey"],) for (r,) in records]
+    assert sorted(keys) == sorted(rows_of(raw[CUSTOMER], "custkey"))
+
+
 def test_a_query_can_be_published(spark, small_dir, table):
     arguments = ["project_region_lookup", "--input", small_dir, "--output", table.location]
     assert main(["query", *arguments]) == 0
@@ -159,6 +204,8 @@ def test_input_and_output_are_required_and_files_must_exist(spark, tmp_path, cap
         main(["load", "--input", str(tmp_path)])
     assert main(["load", "--input", str(tmp_path), "--output", "nothing"]) == 1
     assert "dss_region.csv" in capsys.readouterr().err
+    assert main(["load", "--input", str(tmp_path), "--output", "orders.parquet"]) == 1
+    assert "no database orders" in capsys.readouterr().err
 
 
 def test_a_table_in_pages_reads_like_one_without(spark, awkward_dir, tmp_path):

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from orderloom.cli import main
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, ORDER, ORDER_VERSION, REGION
 from orderloom.sinks.keyed_table import KeyedTable
+from orderloom.sinks.table import Table
 from orderloom.streaming import deliveries, ingest, nesting, order_book
+from orderloom.streaming.running import LAST_BATCH
 from tests.comparing import rows_of
 from tests.tiny_export import order_line
 
@@ -149,6 +151,13 @@ def test_delivery_counts_survive_a_repeated_batch(
     ]
 
 
+def test_a_job_whose_progress_does_not_fit_its_table_stops(spark, location, land, catch_up):
+    Table(spark, location).replace(spark.range(0), {LAST_BATCH: 5})
+    land(ITEM.schema, item(1, 1))
+    with pytest.raises(StreamingQueryException, match="batch 0, but the table at 5"):
+        catch_up("late-deliveries")
+
+
 def test_the_order_book_follows_moves_closures_and_late_versions(
     spark, location, land, catch_up, die_after_next_commit
 ):

@@ -73,12 +73,15 @@ def test_versions_count_up_from_an_absent_table(spark, table, rows):
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, rows):
+    def both(stored, new):
+        return stored.union(new)
+
     first = rows((1, "a"), (25, "b"))
-    KeyedTable(spark, str(tmp_path), "part", first.schema, run_length=10).replace(first)
+    KeyedTable(spark, str(tmp_path), "part", first.schema, run_length=10).merge(first, both)
     reopened = KeyedTable(spark, str(tmp_path), "part", first.schema)
     untouched, touched = reopened.table.folders()
 
-    reopened.merge(rows((27, "c")), lambda stored, new: stored.union(new))
+    reopened.merge(rows((27, "c")), both)
 
     assert rows_of(reopened.read()) == [(1, "a"), (25, "b"), (27, "c")]
     assert untouched in reopened.table.folders() and touched not in reopened.table.folders()
