@@ -1,14 +1,20 @@
 """Repeatable k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
+from orderloom.runtime.concurrency import run_together
+
 _ROWS_PER_TASK = 20_000
 _MOST_TASKS = 20_000
 
 
-def fit_kmeans(points: DataFrame, unique_key: str, count: int, **params) -> KMeansModel:
-    """Fit `KMeans(**params)` to the `features` of `count` rows, with the same result anywhere.
+def fit_kmeans(
+    points: DataFrame, unique_key: str, count: int, starts: int = 1, **params
+) -> KMeansModel:
+    """Fit `KMeans(**params)` to the `features` of `count` rows, keeping the best of some `starts`.
 
     The first centres are drawn by position, so a seed alone doesn't make the result repeatable. The
     rows are therefore laid out in a way that depends on the data only.
@@ -16,4 +22,7 @@ def fit_kmeans(points: DataFrame, unique_key: str, count: int, **params) -> KMea
     tasks = min(count // _ROWS_PER_TASK + 1, _MOST_TASKS)
     laid_out = points.repartition(tasks, unique_key).sortWithinPartitions(unique_key)
     # The block solver fails when there are fewer distinct points than clusters.
-    return KMeans(solver="row", **params).fit(laid_out)
+    attempts = [KMeans(solver="row", seed=seed, **params) for seed in range(1, starts + 1)]
+    models = run_together(points.sparkSession, [partial(a.fit, laid_out) for a in attempts])
+    # Costs are compared coarsely, so that noise in their last digits can't pick the winner.
+    return min(models, key=lambda model: round(model.summary.trainingCost / count, 6))

@@ -29,7 +29,7 @@ def ordering_habits(orders: DataFrame) -> DataFrame:
     return customers.withColumn("recency_days", recency).drop("last_order")
 
 
-def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(habits: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Add each customer's `segment`, by k-means on the standardized logarithms of its habits."""
     logs = [f"ln(1 + {habit})" for habit in HABITS]
     customers, *moments = habits.selectExpr(
@@ -42,5 +42,5 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
         for log, (mean, spread) in zip(logs, moments)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*axes)))
-    model = fit_kmeans(points, "custkey", customers, k=segments, seed=seed, maxIter=40, tol=1e-3)
+    model = fit_kmeans(points, "custkey", customers, starts, k=segments, maxIter=40, tol=1e-3)
     return model.transform(points).select(*habits.columns, F.col("prediction").alias("segment"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.forms import DATE
 from orderloom.learning.comments import has_text, words
 from orderloom.operators.grouping import per_key
+from orderloom.operators.rows import aggregates, union_all
 from orderloom.runtime.scratch import materialize
 
 SENTIMENTS = ("negative", "neutral", "positive")
@@ -29,12 +30,10 @@ def labelled_remarks(orders: DataFrame, labels: DataFrame, hold_out_from: dt.dat
     An order is held out if any of its rows is dated `hold_out_from` or later.
     """
     remarks = orders.where(has_text()).select("orderkey", "comment").distinct()
-    recent = per_key(orders.where(DATE.read("orderdate") >= hold_out_from), "orderkey")
-    return (
-        remarks.join(labels.selectExpr("orderkey", "sentiment AS label"), "orderkey", "left")
-        .join(recent.withColumn("held_out", F.lit(True)), "orderkey", "left")
-        .fillna({"held_out": False})
-    )
+    recent = orders.where(DATE.read("orderdate") >= hold_out_from).select("orderkey", "orderdate")
+    marks = aggregates(label="min(sentiment)", held_out="count(orderdate) > 0")
+    known = per_key(union_all([labels, recent]), "orderkey", *marks)
+    return remarks.join(known, "orderkey", "left").fillna({"held_out": False})
 
 
 def train_sentiment(examples: DataFrame, location: str) -> None:

@@ -18,7 +18,7 @@ _VOCABULARY_SIZE = 20_000
 _NAMING_WORDS = 4
 
 
-def train_topics(comments: DataFrame, location: str, topics: int = 50, seed: int = 1) -> None:
+def train_topics(comments: DataFrame, location: str, topics: int = 50) -> None:
     """Find up to `topics` themes in the column `comment`, and save the model to a new location.
 
     Equal comments are handled once and weighted by their number. Where no word tells the comments
@@ -35,7 +35,7 @@ def train_topics(comments: DataFrame, location: str, topics: int = 50, seed: int
                 Normalizer(inputCol="weighted", outputCol="features"),
             ]
         ).fit(texts)
-        settings = {"k": topics, "seed": seed, "maxIter": 10, "weightCol": "count"}
+        settings = {"k": topics, "maxIter": 10, "weightCol": "count"}
         clusters = fit_kmeans(weighing.transform(texts), "comment", text_count, **settings)
         stages = [*weighing.stages, clusters]
     PipelineModel(stages).save(location)

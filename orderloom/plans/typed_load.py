@@ -12,6 +12,7 @@ from orderloom.operators.conform import convert_fields
 from orderloom.operators.joins import enrich
 from orderloom.operators.nesting import DEFAULT_PAGE_SIZE, find_crowded_keys, nest_in_pages
 from orderloom.operators.rows import pick, union_all
+from orderloom.runtime.scratch import materialize
 from orderloom.schemas.warehouse import (
     ITEM_FIELDS,
     ITEMS,
@@ -42,7 +43,8 @@ def load_typed_orders(
     tables: Mapping[str, DataFrame], location: str, page_size: int = DEFAULT_PAGE_SIZE
 ) -> Table:
     """Create or replace the nested table. Parties of unknown nations go to its quarantine."""
-    nations = enrich(_output_names(tables["nation"]), _output_names(tables["region"]), "regionkey")
+    located = enrich(_output_names(tables["nation"]), _output_names(tables["region"]), "regionkey")
+    nations = materialize(located, "geography")
     customers, lost_customers = _locate("customer", tables["customer"], "c_nationkey", nations)
     suppliers, lost_suppliers = _locate("supplier", tables["supplier"], "s_nationkey", nations)
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE
@@ -41,6 +42,26 @@ def test_predicted_delay_beats_the_median(spark, medium_dir):
     assert error.mean() < 0.7 * baseline.mean()
 
 
+def test_a_slow_supplier_is_learned_and_strangers_still_get_a_probability(spark, tmp_path):
+    def item(supplier, due, came):
+        return {"orderkey": 1, "suppkey": supplier, "l_commitdate": due, "l_receiptdate": came}
+
+    past = [item(1, '"2024-1-10"', '"2024-1-20"'), item(2, '"2024-1-10"', '"2024-1-1"')] * 40
+    upcoming = [item(supplier, '"2024-7-1"', None) for supplier in (1, 2, 3, None, None)]
+    ignored = [item(2, '"2024-1-10"', "soon"), item(2, "", '"2024-8-1"')]
+    items = spark.createDataFrame(past + upcoming + ignored, ITEM.schema)
+    facts = delays.known_at_ordering(items, spark.createDataFrame([], ORDER.schema))
+    history, later = delays.split_at(facts, queries.TRAINING_END)
+
+    delays.train_lateness(history, f"{tmp_path}/model")
+    scored = delays.predict_lateness(later, f"{tmp_path}/model")
+
+    chances = [(1, 1), (2, 0), (3, 0.5), (None, 0.5), (None, 0.5)]
+    assert rows_of(scored, "suppkey", "late", "late_probability") == [
+        (supplier, None, pytest.approx(chance, abs=0.1)) for supplier, chance in chances
+    ]
+
+
 def test_predictions_use_nothing_that_happens_after_ordering(spark, awkward_dir, tmp_path):
     items, orders = read_table(spark, awkward_dir, ITEM), read_table(spark, awkward_dir, ORDER)
     upcoming = DATE.read("l_commitdate") >= queries.TRAINING_END
@@ -111,6 +132,18 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout(spark, medium_dir):
     assert rows_of(segments.segment_customers(segments.ordering_habits(shuffled))) == rows_of(found)
 
 
+def test_planted_segments_are_recovered(spark):
+    kinds = [(1, 10.0, 700), (1, 10.0, 0), (30, 1e3, 700), (30, 1e5, 5), (900, 1e8, 0)]
+    rows = [
+        (100 * kind + n, orders, spend + n, days)
+        for kind, (orders, spend, days) in enumerate(kinds)
+        for n in range(8)
+    ]
+    found = segments.segment_customers(spark.createDataFrame(rows, ["custkey", *segments.HABITS]))
+    pairings = set(rows_of(found, "custkey DIV 100", "segment"))
+    assert sorted(segment for _, segment in pairings) == [0, 1, 2, 3, 4]
+
+
 def test_customers_with_equal_habits_share_a_segment(spark):
     usable = [(key, '"2024-1-1"', "0.10") for key in (1, 2)] * 3
     later = '"2025-1-1"'
