@@ -6,6 +6,7 @@ from orderloom.audits import estimates, export_faults, keys, profiling, reconcil
 from orderloom.functions.dates import raw_item_delay
 from orderloom.functions.forms import NUMBER
 from orderloom.operators.rows import union_all
+from orderloom.plans.screening import Screening
 from orderloom.runtime.scratch import scratch_folder
 from orderloom.schemas.source import CUSTOMER, ITEM, OFFER, ORDER, PRODUCT, SUPPLIER
 from orderloom.sources.parquet import read_sources, read_table
@@ -63,6 +64,11 @@ def warehouse_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.compare_with_warehouse(warehouse, read_table(spark, data_dir, ORDER))
 
 
+def rejected_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load of the source tables would put into its quarantine, without loading anything."""
+    return Screening(read_sources(spark, data_dir)).rejects()
+
+
 def export_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the export lines that would stop a strict load, and list them with the reason."""
     lines, location = read_table(spark, data_dir, "export_lines"), scratch_folder(spark, "faults")

@@ -44,8 +44,9 @@ _EVEN_ODDS = """
     SELECT explode(array(-1L, 1L)) AS delay, 0 AS lead_days, 1 AS lead_unknown, 0D AS size
 """
 
-# The order in which tasks add up their sums leaves noise in the last digits.
-_DECIMALS = 4
+# The order in which tasks add up sums leaves noise in the last digits, so those are dropped.
+_PROBABILITY_DECIMALS = 6
+_DAY_DECIMALS = 2
 
 
 def known_at_ordering(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def train_delay(history: DataFrame, location: str) -> None:
 
 def predict_lateness(facts: DataFrame, location: str) -> DataFrame:
     """Score items with a saved model: whether each was `late`, and its `late_probability`."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
+    probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DECIMALS)
     return _score(facts, location).select(
         *ITEM_IDENTITY, F.expr("delay < 0 AS late"), probability.alias("late_probability")
     )
@@ -110,7 +111,7 @@ def predict_lateness(facts: DataFrame, location: str) -> DataFrame:
 
 def predict_delay(facts: DataFrame, location: str) -> DataFrame:
     """Score items with a saved model: each one's actual `delay` and its `predicted_delay`."""
-    predicted = F.round("prediction", _DECIMALS).alias("predicted_delay")
+    predicted = F.round("prediction", _DAY_DECIMALS).alias("predicted_delay")
     return _score(facts, location).select(*ITEM_IDENTITY, "delay", predicted)
 
 

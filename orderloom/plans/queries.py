@@ -46,6 +46,7 @@ from orderloom.schemas.source import (
     SourceTable,
 )
 from orderloom.schemas.warehouse import ITEM_FIELDS
+from orderloom.sources.delimited import split_export_lines
 from orderloom.sources.parquet import read_sources, read_table
 
 
@@ -63,6 +64,16 @@ def nested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_orders(table.read())
 
 
+def load_orders_respecting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nested table from export lines, taking quoted semicolons as text; list its items.
+
+    This keeps the customers and suppliers that a plain split loses to a semicolon in an address.
+    """
+    export = split_export_lines(read_table(spark, data_dir, "export_lines"), respect_quotes=True)
+    table = load_nested_orders(Screening(export, parse_once=True), scratch_folder(spark, "orders"))
+    return flatten_orders(table.read())
+
+
 def load_orders_day_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nested table with a partition per order day, and total each partition."""
     location = scratch_folder(spark, "daily-orders")

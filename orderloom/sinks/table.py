@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from orderloom.operators.conform import conform
+from orderloom.operators.nesting import PAGE_START
 from orderloom.operators.rows import pick
 from orderloom.runtime import files
 
@@ -32,6 +33,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Letting each task write this many smaller files is cheaper than a shuffle to avoid it.
 _FILES_PER_TASK = 4
 
+# A reader decodes thousands of rows at once, which for rows that are pages of a long list means a
+# whole row group. Small groups, whose size is checked from the first row on, keep that in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -146,7 +151,8 @@ class Table:
 
         write = f"{WRITE}=w{uuid.uuid4().hex}"
         folder = f"{self.location}/data/{write}"
-        rows.write.options(**self.options).save(folder, self.file_format, partitionBy=column)
+        options = (_SMALL_ROW_GROUPS if PAGE_START in schema.names else {}) | self.options
+        rows.write.options(**options).save(folder, self.file_format, partitionBy=column)
         partitions = [_UNPARTITIONED]
         if column:
             names = files.list_names(self.spark, folder)

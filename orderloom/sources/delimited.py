@@ -126,22 +126,24 @@ def read_export(
     spark: SparkSession, prefix: str, respect_quotes: bool = False, spread_over: int | None = None
 ) -> Sources:
     """The eight files under `prefix` as text columns, with each row's `line` and `field_count`."""
-
-    def read(table: SourceTable, location: str) -> DataFrame:
-        lines = read_lines(spark, location, spread_over)
-        if not respect_quotes:
-            return split_fields(lines, table.columns)
-        # Quotes are part of the form in which the load reads dates.
-        dates = [name for name, form in table.forms.items() if form is DATE]
-        in_quotes = {name: F.concat(F.lit('"'), name, F.lit('"')) for name in dates}
-        return split_quoted_fields(lines, table.columns).withColumns(in_quotes)
-
-    return {table: read(table, path) for table, path in locate_files(spark, prefix).items()}
+    return {
+        table: _split(read_lines(spark, location, spread_over), table, respect_quotes)
+        for table, location in locate_files(spark, prefix).items()
+    }
 
 
-def split_export_lines(export_lines: DataFrame) -> Sources:
+def split_export_lines(export_lines: DataFrame, respect_quotes: bool = False) -> Sources:
     """`read_export` for an export that is kept as a table of numbered lines."""
     return {
-        table: split_fields(data_lines(export_lines, table), table.columns)
+        table: _split(data_lines(export_lines, table), table, respect_quotes)
         for table in SOURCE_TABLES
     }
+
+
+def _split(lines: DataFrame, table: SourceTable, respect_quotes: bool) -> DataFrame:
+    if not respect_quotes:
+        return split_fields(lines, table.columns)
+    # Quotes are part of the form in which the load reads dates.
+    dates = [name for name, form in table.forms.items() if form is DATE]
+    in_quotes = {name: F.concat(F.lit('"'), name, F.lit('"')) for name in dates}
+    return split_quoted_fields(lines, table.columns).withColumns(in_quotes)
