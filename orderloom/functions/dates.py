@@ -19,6 +19,11 @@ def raw_item_delay() -> Column:
     return delivery_delay(DATE.read("l_commitdate"), DATE.read("l_receiptdate"))
 
 
+def calendar_day(day: dt.date) -> Column:
+    """A date literal. Unlike `lit`, it also takes the years before 1000 that a typo can produce."""
+    return F.lit(str(day)).cast("date")
+
+
 def wall_clock(moment: dt.date | str) -> Column:
     """A timestamp literal without zone. A plain date stands for the midnight that starts it."""
     return F.lit(str(moment)).cast("timestamp_ntz")

@@ -3,9 +3,10 @@
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import calendar_day
 from orderloom.operators.grouping import per_key
 from orderloom.operators.nesting import DEFAULT_PAGE_SIZE, nest_in_pages
 from orderloom.plans import projections
@@ -47,7 +48,7 @@ def backfill_orders(
     """
     finished = finished_months(table)
     run = max(finished.values(), default=0) + 1 if run is None else run
-    is_due = ~F.col(MONTH).isin(list(finished))
+    is_due = ~F.col(MONTH).isin([calendar_day(first_day) for first_day in finished])
     if stop_before:
         is_due &= F.col(MONTH) < stop_before.replace(day=1)
 
@@ -77,23 +78,23 @@ def backfill_orders(
         ],
     )
 
-    def nested_rows(first_day: dt.date | None) -> DataFrame:
-        in_month = F.col(MONTH) == first_day
+    def nested_rows(in_month: Column) -> DataFrame:
         parents, children = orders.where(in_month), items.where(in_month).drop(MONTH)
         return nest_in_pages(parents, children, "orderkey", ITEMS, crowded, page_size)
 
     def load(first_day: dt.date) -> None:
-        table.replace_partitions(nested_rows(first_day), [first_day], {str(first_day): run})
+        rows = nested_rows(F.col(MONTH) == calendar_day(first_day))
+        table.replace_partitions(rows, [first_day], {str(first_day): run})
 
     if not months:
-        table.replace(nested_rows(None))
+        table.replace(nested_rows(F.lit(False)))
     run_together(sources.spark, [partial(load, first_day) for first_day in months], months_at_once)
     return months
 
 
 def backfill_progress(table: Table) -> DataFrame:
     """For each loaded month, the run that loaded it and how many orders and items it holds."""
-    record = [F.lit(value) for entry in finished_months(table).items() for value in entry]
+    record = [F.lit(value) for entry in table.notes().items() for value in entry]
     runs = F.create_map(*record).cast("map<date,int>")
     sizes = with_item_counts(table.read()).groupBy(MONTH).agg(*order_and_item_rows())
     return sizes.select(MONTH, runs[F.col(MONTH)].alias("loaded_by_run"), "order_rows", "item_rows")

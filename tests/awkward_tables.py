@@ -33,7 +33,7 @@ from orderloom.schemas.warehouse import ITEM_FIELDS, NESTED_ORDER, ORDER_FIELDS
 TEXTS = [None, "", " ", "a", "A", "a ", '"b;c"', '"d""e"', '"open', 'f"g', "\\", "é", "～", "📦"]
 READABLE = {
     INT: ["1", "2", "10", "007", "-3", "999999999999", "", None],
-    NUMBER: ["0", "0.05", "0.1", "1", "2.50", "9", "10", "-4.25", "123456.78", "", None],
+    NUMBER: ["0", "0.05", "0.1", "1", "2.50", "9", "10", "-4.25", "-0", "9" * 12, "", None],
     DATE: [
         '"2023-12-31"',
         '"2024-1-1"',
@@ -65,6 +65,8 @@ KEY_COUNTS = {
     "partkey": 12,
     "orderkey": 60,
 }
+# The last two are the same number as doubles.
+EXTREME_KEYS = {-1: -(2**63), 6: 2**63 - 2, 7: 2**63 - 1}
 ROW_COUNTS = {REGION: 3, NATION: 6, OFFER: 60, ORDER: 90, ITEM: 260}
 
 # The first falls into a daylight-saving gap in New York, and the second into an overlap.
@@ -106,7 +108,8 @@ def _source_rows(table: SourceTable, draw: random.Random) -> list[dict]:
     def value(name: str):
         if name in KEY_COUNTS:
             is_null = name != table.columns[0] and draw.random() < 0.08
-            return None if is_null else draw.randrange(KEY_COUNTS[name]) - 1
+            key = draw.randrange(KEY_COUNTS[name]) - 1
+            return None if is_null else EXTREME_KEYS.get(key, key)
         if form := table.forms.get(name):
             return draw.choice((FAULTY if draw.random() < 0.04 else READABLE)[form])
         return draw.choice(CODES.get(name, TEXTS))

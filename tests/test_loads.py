@@ -161,6 +161,14 @@ def test_backfill_resumes_after_dying_between_a_write_and_its_commit(spark, tmp_
     assert set((tmp_path / "orders").rglob("*")) == written
 
 
+def test_backfill_takes_any_calendar_month(run, table):
+    lines = {ORDER: [order_line(1, "0024-01-31"), order_line(2, "9999-12-31")]}
+    run("backfill", "--stop-before", "2000-01-01", lines=lines)
+    run("backfill", lines=lines)
+    progress = backfill.backfill_progress(table)
+    assert rows_of(progress, "year(order_month)", "loaded_by_run") == [(24, 1), (9999, 2)]
+
+
 def test_staged_files_feed_the_other_commands(spark, tmp_path, capsys):
     staged, sample, orders, text = (str(tmp_path / name) for name in ("a", "b", "c", "d"))
     assert main(["stage", "--input", write_export(tmp_path / "in"), "--output", staged]) == 0
