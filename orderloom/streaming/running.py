@@ -12,12 +12,14 @@ from orderloom.sinks.keyed_table import KeyedTable
 
 LAST_BATCH = "last_batch"
 
-# State is never dropped, so it has to live on disk rather than on the executors' heaps.
+# State is never dropped, so it has to live on disk rather than on the executors' heaps. Counting
+# its rows, which only feeds a metric, would cost a second lookup for each.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
