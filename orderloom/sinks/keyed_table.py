@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sinks.table import Snapshot, Table
+from orderloom.sinks.table import Table
 
 BUCKET = "key_bucket"
 _LAYOUT = "bucket_layout"
 
 
-class KeyedTable:
-    """A `Table` split into buckets by the numeric column `key`.
+class KeyedTable(Table):
+    """A table whose partition column `key_bucket` follows from the integer column `key`.
 
     Runs of `run_length` neighbouring keys share a bucket, and the runs take turns among `buckets`
     buckets. Changes cluster on recent keys, so a merge rewrites a few buckets, where hashing would
@@ -28,12 +28,11 @@ class KeyedTable:
         key: str,
         schema: StructType,
         buckets: int = 4096,
-        run_length: int = 1 << 20,
+        run_length: int = 1 << 18,
     ):
+        super().__init__(spark, location, schema, partition_by=BUCKET)
         self.key = key
-        self.table = Table(spark, location, schema, partition_by=BUCKET)
-        requested = {"buckets": buckets, "run_length": run_length}
-        self._layout = self.table.notes().get(_LAYOUT, requested)
+        self._layout = self.notes().get(_LAYOUT, {"buckets": buckets, "run_length": run_length})
 
     def bucket(self) -> Column:
         """The bucket of a row; null for a null key."""
@@ -44,31 +43,23 @@ class KeyedTable:
         """The buckets that `rows` fall into, of which there is a fixed number."""
         return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
 
-    def notes(self) -> Mapping[str, Any]:
-        return self.table.notes()
-
-    def read(
-        self, buckets: Sequence[int | None] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """Some or all buckets of the given or else the latest commit; no rows before the first."""
-        snapshot = self.table.snapshot(version) or Snapshot(self.table.schema, BUCKET, {})
-        return self.table.rows_of(snapshot, buckets).drop(BUCKET)
-
     def merge(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
         notes: Mapping[str, Any] | None = None,
         buckets: Sequence[int | None] | None = None,
     ) -> None:
-        """Replace the touched buckets by `combine(their rows, changes)`, committed with `notes`.
+        """Replace the touched buckets by what `combine` makes of their rows and `changes` together.
 
-        Callers that know the touched `buckets` already can save a pass over the changes.
+        The result is committed with `notes`. Callers that know the touched `buckets` already can
+        save a pass over the changes.
         """
-        version = self.table.version()
+        version = self.version()
         buckets = self.buckets_of(changes) if buckets is None else buckets
-        self.table.replace_partitions(
-            combine(self.read(buckets, version), changes).withColumn(BUCKET, self.bucket()),
+        stored = self.read(buckets, version).drop(BUCKET)
+        self.replace_partitions(
+            combine(stored.unionByName(changes)).withColumn(BUCKET, self.bucket()),
             buckets,
             {_LAYOUT: self._layout, **(notes or {})},
             based_on=version,

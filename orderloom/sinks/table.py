@@ -111,7 +111,10 @@ class Table:
     def read(
         self, partitions: Iterable[Any] | None = None, version: int | None = None
     ) -> DataFrame:
-        """The rows of one commit, unaffected by later ones; with `partitions`, only those."""
+        """The rows of one commit, unaffected by later ones; with `partitions`, only those.
+
+        Before the first commit, a table with a declared schema is empty; any other is an error.
+        """
         return self.rows_of(self._published(version), partitions)
 
     def rows_of(self, snapshot: Snapshot, partitions: Iterable[Any] | None = None) -> DataFrame:
@@ -201,10 +204,11 @@ class Table:
             )
 
     def _published(self, version: int | None = None) -> Snapshot:
-        snapshot = self.snapshot(version)
-        if snapshot is None:
+        if snapshot := self.snapshot(version):
+            return snapshot
+        if self.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.location}")
-        return snapshot
+        return Snapshot(self.schema, self.partition_by, {})
 
     def _folders(self, snapshot: Snapshot, partitions: Iterable[Any] | None = None) -> list[str]:
         names = set(snapshot.writes)

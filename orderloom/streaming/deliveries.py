@@ -11,7 +11,7 @@ from orderloom.functions.dates import raw_item_delay
 from orderloom.functions.forms import DATE
 from orderloom.operators.rows import aggregates
 from orderloom.schemas.source import ITEM
-from orderloom.sinks.keyed_table import KeyedTable
+from orderloom.sinks.keyed_table import BUCKET, KeyedTable
 from orderloom.streaming.redelivery import first_deliveries
 from orderloom.streaming.running import Pace, landing_stream, start_merging
 
@@ -53,7 +53,8 @@ def count_late_deliveries(
 
 
 def current_delivery_counts(spark: SparkSession, location: str) -> DataFrame:
-    return _daily_counts(spark, location).read().drop(_DAY_NUMBER)
+    """Items, late items and the worst delay so far, for each day of receipt and shipping mode."""
+    return _daily_counts(spark, location).read().drop(_DAY_NUMBER, BUCKET)
 
 
 def _daily_counts(spark: SparkSession, location: str) -> KeyedTable:
@@ -61,8 +62,8 @@ def _daily_counts(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, _DAY_NUMBER, schema, run_length=_DAYS_PER_BUCKET)
 
 
-def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    days = stored.unionByName(counts).groupBy(_DAY_NUMBER, "receiptdate", "shipmode")
+def _add_counts(counts: DataFrame) -> DataFrame:
+    days = counts.groupBy(_DAY_NUMBER, "receiptdate", "shipmode")
     return days.agg(
         *aggregates(
             item_rows="sum(item_rows)", late_items="sum(late_items)", worst_delay="min(worst_delay)"

@@ -17,7 +17,7 @@ from orderloom.functions.forms import DATE, INT, NUMBER
 from orderloom.operators.grouping import other_columns
 from orderloom.operators.rows import aggregates, struct_of, union_all
 from orderloom.schemas.source import ITEM, ORDER
-from orderloom.sinks.keyed_table import KeyedTable
+from orderloom.sinks.keyed_table import BUCKET, KeyedTable
 from orderloom.streaming.redelivery import first_deliveries
 from orderloom.streaming.running import Pace, landing_stream, start_merging
 
@@ -54,23 +54,22 @@ def nest_arriving_orders(
     table = _stored_orders(spark, location)
 
     def merge_batch(arrivals: DataFrame, note: Mapping[str, int]) -> None:
-        table.merge(arrivals, _add_arrivals, note)
+        table.merge(arrivals, _one_row_per_order, note)
 
     return start_merging(union_all([orders, listed]), table, merge_batch, pace)
 
 
 def current_nested_orders(spark: SparkSession, location: str) -> DataFrame:
     """The orders that have arrived so far, each with its earliest date and its items."""
-    return _stored_orders(spark, location).read().where("has_order").drop("has_order")
+    return _stored_orders(spark, location).read().where("has_order").drop("has_order", BUCKET)
 
 
 def _stored_orders(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, "orderkey", StructType.fromDDL(_STORED_ORDER))
 
 
-def _add_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    orders = stored.unionByName(arrivals).groupBy("orderkey")
-    return orders.agg(
+def _one_row_per_order(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("orderkey").agg(
         *aggregates(
             has_order="bool_or(has_order)",
             orderdate="min(orderdate)",

@@ -1,8 +1,14 @@
 """Keeping each customer's open orders current from a stream of order versions.
 
 A new version can close an order or move it to another customer, and an earliest due date can't be
-subtracted again. So the job keeps every order's latest version in a second table, and works out
-afresh the book entries of just those customers that a batch may have affected.
+subtracted again. So the book is derived in three steps, each of which can safely be repeated:
+
+    <location>/latest_versions   every order's latest version, in buckets of order numbers
+    <location>/subtotals         for each such bucket, its customers' open orders
+    <location>                   the book: the subtotals added up
+
+A batch redoes the first two only for the buckets that it touches. The subtotals cover just the open
+orders, so the history of closed ones is never read again.
 """
 
 from collections.abc import Mapping
@@ -12,65 +18,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.operators.rows import aggregates, union_all
+from orderloom.operators.rows import aggregates
 from orderloom.plans.order_changes import latest_versions, merge_versions
 from orderloom.schemas.source import ORDER_VERSION
-from orderloom.sinks.keyed_table import KeyedTable
-from orderloom.streaming.running import LAST_BATCH, Pace, landing_stream, start_merging
+from orderloom.sinks.keyed_table import BUCKET
+from orderloom.sinks.table import Table
+from orderloom.streaming.running import Pace, landing_stream, start_merging
 
 OPEN_STATUSES = ("draft", "confirmed", "shipped")
 
 _BOOK_ENTRY = "customer_id long, open_orders long, open_total decimal(24,2), next_due timestamp_ntz"
 
 
-def open_order_book(latest: DataFrame) -> DataFrame:
-    """Count, value and next due date of each customer's open orders, from their latest versions."""
-    customers = latest.where(F.col("status").isin(*OPEN_STATUSES)).groupBy("customer_id")
-    return customers.agg(
-        *aggregates(open_orders="count(*)", open_total="sum(total)", next_due="min(due_date)")
-    )
-
-
 def maintain_order_book(
     spark: SparkSession, landing: str, location: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Bring the order book at `location` up to date after each batch of versions that lands."""
-    book = _book(spark, location)
     latest = latest_versions(spark, f"{location}/latest_versions")
+    subtotals = Table(spark, f"{location}/subtotals", partition_by=BUCKET)
+    book = _book(spark, location)
 
     def merge_batch(versions: DataFrame, note: Mapping[str, int]) -> None:
         buckets = latest.buckets_of(versions)
-        if latest.notes().get(LAST_BATCH) != note[LAST_BATCH]:
-            merge_versions(latest, versions, note, buckets)
-
-        # Each batch makes one commit, so the one before it is there to be read even after a crash.
-        before = latest.read(buckets, latest.table.version() - 1)
-        former = before.join(versions.select("po").distinct(), "po", "left_semi")
-        affected = union_all([former, versions]).select("customer_id").distinct().persist()
-        try:
-            _refresh(book, latest.read(), affected, note)
-        finally:
-            affected.unpersist()
+        merge_versions(latest, versions, buckets=buckets)
+        open_orders = latest.read(buckets).where(F.col("status").isin(*OPEN_STATUSES))
+        entries = open_orders.selectExpr(
+            "*", "1 AS open_orders", "total AS open_total", "due_date AS next_due"
+        )
+        subtotals.replace_partitions(_add_up(entries, BUCKET, "customer_id"), buckets)
+        book.replace(_add_up(subtotals.read(), "customer_id"), note)
 
     arriving = landing_stream(spark, landing, ORDER_VERSION, pace)
     return start_merging(arriving, book, merge_batch, pace)
 
 
 def current_order_book(spark: SparkSession, location: str) -> DataFrame:
+    """Count, value and next due date of the open orders of each customer that has any."""
     return _book(spark, location).read()
 
 
-def _book(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, "customer_id", StructType.fromDDL(_BOOK_ENTRY))
-
+def _book(spark: SparkSession, location: str) -> Table:
+    return Table(spark, location, StructType.fromDDL(_BOOK_ENTRY))
 
-def _refresh(
-    book: KeyedTable, latest: DataFrame, customers: DataFrame, note: Mapping[str, int]
-) -> None:
-    affected, is_affected = customers.toDF("affected"), F.expr("customer_id <=> affected")
 
-    def replace_entries(stored: DataFrame, entries: DataFrame) -> DataFrame:
-        return entries.unionByName(stored.join(affected, is_affected, "left_anti"))
-
-    entries = open_order_book(latest).join(affected, is_affected, "left_semi")
-    book.merge(entries, replace_entries, note, book.buckets_of(customers))
+def _add_up(entries: DataFrame, *by: str) -> DataFrame:
+    totals = aggregates(
+        open_orders="sum(open_orders)", open_total="sum(open_total)", next_due="min(next_due)"
+    )
+    return entries.groupBy(*by).agg(*totals)

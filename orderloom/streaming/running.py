@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.sinks.keyed_table import KeyedTable
+from orderloom.sinks.table import Table
 
 LAST_BATCH = "last_batch"
 
@@ -58,7 +58,7 @@ def start(
 
 def start_merging(
     stream: DataFrame,
-    table: KeyedTable,
+    table: Table,
     merge_batch: Callable[[DataFrame, Mapping[str, int]], None],
     pace: Pace,
 ) -> StreamingQuery:
@@ -83,7 +83,7 @@ def start_merging(
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return start(stream.sparkSession, writer, table.table.location, pace)
+    return start(stream.sparkSession, writer, table.location, pace)
 
 
 @contextmanager

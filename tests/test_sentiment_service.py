@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from orderloom.cli import main
 from orderloom.learning import service_client
 from orderloom.learning.service_client import (
     Connection,
@@ -16,6 +17,7 @@ from orderloom.learning.service_client import (
     TextRefusedError,
 )
 from orderloom.learning.service_scoring import score_new_comments, score_store, with_scores
+from orderloom.schemas.source import ITEM, ORDER
 from tests.comparing import rows_of
 
 
@@ -97,6 +99,20 @@ def test_http_errors_are_told_apart(monkeypatch, status, error):
         HttpService("https://service.invalid")(["a"])
 
 
+def test_the_command_scores_each_distinct_comment(spark, tmp_path):
+    for table, column in ((ORDER, "comment"), (ITEM, "l_comment")):
+        rows = spark.createDataFrame([{column: "fine"}, {column: ""}, {}], table.schema)
+        rows.write.parquet(f"{tmp_path}/{table.name}.parquet")
+    answer = tmp_path / "answer.json"
+    answer.write_text('{"scores": [0.5]}')
+
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/scores"]
+    assert main(["score-comments", *folders, "--url", answer.as_uri()]) == 0
+
+    scores = score_store(spark, f"{tmp_path}/scores").read()
+    assert rows_of(scores, "comment", "score") == [("fine", 0.5)]
+
+
 def test_a_stopped_job_resumes_and_sends_no_text_twice(spark, tmp_path):
     store, log = score_store(spark, f"{tmp_path}/scores"), str(tmp_path / "sent")
     first_commit = f"{store.location}/commits/00000001.json"

@@ -11,7 +11,7 @@ from orderloom.schemas.source import CUSTOMER, ITEM, NATION, ORDER, ORDER_VERSIO
 from orderloom.sinks.keyed_table import KeyedTable
 from orderloom.sinks.table import Table
 from orderloom.streaming import deliveries, ingest, nesting, order_book
-from orderloom.streaming.running import LAST_BATCH
+from orderloom.streaming.running import LAST_BATCH, Pace
 from tests.comparing import rows_of
 from tests.tiny_export import order_line
 
@@ -99,6 +99,26 @@ def test_order_files_are_ingested_once(spark, tmp_path, location, catch_up):
     ]
 
 
+def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_alone(
+    spark, tmp_path, location
+):
+    (tmp_path / "landing").mkdir()
+    before = spark.conf.getAll
+    pace = Pace(interval="100 milliseconds", state_partitions=7)
+    job = ingest.ingest_order_files(spark, f"{tmp_path}/landing", location, pace)
+    try:
+        assert spark.conf.getAll == before
+        for count in (1, 2):
+            (tmp_path / "draft").write_text(f"header\n{order_line(count)}")
+            (tmp_path / "draft").rename(tmp_path / "landing" / f"{count}.csv")
+            # The first call may be answered by a look at the folder from before the file landed.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert ingest.appended_orders(spark, location, ingest.INGESTED_ORDER).count() == count
+    finally:
+        job.stop()
+
+
 def test_arriving_orders_get_their_customer(spark, tmp_path, location, land, catch_up):
     land(REGION.schema, {"r_regionkey": 1, "r_name": "NORTH"}, folder="dss_region.parquet")
     land(NATION.schema, {"nationkey": 1, "regionkey": 1}, folder="dss_nation.parquet")

@@ -73,18 +73,17 @@ def test_versions_count_up_from_an_absent_table(spark, table, rows):
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, rows):
-    def both(stored, new):
-        return stored.union(new)
-
     first = rows((1, "a"), (25, "b"))
-    KeyedTable(spark, str(tmp_path), "part", first.schema, run_length=10).merge(first, both)
+    created = KeyedTable(spark, str(tmp_path), "part", first.schema, run_length=10)
+    assert created.read().count() == 0
+    created.merge(first, lambda together: together)
     reopened = KeyedTable(spark, str(tmp_path), "part", first.schema)
-    untouched, touched = reopened.table.folders()
+    untouched, touched = reopened.folders()
 
-    reopened.merge(rows((27, "c")), both)
+    reopened.merge(rows((25, "b"), (27, "c")), lambda together: together.distinct())
 
-    assert rows_of(reopened.read()) == [(1, "a"), (25, "b"), (27, "c")]
-    assert untouched in reopened.table.folders() and touched not in reopened.table.folders()
+    assert rows_of(reopened.read()) == [(1, "a", 0), (25, "b", 2), (27, "c", 2)]
+    assert untouched in reopened.folders() and touched not in reopened.folders()
 
 
 def test_an_export_has_one_record_per_line_and_replaces_the_last(tmp_path, rows):
