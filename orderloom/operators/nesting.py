@@ -104,21 +104,31 @@ def nest_in_pages(
         on,
         name,
     )
-    pages = _collect_pages(children.join(crowded, key, "left_semi"), key, name, page_size)
-    paged = _attach(parents.join(crowded, key, "left_semi"), pages, on, name)
+    paged = _nest_crowded(parents, children, crowded, name, page_size)
     nested = union_all([usual, paged]).fillna({PAGE_START: 0})
     return pick(nested, [*parents.columns, name, PAGE_START])
 
 
-def _collect_pages(children: DataFrame, key: list[str], name: str, page_size: int) -> DataFrame:
+def _nest_crowded(
+    parents: DataFrame, children: DataFrame, crowded: DataFrame, name: str, page_size: int
+) -> DataFrame:
+    key = crowded.columns
+    page = [*key, PAGE_START]
     # The serial number lets a run of identical children be cut. It is stored first, because it
     # would differ in a retried task.
-    serial = children.withColumn("_serial", F.monotonically_increasing_id())
-    in_list_order = SlicedWindow(key, [*other_columns(children, key), "_serial"])
-    numbered = in_list_order.running_totals(materialize(serial, "crowded-rows"), _number=F.lit(1))
-    position = F.col("_number") - 1
-    paged = numbered.withColumn(PAGE_START, position - position % page_size)
-    return paged.groupBy(*key, PAGE_START).agg(_children_as(name, children, key))
+    own = children.join(crowded, key, "left_semi")
+    stored = materialize(own.withColumn("_serial", F.monotonically_increasing_id()), "crowded-rows")
+    in_list_order = SlicedWindow(key, other_columns(stored, key))
+    numbered = in_list_order.running_totals(stored, _number=F.lit(1))
+    placed = numbered.withColumn(PAGE_START, F.expr(f"(_number - 1) DIV {page_size} * {page_size}"))
+    pages = per_key(placed, page, _children_as(name, children, key))
+
+    # Parents are repeated per page first. Joining on the key alone would bring all its pages back
+    # into one task.
+    sizes = crowded.join(stored.groupBy(*key).agg(F.count("*").alias("_size")), key, "left")
+    starts = F.explode(F.expr(f"sequence(0, coalesce(_size, 1) - 1, {page_size})"))
+    index = materialize(sizes.select(*key, starts.alias(PAGE_START)), "page-starts")
+    return _attach(parents.join(index, key), pages, page, name)
 
 
 def page_start(nested: DataFrame) -> Column:

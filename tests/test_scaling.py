@@ -7,7 +7,7 @@ import pytest
 
 from orderloom.operators import queries as operators
 from orderloom.operators.joins import enrich, lookup
-from orderloom.operators.nesting import nest
+from orderloom.operators.nesting import find_crowded_keys, nest, nest_in_pages
 from orderloom.plans.enrichment import enriched_items
 from orderloom.plans.nested_load import build_nested_orders
 from orderloom.plans.projections import item_fields
@@ -54,6 +54,19 @@ def test_a_hot_key_is_split_over_tasks(spark, everything_is_large, join):
     assert "skew=true" in final_plan(join(left, right))
 
 
+@pytest.mark.parametrize("hot_side", ["parents", "children"])
+def test_no_task_gets_all_of_a_crowded_key(spark, everything_is_large, many_tasks, hot_side):
+    many = spark.range(0, 6000, 1, 6).selectExpr("0L AS key", "md5(string(id)) AS text")
+    few = spark.range(3).selectExpr("id AS key", "id AS number")
+    parents, children = (many, few) if hot_side == "parents" else (few, many)
+    crowded = find_crowded_keys([parents, children], "key", page_size=100)
+
+    nested = nest_in_pages(parents, children, "key", "kids", crowded, page_size=100)
+
+    rows = nested.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in rows if row.key == 0}) >= 4
+
+
 def test_items_of_a_hot_offer_are_split_over_tasks(spark, everything_is_large, small_dir):
     sources = read_sources(spark, small_dir)
     hot = sources[ITEM].selectExpr("orderkey", "7L", "5L", *ITEM.columns[3:])
