@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,15 @@ def make_session_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder under `parent`, and remove it when the block ends."""
+    folder = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
