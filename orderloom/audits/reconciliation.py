@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE, EXACT, NUMBER
 from orderloom.operators.grouping import per_key
-from orderloom.operators.nesting import page_start
 from orderloom.operators.rows import aggregates, select_once
 
 
@@ -60,7 +59,7 @@ def compare_with_warehouse(warehouse: DataFrame, orders: DataFrame) -> DataFrame
     A key is the same if both sides have the same set of date, total and priority.
     """
     facts = ("orderkey", "orderdate", "totalprice", "orderpriority")
-    old = warehouse.where(page_start(warehouse) == 0).selectExpr(*facts, "true AS is_old")
+    old = warehouse.selectExpr(*facts, "true AS is_old")
     new = orders.select(
         F.col("orderkey").cast("double"),
         DATE.read("orderdate"),

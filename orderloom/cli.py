@@ -13,7 +13,6 @@ from orderloom.catalog import available_queries
 from orderloom.learning import service_scoring
 from orderloom.learning.comments import all_comments
 from orderloom.learning.service_client import HttpService, ServiceLimits
-from orderloom.operators.nesting import DEFAULT_PAGE_SIZE
 from orderloom.plans import backfill, order_changes, sampling, staging, typed_load, upsert
 from orderloom.plans.nested_load import load_nested_orders, monthly_orders
 from orderloom.plans.screening import FaultySourceError, Screening
@@ -75,7 +74,7 @@ def _sources(spark: SparkSession, options: Options) -> Screening:
 def _load(spark: SparkSession, options: Options) -> None:
     """Build the nested order table, and create or replace it."""
     location, sources = _location(spark, options.output), _sources(spark, options)
-    table = load_nested_orders(sources, location, options.strict, options.by_day, options.page_size)
+    table = load_nested_orders(sources, location, options.strict, options.by_day)
     _announce(table, options.output)
 
 
@@ -89,7 +88,7 @@ def _load_typed(spark: SparkSession, options: Options) -> None:
 def _upsert(spark: SparkSession, options: Options) -> None:
     """Merge a load into the nested table, keeping the orders that it doesn't bring."""
     table = Table(spark, _location(spark, options.output))
-    upsert.upsert_orders(_sources(spark, options), table.location, options.page_size)
+    upsert.upsert_orders(_sources(spark, options), table.location)
     _announce(table, options.output)
 
 
@@ -97,7 +96,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     """Load the order months that the nested table still lacks."""
     table = monthly_orders(spark, _location(spark, options.output))
     sources, stop_before = _sources(spark, options), options.stop_before
-    backfill.backfill_orders(sources, table, stop_before=stop_before, page_size=options.page_size)
+    backfill.backfill_orders(sources, table, stop_before=stop_before)
     _announce(table, options.output)
 
 
@@ -197,9 +196,6 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
         "--respect-quotes", action="store_true", help="treat a semicolon inside quotes as text"
     )
     command.add_argument("--spread-over", type=int, help="deal each file's lines to so many tasks")
-    command.add_argument(
-        "--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="the most items in one row"
-    )
 
 
 def _parser() -> argparse.ArgumentParser:

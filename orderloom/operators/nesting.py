@@ -3,7 +3,7 @@
 Lists ascend by all their fields in order, nulls first, so they are the same on every run.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.names import quoted
 from orderloom.operators.grouping import Key, key_columns, other_columns, per_key
 from orderloom.operators.rows import pick, struct_of, union_all
-from orderloom.operators.windows import SlicedWindow
-from orderloom.runtime.scratch import materialize
-
-# Where a list is stored in pages, the position in the whole list of a page's first element.
-PAGE_START = "page_start"
-DEFAULT_PAGE_SIZE = 100_000
 
 
 def sorted_list(element: Column | str) -> Column:
@@ -48,11 +42,22 @@ def nest(parents: DataFrame, children: DataFrame, on: Key, name: str) -> DataFra
 
     Each repeat of a parent gets the full list, children without a parent vanish, and an existing
     column of that name is replaced. Parents with a hot key are spread over tasks, but a list is one
-    value and has to fit in one; where it may not, use `nest_in_pages`.
+    value and has to fit in one. A list that doesn't fails the job; it is never cut.
     """
     return _attach(parents, per_key(children, on, _children_as(name, children, on)), on, name)
 
 
+def nest_owned(parents: DataFrame, children: DataFrame, on: Key, name: str) -> DataFrame:
+    """`nest` for children that far outweigh their parents, and may lack one in great numbers.
+
+    Children without a parent are dropped before any list is built. That join, the lists and the
+    join with the parents share one partitioning, so the children are shuffled only once.
+    """
+    key = key_columns(on)
+    owned = children.join(parents.select(*key).distinct(), key)
+    return _attach(parents, collect_children(owned, on, name), on, name)
+
+
 def cogroup(frames: Mapping[str, DataFrame], on: Key) -> DataFrame:
     """One row per key found in any frame, with a list of each frame's rows under its name.
 
@@ -66,92 +71,11 @@ def cogroup(frames: Mapping[str, DataFrame], on: Key) -> DataFrame:
     return tagged.groupBy(*key).agg(*[sorted_list(name).alias(name) for name in frames])
 
 
-def find_crowded_keys(
-    frames: Sequence[DataFrame], on: Key, page_size: int = DEFAULT_PAGE_SIZE
-) -> DataFrame | None:
-    """The keys with more than `page_size` rows in the frames together, or None if there is none.
-
-    Only the key columns are read, and they are counted before the shuffle.
-    """
-    key = key_columns(on)
-    sizes = union_all(rows.select(*key) for rows in frames).groupBy(*key).count()
-    crowded = sizes.where(F.col("count") > page_size).select(*key)
-    return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
-
-
-def nest_in_pages(
-    parents: DataFrame,
-    children: DataFrame,
-    on: Key,
-    name: str,
-    crowded: DataFrame | None,
-    page_size: int = DEFAULT_PAGE_SIZE,
-) -> DataFrame:
-    """`nest` with a bound on the size of every row and task, however the keys are distributed.
-
-    `crowded` comes from `find_crowded_keys`. Without such keys the result equals that of `nest`.
-    Otherwise it gains the column `page_start`, and a parent with more than `page_size` children is
-    repeated once for each consecutive page of its list. No child is lost, and `flatten` gives the
-    same rows either way.
-    """
-    if crowded is None:
-        return _attach(parents, collect_children(children, on, name), on, name)
-
-    key = key_columns(on)
-    usual = _attach(
-        parents.join(crowded, key, "left_anti"),
-        collect_children(children.join(crowded, key, "left_anti"), on, name),
-        on,
-        name,
-    )
-    paged = _nest_crowded(parents, children, crowded, name, page_size)
-    nested = union_all([usual, paged]).fillna({PAGE_START: 0})
-    return pick(nested, [*parents.columns, name, PAGE_START])
-
-
-def _nest_crowded(
-    parents: DataFrame, children: DataFrame, crowded: DataFrame, name: str, page_size: int
-) -> DataFrame:
-    key = crowded.columns
-    page = [*key, PAGE_START]
-    # The serial number lets a run of identical children be cut. It is stored first, because it
-    # would differ in a retried task.
-    own = children.join(crowded, key, "left_semi")
-    stored = materialize(own.withColumn("_serial", F.monotonically_increasing_id()), "crowded-rows")
-    in_list_order = SlicedWindow(key, other_columns(stored, key))
-    numbered = in_list_order.running_totals(stored, _number=F.lit(1))
-    placed = numbered.withColumn(PAGE_START, F.expr(f"(_number - 1) DIV {page_size} * {page_size}"))
-    pages = per_key(placed, page, _children_as(name, children, key))
-
-    # Parents are repeated per page first. Joining on the key alone would bring all its pages back
-    # into one task.
-    sizes = crowded.join(stored.groupBy(*key).agg(F.count("*").alias("_size")), key, "left")
-    starts = F.explode(F.expr(f"sequence(0, coalesce(_size, 1) - 1, {page_size})"))
-    index = materialize(sizes.select(*key, starts.alias(PAGE_START)), "page-starts")
-    return _attach(parents.join(index, key), pages, page, name)
-
-
-def page_start(nested: DataFrame) -> Column:
-    """Where a row's list starts in its parent's whole list: 0 on exactly one row of each parent."""
-    return F.coalesce(PAGE_START, F.lit(0)) if PAGE_START in nested.columns else F.lit(0)
-
-
-def across_pages(nested: DataFrame, on: Key, *maxima: str) -> DataFrame:
-    """One row per parent row, where the columns `maxima` have their highest value of any page."""
-    if PAGE_START not in nested.columns:
-        return nested
-    is_first = page_start(nested) == 0
-    later = per_key(nested.where(~is_first), on, *[F.max(m).alias(f"_later_{m}") for m in maxima])
-    parents = nested.where(is_first).join(later, key_columns(on), "left")
-    whole = parents.withColumns({m: F.greatest(m, f"_later_{m}") for m in maxima})
-    return pick(whole, other_columns(nested, PAGE_START))
-
-
-def list_lengths(nested: DataFrame, on: Key, name: str, length_as: str) -> DataFrame:
-    """One row per parent row, with the whole length of its list in place of the list."""
+def list_lengths(nested: DataFrame, name: str, length_as: str) -> DataFrame:
+    """The rows with the length of list `name` in its place. Only one of its fields is read."""
     one_field = nested.schema[name].dataType.elementType.names[0]
-    end = page_start(nested) + F.array_size(f"{name}.{one_field}").cast("bigint")
-    return across_pages(nested.withColumn(length_as, end).drop(name), on, length_as)
+    length = F.array_size(f"{name}.{one_field}").cast("bigint")
+    return nested.withColumn(length_as, length).drop(name)
 
 
 def flatten(nested: DataFrame, name: str, position: str) -> DataFrame:
@@ -159,10 +83,9 @@ def flatten(nested: DataFrame, name: str, position: str) -> DataFrame:
 
     A parent with an empty list gives one row, null from the position on.
     """
-    spread = nested.select("*", F.posexplode_outer(name).alias(position, "_element"))
-    placed = spread.withColumn(position, (page_start(nested) + F.col(position)).cast("int"))
-    parent = other_columns(nested, [name, PAGE_START])
-    return placed.selectExpr(*map(quoted, [*parent, position]), "_element.*")
+    parent = list(map(quoted, other_columns(nested, name)))
+    spread = nested.select(*parent, F.posexplode_outer(name).alias(position, "_element"))
+    return spread.selectExpr(*parent, quoted(position), "_element.*")
 
 
 def list_fields(name: str, *fields: str) -> Column:

@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_day
 from orderloom.operators.grouping import per_key
-from orderloom.operators.nesting import DEFAULT_PAGE_SIZE, nest_in_pages
+from orderloom.operators.nesting import nest_owned
 from orderloom.plans import projections
 from orderloom.plans.enrichment import enriched_items, enriched_orders
-from orderloom.plans.nested_load import (
-    MONTH,
-    crowded_orders,
-    order_and_item_rows,
-    with_item_counts,
-    with_month,
-)
+from orderloom.plans.nested_load import MONTH, order_and_item_rows, with_item_counts, with_month
 from orderloom.plans.screening import Screening
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize
@@ -38,7 +32,6 @@ def backfill_orders(
     run: int | None = None,
     stop_before: dt.date | None = None,
     months_at_once: int = 4,
-    page_size: int = DEFAULT_PAGE_SIZE,
 ) -> list[dt.date]:
     """Load the months that a table from `monthly_orders` lacks, oldest first, and return them.
 
@@ -68,10 +61,9 @@ def backfill_orders(
     # months don't each scan all items and shuffle all the lookups again.
     items = projections.item_fields(sources.accepted(ITEM))
     routed = items.join(per_key(routes, ["orderkey", MONTH]), "orderkey")
-    crowded, _, orders, items = run_together(
+    _, orders, items = run_together(
         sources.spark,
         [
-            lambda: crowded_orders(sources, page_size),
             lambda: quarantine_of(table).replace(sources.rejects()),
             lambda: materialize(due(enriched_orders(sources)), "due-orders", MONTH),
             lambda: materialize(enriched_items(sources, routed), "due-items", MONTH),
@@ -80,7 +72,7 @@ def backfill_orders(
 
     def nested_rows(in_month: Column) -> DataFrame:
         parents, children = orders.where(in_month), items.where(in_month).drop(MONTH)
-        return nest_in_pages(parents, children, "orderkey", ITEMS, crowded, page_size)
+        return nest_owned(parents, children, "orderkey", ITEMS)
 
     def load(first_day: dt.date) -> None:
         rows = nested_rows(F.col(MONTH) == calendar_day(first_day))

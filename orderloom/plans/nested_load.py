@@ -1,19 +1,13 @@
 """The main job: build the nested order table from the eight sources, and publish it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.nesting import (
-    DEFAULT_PAGE_SIZE,
-    find_crowded_keys,
-    flatten,
-    list_lengths,
-    nest_in_pages,
-)
+from orderloom.operators.nesting import flatten, list_lengths, nest_owned
 from orderloom.plans.enrichment import enriched_items, enriched_orders
 from orderloom.plans.screening import Screening
-from orderloom.runtime.concurrency import run_together
-from orderloom.schemas.source import ITEM, ORDER
 from orderloom.schemas.warehouse import ITEM_POSITION, ITEMS, NESTED_ORDER
 from orderloom.sinks.quarantine import replace_with_quarantine
 from orderloom.sinks.table import Table
@@ -31,26 +25,13 @@ def monthly_orders(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, NESTED_ORDER, partition_by=MONTH)
 
 
-def crowded_orders(sources: Screening, page_size: int) -> DataFrame | None:
-    """The order keys that have too many items or repeats for one task, if there are any."""
-    keys = [sources.keys(table, "orderkey") for table in (ORDER, ITEM)]
-    return find_crowded_keys(keys, "orderkey", page_size)
-
-
-def build_nested_orders(sources: Screening, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def build_nested_orders(sources: Screening) -> DataFrame:
     """One row per accepted order row, with its customer and all accepted items of its key.
 
-    An order with more than `page_size` items continues on further rows; see `nest_in_pages`. The
-    key still has its source type, since a double can't tell all keys apart. The table converts it.
+    The key still has its source type, since a double can't tell all keys apart. The table converts
+    it.
     """
-    crowded, (orders, items) = run_together(
-        sources.spark,
-        [
-            lambda: crowded_orders(sources, page_size),
-            lambda: (enriched_orders(sources), enriched_items(sources)),
-        ],
-    )
-    return nest_in_pages(orders, items, "orderkey", ITEMS, crowded, page_size)
+    return nest_owned(enriched_orders(sources), enriched_items(sources), "orderkey", ITEMS)
 
 
 def load_nested_orders(
@@ -58,16 +39,19 @@ def load_nested_orders(
     location: str,
     strict: bool = False,
     by_day: bool = False,
-    page_size: int = DEFAULT_PAGE_SIZE,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> Table:
     """Create or replace the nested table, and put the rejected rows into its quarantine.
 
     If `strict`, any faulty row raises `FaultySourceError` before anything is written. `by_day`
-    partitions the table by `orderdate`. A run that fails leaves the earlier table as it was.
+    partitions the table by `orderdate`, and `options` go to Spark's writer. A run that fails leaves
+    the earlier table as it was.
     """
     rejects = sources.rejects(strict=strict)
-    table = Table(sources.spark, location, NESTED_ORDER, "orderdate" if by_day else None)
-    replace_with_quarantine(table, lambda: build_nested_orders(sources, page_size), rejects)
+    layout = "orderdate" if by_day else None
+    table = Table(sources.spark, location, NESTED_ORDER, layout, file_format, options)
+    replace_with_quarantine(table, lambda: build_nested_orders(sources), rejects)
     return table
 
 
@@ -78,7 +62,7 @@ def flatten_orders(nested: DataFrame) -> DataFrame:
 
 def with_item_counts(nested: DataFrame) -> DataFrame:
     """One row per order row, with `item_count` in place of the items."""
-    return list_lengths(nested, "orderkey", ITEMS, "item_count")
+    return list_lengths(nested, ITEMS, "item_count")
 
 
 def order_and_item_rows() -> list[Column]:

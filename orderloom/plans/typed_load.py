@@ -1,6 +1,7 @@
 """The nested load for sources that are typed already and use the usual TPC-H column names.
 
 They have no offers, addresses or delivery dates, so the table gets the declared fields that remain.
+As in the database that they come from, every table but the items must be unique by its key.
 """
 
 from collections.abc import Mapping
@@ -9,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.conform import convert_fields
-from orderloom.operators.joins import enrich
-from orderloom.operators.nesting import DEFAULT_PAGE_SIZE, find_crowded_keys, nest_in_pages
+from orderloom.operators.nesting import nest_owned
 from orderloom.operators.rows import pick, union_all
 from orderloom.runtime.scratch import materialize
 from orderloom.schemas.warehouse import (
@@ -39,30 +39,34 @@ _RENAMED = {
 _USED = {*ORDER_FIELDS.names, *ITEM_FIELDS.names, *_RENAMED.values()}
 
 
-def load_typed_orders(
-    tables: Mapping[str, DataFrame], location: str, page_size: int = DEFAULT_PAGE_SIZE
-) -> Table:
+def load_typed_orders(tables: Mapping[str, DataFrame], location: str) -> Table:
     """Create or replace the nested table. Parties of unknown nations go to its quarantine."""
-    located = enrich(_output_names(tables["nation"]), _output_names(tables["region"]), "regionkey")
-    nations = materialize(located, "geography")
+    nested, rejects = build_typed_orders(tables)
+    item_fields = fields_among(ITEM_FIELDS, nested.schema[ITEMS].dataType.elementType.names)
+    schema = nested_schema(fields_among(ORDER_FIELDS, nested.columns), item_fields)
+    table = Table(nested.sparkSession, location, schema)
+    replace_with_quarantine(table, lambda: nested, rejects)
+    return table
+
+
+def build_typed_orders(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The nested orders, and the rejected customers and suppliers."""
+    regions, nations, products, orders, items = (
+        _output_names(tables[name]) for name in ("region", "nation", "part", "orders", "lineitem")
+    )
+    nations = materialize(_with_details(nations, regions, "regionkey"), "geography")
     customers, lost_customers = _locate("customer", tables["customer"], "c_nationkey", nations)
     suppliers, lost_suppliers = _locate("supplier", tables["supplier"], "s_nationkey", nations)
 
-    orders, items = _output_names(tables["orders"]), _output_names(tables["lineitem"])
-    crowded = find_crowded_keys([orders, items], "orderkey", page_size)
-    orders = enrich(orders, customers, "custkey")
-    items = enrich(enrich(items, suppliers, "suppkey"), _output_names(tables["part"]), "partkey")
-
+    items = _with_details(_with_details(items, suppliers, "suppkey"), products, "partkey")
     item_fields = fields_among(ITEM_FIELDS, items.columns)
     items = convert_fields(pick(items, ["orderkey", *item_fields.names]), item_fields)
-    schema = nested_schema(fields_among(ORDER_FIELDS, orders.columns), item_fields)
-    table = Table(orders.sparkSession, location, schema)
-    replace_with_quarantine(
-        table,
-        lambda: nest_in_pages(orders, items, "orderkey", ITEMS, crowded, page_size),
-        union_all([lost_customers, lost_suppliers]),
-    )
-    return table
+    nested = nest_owned(_with_details(orders, customers, "custkey"), items, "orderkey", ITEMS)
+    return nested, union_all([lost_customers, lost_suppliers])
+
+
+def _with_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    return rows.join(details, key, "left").drop(key)
 
 
 def _output_names(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.conform import conform
 from orderloom.operators.grouping import per_key
-from orderloom.operators.nesting import DEFAULT_PAGE_SIZE
 from orderloom.operators.rows import union_all
 from orderloom.plans.nested_load import MONTH, build_nested_orders, with_item_counts, with_month
 from orderloom.plans.projections import order_fields
@@ -18,9 +17,7 @@ from orderloom.sinks.quarantine import quarantine_of
 from orderloom.sinks.table import Snapshot, Table
 
 
-def upsert_orders(
-    sources: Screening, location: str, page_size: int = DEFAULT_PAGE_SIZE
-) -> DataFrame:
+def upsert_orders(sources: Screening, location: str) -> DataFrame:
     """Replace the orders that the load brings, add its new ones and keep the rest, in one commit.
 
     An order is replaced whole, so old and new items never mix, and a rejected order displaces
@@ -37,7 +34,7 @@ def upsert_orders(
     brought = materialize(dated, "load-keys")
 
     def merge() -> None:
-        load = conform(build_nested_orders(sources, page_size), NESTED_ORDER)
+        load = conform(build_nested_orders(sources), NESTED_ORDER)
         _displace(table, before, load, brought)
 
     run_together(sources.spark, [merge, lambda: quarantine.replace(sources.rejects())])

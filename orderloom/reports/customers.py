@@ -64,8 +64,8 @@ def active_customers(orders: DataFrame, window_days: int = 30) -> DataFrame:
 def monthly_statements(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One statement per customer and month, holding its orders, each holding its items.
 
-    A statement is a single row, so it must fit in one task. Only the fields that it shows are
-    shuffled, and as numbers rather than text.
+    A statement is a single row, so it must fit in one task. But a busy customer's orders are
+    gathered and sorted by day, in as many tasks, and the last only puts those lists end to end.
     """
     headers = select_once(
         orders.where("custkey IS NOT NULL"),
@@ -82,5 +82,8 @@ def monthly_statements(orders: DataFrame, items: DataFrame) -> DataFrame:
         NUMBER.read("l_extendedprice").alias("extendedprice"),
     )
     itemized = nest(headers, lines, "orderkey", "items")
-    monthly = itemized.withColumn("order_month", F.trunc("orderdate", "month"))
-    return collect_children(monthly, ["custkey", "order_month"], "orders")
+    dated = itemized.withColumn("day", F.col("orderdate"))
+    days = collect_children(dated, ["custkey", "day"], "orders")
+    monthly = days.withColumn("order_month", F.trunc("day", "month"))
+    months = collect_children(monthly, ["custkey", "order_month"], "days")
+    return months.select("custkey", "order_month", F.flatten("days.orders").alias("orders"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.forms import DATE
-from orderloom.operators.nesting import across_pages
 from orderloom.operators.rows import aggregates, select_once
 from orderloom.reports.items import nested_items
 
@@ -45,7 +44,7 @@ def on_time_orders_by_month(nested: DataFrame) -> DataFrame:
         "late": F.expr("array_min(items.delay) < 0"),
         "returned": F.expr("array_contains(items.returnflag, 'R') IS true"),
     }
-    orders = across_pages(nested.withColumns(flaws), "orderkey", *flaws)
+    orders = nested.withColumns(flaws)
     months = orders.groupBy(F.trunc("orderdate", "month").alias("order_month"), "customer_region")
     counted = months.agg(
         *aggregates(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.nesting import list_fields, page_start
+from orderloom.operators.nesting import list_fields
 from orderloom.operators.rows import aggregates, union_all
 from orderloom.reports.items import REVENUE, nested_items
 from orderloom.schemas.warehouse import ITEMS
@@ -21,9 +21,8 @@ def revenue_cube(nested: DataFrame) -> DataFrame:
         "customer_region",
         "mktsegment",
         "totalprice",
-        page_start(nested).alias("start"),
         F.posexplode_outer(list_fields(ITEMS, "extendedprice", "discount")).alias("place", "item"),
-    ).selectExpr("*", "item.*", "start + coalesce(place, 0) = 0 AS opens_order")
+    ).selectExpr("*", "item.*", "coalesce(place, 0) = 0 AS opens_order")
     measures = {
         "order_rows": "count_if(opens_order)",
         "totalprice": "sum(totalprice) FILTER (WHERE opens_order)",

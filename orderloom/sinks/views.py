@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.names import quoted
 from orderloom.operators.grouping import other_columns
-from orderloom.operators.nesting import PAGE_START
 from orderloom.runtime import files
 from orderloom.schemas.warehouse import ITEM_POSITION, ITEMS
 from orderloom.sinks.table import Table
@@ -52,11 +51,10 @@ def publish_reporting_view(spark: SparkSession, name: str, nested: str) -> DataF
     Orders without items keep one row. The view stores nothing, so it follows a named table.
     """
     orders = spark.sql(f"SELECT * FROM {nested}")
-    order_fields = ", ".join(map(quoted, other_columns(orders, [ITEMS, PAGE_START])))
-    start = f"CAST(coalesce({PAGE_START}, 0) AS INT)" if PAGE_START in orders.columns else "0"
+    order_fields = ", ".join(map(quoted, other_columns(orders, ITEMS)))
     return publish_view(
         spark,
         name,
-        f"""SELECT {order_fields}, {start} + place AS {ITEM_POSITION}, item.*
+        f"""SELECT {order_fields}, place AS {ITEM_POSITION}, item.*
             FROM {nested} LATERAL VIEW OUTER posexplode({ITEMS}) AS place, item""",
     )

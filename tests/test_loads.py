@@ -6,23 +6,18 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.audits.reconciliation import compare_with_warehouse
-from orderloom.catalog import sql_definition
 from orderloom.cli import main
 from orderloom.plans import backfill, queries
 from orderloom.plans.dimensions import publish_customers
 from orderloom.plans.nested_load import flatten_orders, load_nested_orders, monthly_orders
 from orderloom.plans.screening import FaultySourceError, Screening
-from orderloom.reports.delivery import on_time_orders_by_month
-from orderloom.reports.sales import revenue_cube
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, OFFER, ORDER, SUPPLIER
 from orderloom.schemas.warehouse import NESTED_ORDER
-from orderloom.sinks import views
 from orderloom.sinks.quarantine import quarantine_of
 from orderloom.sinks.table import Table
 from orderloom.sources.delimited import read_export
 from orderloom.sources.parquet import read_sources
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.tiny_export import LINES, item_line, order_line, write_export
 
 ORDERS = [(100.0, [1, 2, 10]), (101.0, []), (102.0, [1])]
@@ -216,19 +211,16 @@ def test_input_and_output_are_required_and_files_must_exist(spark, tmp_path, cap
     assert "no database orders" in capsys.readouterr().err
 
 
-def test_a_table_in_pages_reads_like_one_without(spark, awkward_dir, tmp_path):
-    raw = read_sources(spark, awkward_dir)
-    sources = Screening(raw)
-    whole = load_nested_orders(sources, str(tmp_path / "whole"))
-    paged = load_nested_orders(sources, str(tmp_path / "paged"), page_size=3)
-    assert paged.read().count() > whole.read().count()
-
-    view = views.publish_reporting_view(spark, "paged_items", views.table_as_relation(paged))
-    for items in (flatten_orders(paged.read()), view):
-        assert_matches_sql(items, sql_definition(queries.nested_orders), awkward_dir)
+def test_a_very_large_order_is_one_row_under_the_declared_schema(spark, run, table):
+    large = [item_line(100, number) for number in range(100_007)]
+    orphans = [item_line(999, 1), item_line(999, "unreadable")] * 50_001
+    assert run("load", lines={ITEM: large + orphans}) == 0
 
-    def diff(nested):
-        return compare_with_warehouse(nested, raw[ORDER])
-
-    for report in (revenue_cube, on_time_orders_by_month, diff):
-        assert_same_rows(*[report(table.read()).toArrow().to_pylist() for table in (paged, whole)])
+    stored = spark.read.parquet(*table.folders())
+    assert stored.schema.simpleString() == NESTED_ORDER.simpleString()
+    assert rows_of(stored, "orderkey", "size(items)", "totalprice") == [
+        (100.0, 100_007, 300.5),
+        (101.0, 0, None),
+        (102.0, 0, 50.0),
+    ]
+    assert stored.where("items.linenumber = sequence(0L, 100006L)").count() == 1

@@ -2,18 +2,12 @@ import random
 
 import pytest
 
-from orderloom.operators.nesting import (
-    cogroup,
-    find_crowded_keys,
-    flatten,
-    list_lengths,
-    nest,
-    nest_in_pages,
-)
+from orderloom.operators.nesting import cogroup, flatten, list_lengths, nest, nest_owned
 from tests.comparing import rows_of
 
 
-def test_each_parent_row_gets_its_whole_sorted_list(spark):
+@pytest.mark.parametrize("nest", [nest, nest_owned])
+def test_each_parent_row_gets_its_whole_sorted_list(spark, nest):
     parents = spark.createDataFrame([(key, "x") for key in (1, 1, 2, None)], "key int, kids string")
     children = [(1, 10), (1, 2), (1, 2), (1, None), (3, 0), (None, 0)]
     nested = nest(parents, spark.createDataFrame(children, "key int, n int"), "key", "kids")
@@ -32,9 +26,8 @@ def test_cogroup_keeps_the_keys_of_every_side(spark):
     ]
 
 
-@pytest.mark.parametrize("page_size", [7, 1000])
-def test_pages_hold_the_same_children_in_the_same_order(spark, many_tasks, page_size):
-    draw = random.Random(page_size)
+def test_flattening_gives_back_the_children_in_order(spark, many_tasks):
+    draw = random.Random(7)
     # Key 1 has many children, key 2 many identical ones, and key 3 many parents but no child.
     parent_keys = [1, 1, 2, *[3] * 9, 4, 5]
     child_rows = [(draw.choice([1, 1, 1, 4, 6]), draw.choice([None, *range(9)])) for _ in range(40)]
@@ -42,16 +35,13 @@ def test_pages_hold_the_same_children_in_the_same_order(spark, many_tasks, page_
     parents = spark.createDataFrame([(key,) for key in parent_keys], "key int")
     children = spark.createDataFrame(child_rows, "key int, n int")
 
-    crowded = find_crowded_keys([parents, children], "key", page_size)
-    paged = nest_in_pages(parents, children, "key", "kids", crowded, page_size)
+    nested = nest_owned(parents, children, "key", "kids")
 
     def list_of(key):
         return sorted((n for k, n in child_rows if k == key), key=lambda n: (n is not None, n))
 
     flat = [(k, *kid) for k in parent_keys for kid in list(enumerate(list_of(k))) or [(None, None)]]
-    assert rows_of(flatten(paged, "kids", "position")) == sorted(flat, key=repr)
-    assert rows_of(list_lengths(paged, "key", "kids", "n")) == [
+    assert rows_of(flatten(nested, "kids", "position")) == sorted(flat, key=repr)
+    assert rows_of(list_lengths(nested, "kids", "n")) == [
         (key, len(list_of(key))) for key in parent_keys
     ]
-    assert paged.selectExpr("max(size(kids))").first()[0] <= page_size
-    assert ("page_start" in paged.columns) == (page_size == 7)

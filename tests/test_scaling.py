@@ -7,12 +7,14 @@ import pytest
 
 from orderloom.operators import queries as operators
 from orderloom.operators.joins import enrich, lookup
-from orderloom.operators.nesting import find_crowded_keys, nest, nest_in_pages
+from orderloom.operators.nesting import nest, nest_owned
 from orderloom.plans.enrichment import enriched_items
 from orderloom.plans.nested_load import build_nested_orders
 from orderloom.plans.projections import item_fields
 from orderloom.plans.screening import Screening
+from orderloom.plans.typed_load import TYPED_TABLES, build_typed_orders
 from orderloom.reports import queries as reports
+from orderloom.reports.customers import monthly_statements
 from orderloom.runtime.scratch import scratch_folder, shared_root
 from orderloom.schemas.source import ITEM
 from orderloom.sources.delimited import quoted_field_lists, split_fields
@@ -54,17 +56,39 @@ def test_a_hot_key_is_split_over_tasks(spark, everything_is_large, join):
     assert "skew=true" in final_plan(join(left, right))
 
 
-@pytest.mark.parametrize("hot_side", ["parents", "children"])
-def test_no_task_gets_all_of_a_crowded_key(spark, everything_is_large, many_tasks, hot_side):
-    many = spark.range(0, 6000, 1, 6).selectExpr("0L AS key", "md5(string(id)) AS text")
-    few = spark.range(3).selectExpr("id AS key", "id AS number")
-    parents, children = (many, few) if hot_side == "parents" else (few, many)
-    crowded = find_crowded_keys([parents, children], "key", page_size=100)
+def shuffle_keys(plan):
+    """The first key of each hash shuffle, from the last to run to the first."""
+    return re.findall(r"- Exchange hashpartitioning\(\W*(\w+)", plan)
 
-    nested = nest_in_pages(parents, children, "key", "kids", crowded, page_size=100)
 
-    rows = nested.selectExpr("*", "spark_partition_id() AS task").collect()
-    assert len({row.task for row in rows if row.key == 0}) >= 4
+def test_children_without_a_parent_never_reach_a_list(spark, everything_is_large):
+    children = spark.range(100).selectExpr("id % 7 AS key", "id AS n")
+    plan = final_plan(nest_owned(spark.range(3).toDF("key"), children, "key", "kids"))
+    assert "Inner" in plan[plan.index("partial_collect_list") :]
+    assert "Exchange" not in plan[plan.index("collect_list") : plan.index("Inner")]
+
+
+def test_the_loads_keep_to_their_number_of_shuffles(spark, everything_is_large, small_dir):
+    nested = build_nested_orders(Screening(read_sources(spark, small_dir)))
+    assert len(shuffle_keys(final_plan(nested))) <= 20
+
+    typed, _ = build_typed_orders({name: read_table(spark, small_dir, name) for name in TYPED_TABLES})
+    plan = final_plan(typed)
+    assert len(shuffle_keys(plan)) <= 12 and "SortAggregate" not in plan
+
+
+def test_a_busy_customers_orders_are_sorted_by_day_first(spark, many_tasks, small_dir):
+    orders = spark.range(6000).selectExpr(
+        "IF(id % 3 = 0, 3, id) AS custkey",
+        "-id - 1 AS orderkey",
+        """concat('"2024-1-', 31 - id % 31, '"') AS orderdate""",
+        "'1' AS totalprice",
+    )
+    statements = monthly_statements(orders, read_table(spark, small_dir, ITEM))
+    assert re.search(r"(?s)\(custkey#\w+, order_month#.*\(custkey#\w+, day#", final_plan(statements))
+    (busiest,) = statements.where("custkey = 3").collect()
+    listed = [(order.orderdate.day, order.orderkey) for order in busiest.orders]
+    assert listed == sorted((31 - n % 31, -n - 1) for n in range(0, 6000, 3))
 
 
 def test_items_of_a_hot_offer_are_split_over_tasks(spark, everything_is_large, small_dir):
