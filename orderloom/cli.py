@@ -18,7 +18,6 @@ from orderloom.plans.nested_load import load_nested_orders, monthly_orders
 from orderloom.plans.screening import FaultySourceError, Screening
 from orderloom.runtime.session import start_session
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, ORDER, REGION
-from orderloom.sinks import views
 from orderloom.sinks.table import Table
 from orderloom.sinks.text import export_json_lines
 from orderloom.sources.database import Database
@@ -60,7 +59,7 @@ def _location(spark: SparkSession, table: str) -> str:
 def _announce(table: Table, output: str) -> None:
     """Say where the table is and, if it was asked for by name, give the catalog that name."""
     if _TABLE_NAME.fullmatch(output):
-        views.publish_view(table.spark, output, f"SELECT * FROM {views.table_as_relation(table)}")
+        table.register(output)
     print(f"Published version {table.version()} of {table.location}")
 
 
@@ -74,7 +73,9 @@ def _sources(spark: SparkSession, options: Options) -> Screening:
 def _load(spark: SparkSession, options: Options) -> None:
     """Build the nested order table, and create or replace it."""
     location, sources = _location(spark, options.output), _sources(spark, options)
-    table = load_nested_orders(sources, location, options.strict, options.by_day)
+    table = load_nested_orders(
+        sources, location, options.strict, options.by_day, options.format, dict(options.option)
+    )
     _announce(table, options.output)
 
 
@@ -129,9 +130,9 @@ def _sample(spark: SparkSession, options: Options) -> None:
 
 
 def _export(spark: SparkSession, options: Options) -> None:
-    """Write a published table as lines of JSON, and print the folder that holds them."""
-    rows = Table(spark, _location(spark, options.input)).read()
-    print(*export_json_lines(rows, options.output).folders())
+    """Write a published table as lines of JSON, in place of the last export."""
+    export_json_lines(Table(spark, _location(spark, options.input)).read(), options.output)
+    print(f"Exported to {options.output}")
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -177,12 +178,16 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_settings(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    command.add_argument(
+        flag, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=purpose
+    )
+
+
 def _add_common(command: argparse.ArgumentParser, reads: str, writes: str) -> None:
     command.add_argument("--input", required=True, help=reads)
     command.add_argument("--output", required=True, help=writes)
-    command.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
-    )
+    _add_settings(command, "--conf", "a Spark setting")
 
 
 def _add_load_options(command: argparse.ArgumentParser) -> None:
@@ -215,6 +220,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(load)
     load.add_argument("--strict", action="store_true", help="fail on any faulty row")
     load.add_argument("--by-day", action="store_true", help="partition the table by order date")
+    load.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
+    _add_settings(load, "--option", "for Spark's writer")
 
     add("load-typed", _load_typed, folder)
     _add_load_options(add("upsert", _upsert, prefix))
@@ -231,9 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--spread-over", type=int, help="deal each file's lines to so many tasks")
 
     extract = add("extract", _extract, "JDBC URL", folder)
-    extract.add_argument(
-        "--property", type=_setting, action="append", default=[], help="for JDBC, as NAME=VALUE"
-    )
+    _add_settings(extract, "--property", "for JDBC")
     extract.add_argument("--connections", type=int, default=Database.connections, help="per table")
     extract.add_argument("--quote", default=Database.quote, help="the database's quote for names")
 

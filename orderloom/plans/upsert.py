@@ -27,7 +27,7 @@ def upsert_orders(sources: Screening, location: str) -> DataFrame:
     Returns each row of the merged table with its `action`: kept, updated or inserted.
     """
     before = Table(sources.spark, location).snapshot() or Snapshot(NESTED_ORDER, MONTH, {})
-    table = Table(sources.spark, location, NESTED_ORDER, before.partition_by)
+    table = Table(sources.spark, location, NESTED_ORDER, before.partition_by, before.file_format)
     quarantine = quarantine_of(table)
     orders = order_fields(sources.accepted(ORDER))
     dated = orders.selectExpr("CAST(orderkey AS DOUBLE) AS orderkey", "orderdate").distinct()

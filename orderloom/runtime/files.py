@@ -59,6 +59,27 @@ def write_text_once(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Make the file `source` the content of `target` in one step, whether or not that exists."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = (hadoop.Path(qualified(spark, location)) for location in (source, target))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
+
+
+def write_empty(spark: SparkSession, location: str) -> None:
+    system, path = _resolve(spark, location)
+    system.create(path, True).close()
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def make_session_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """Create a uniquely named folder under `parent` that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -71,7 +92,7 @@ def make_session_folder(spark: SparkSession, parent: str, purpose: str) -> str:
 @contextmanager
 def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a uniquely named folder under `parent`, and remove it when the block ends."""
-    folder = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    folder = f"{parent.rstrip('/')}/_{uuid.uuid4().hex}"
     system, path = _resolve(spark, folder)
     system.mkdirs(path)
     try:

@@ -12,32 +12,32 @@ from orderloom.schemas.source import ORDER_VERSION
 from orderloom.schemas.warehouse import NESTED_ORDER
 from orderloom.sinks import views
 from orderloom.sinks.table import Table
-from orderloom.sinks.text import export_json_lines
+from orderloom.sinks.text import export_json_lines, read_json_lines
 from orderloom.sources.parquet import read_table
 
 
 def reporting_view(spark: SparkSession, data_dir: str, name: str = "order_items") -> DataFrame:
-    """Publish the dashboard's view, with one row per item, over the warehouse table."""
+    """Publish the dashboard's view, with one row per item, which follows the warehouse table."""
     location = f"{data_dir}/warehouse_orders"
     if files.exists(spark, f"{location}.parquet"):
         nested = views.files_as_relation(spark, f"{location}.parquet")
     else:
-        nested = views.table_as_relation(Table(spark, location))
+        nested = Table(spark, location).register(f"{name}_source")
     return views.publish_reporting_view(spark, name, nested)
 
 
 def export_orders_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the warehouse table as one line of JSON per order, and list the exported items."""
-    orders = read_table(spark, data_dir, "warehouse_orders")
-    export = export_json_lines(orders, scratch_folder(spark, "order-export"), NESTED_ORDER)
-    return flatten_orders(export.read())
+    folder = scratch_folder(spark, "order-export")
+    export_json_lines(read_table(spark, data_dir, "warehouse_orders"), folder, NESTED_ORDER)
+    return flatten_orders(read_json_lines(spark, folder, NESTED_ORDER))
 
 
 def write_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order versions as lines of JSON, with exact decimals and microseconds."""
-    versions = read_table(spark, data_dir, "purchase_orders")
-    export = export_json_lines(versions, scratch_folder(spark, "version-export"), ORDER_VERSION)
-    return export.read()
+    folder = scratch_folder(spark, "version-export")
+    export_json_lines(read_table(spark, data_dir, "purchase_orders"), folder, ORDER_VERSION)
+    return read_json_lines(spark, folder, ORDER_VERSION)
 
 
 def write_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ make up the table:
 
     <location>/data/table_write=<id>/[<partition column>=<value>/]part-...
     <location>/commits/00000007.json
+    <location>/names/<a name in the catalog, which every commit points at its rows>
 
 Nothing is ever deleted, so running readers are safe; `obsolete_folders` tells a retention policy
 what is no longer needed. A table is meant to have one writing job at a time.
@@ -24,6 +25,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from orderloom.operators.conform import conform
 from orderloom.operators.rows import pick
 from orderloom.runtime import files
+from orderloom.sinks import views
 
 WRITE = "table_write"
 _UNPARTITIONED = ""
@@ -42,6 +44,7 @@ class Snapshot:
     writes: Mapping[str, str]
     notes: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
+    file_format: str = "parquet"
 
     def partition_name(self, value: Any) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
@@ -53,10 +56,10 @@ class Snapshot:
 
 
 class Table:
-    """A table at `location`. Readers need give nothing more, except a format other than Parquet.
+    """A table at `location`. Readers need give nothing more.
 
     Written rows are conformed to `schema` if one is declared, and laid out by the date or integer
-    column `partition_by` if one is named. `options` go to Spark's file reader and writer.
+    column `partition_by` if one is named. `file_format` and `options` go to Spark's writer.
     """
 
     def __init__(
@@ -117,8 +120,8 @@ class Table:
         folders = self._folders(snapshot, partitions)
         if not folders:
             return self.spark.createDataFrame([], snapshot.schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(snapshot.schema)
-        rows = reader.options(basePath=f"{self.location}/data", **self.options).load(folders)
+        reader = self.spark.read.format(snapshot.file_format).schema(snapshot.schema)
+        rows = reader.options(basePath=f"{self.location}/data").load(folders)
         return pick(rows, snapshot.schema.names)
 
     def folders(self) -> list[str]:
@@ -131,6 +134,13 @@ class Table:
         data = f"{self.location}/data"
         return [f"{data}/{name}" for name in files.list_names(self.spark, data) if name not in used]
 
+    def register(self, name: str) -> str:
+        """Give the table a name in the catalog that follows its commits; returns it as SQL."""
+        if name not in self._names():
+            files.write_text_once(self.spark, f"{self.location}/names/{name}", "")
+        views.point_at(name, self)
+        return views.identifier(name)
+
     def stage(self, rows: DataFrame, cluster: bool = True) -> Snapshot:
         """Write rows to a new folder, where no reader sees them until they are committed.
 
@@ -154,7 +164,8 @@ class Table:
         if column:
             names = files.list_names(self.spark, folder)
             partitions = [name for name in names if name.startswith(f"{column}=")]
-        return Snapshot(schema, column, dict.fromkeys(partitions, write))
+        writes = dict.fromkeys(partitions, write)
+        return Snapshot(schema, column, writes, file_format=self.file_format)
 
     def publish(self, staged: Snapshot, notes: Mapping[str, Any] | None = None) -> None:
         """Make staged rows the whole table."""
@@ -185,6 +196,8 @@ class Table:
             base = self.snapshot(based_on) or replace(staged, writes={})
             if base.partition_by != staged.partition_by:
                 raise ValueError(f"{self.location} is not partitioned by {staged.partition_by}")
+            if base.file_format != staged.file_format:
+                raise ValueError(f"{self.location} is not stored as {staged.file_format}")
             kept = {name: write for name, write in base.writes.items() if name not in replaced}
             added = [f for f in staged.schema if f.name not in base.schema.names]
             self._commit(
@@ -194,6 +207,7 @@ class Table:
                     {**kept, **staged.writes},
                     {**base.notes, **(notes or {})},
                     base.version + 1,
+                    base.file_format,
                 )
             )
 
@@ -215,6 +229,12 @@ class Table:
     def _commit(self, snapshot: Snapshot) -> None:
         commit = {**vars(snapshot), "schema": snapshot.schema.jsonValue()}
         files.write_text_once(self.spark, self._commit_file(snapshot.version), json.dumps(commit))
+        for name in self._names():
+            if views.points_at(name, self):
+                views.point_at(name, self)
+
+    def _names(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.location}/names")
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/commits/{version:08d}.json"

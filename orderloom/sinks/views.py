@@ -1,12 +1,25 @@
 """Giving tables names in the catalog, where dashboards and SQL users find them."""
 
+from __future__ import annotations
+
+from typing import TYPE_CHECKING
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.functions.names import quoted
 from orderloom.operators.grouping import other_columns
 from orderloom.runtime import files
 from orderloom.schemas.warehouse import ITEM_POSITION, ITEMS
-from orderloom.sinks.table import Table
+
+if TYPE_CHECKING:
+    from orderloom.sinks.table import Table
+
+
+def identifier(name: str) -> str:
+    """How SQL refers to a name, which may be qualified by a database."""
+    return ".".join(map(quoted, name.split(".")))
 
 
 def files_as_relation(spark: SparkSession, location: str, file_format: str = "parquet") -> str:
@@ -26,8 +39,18 @@ def table_as_relation(table: Table) -> str:
             for field in snapshot.schema
         )
 
+    def written_rows(write: str) -> str:
+        folder = f"{table.location}/data/{write}"
+        if snapshot.file_format != "json":
+            return files_as_relation(table.spark, folder, snapshot.file_format)
+        # JSON doesn't carry its types, and they must not be guessed.
+        record = StructType([f for f in snapshot.schema if f.name != snapshot.partition_by])
+        parsed = f"inline(array(from_json(value, '{record.simpleString()}')))"
+        partition = f", {quoted(snapshot.partition_by)}" if snapshot.partition_by else ""
+        return f"(SELECT {parsed}{partition} FROM {files_as_relation(table.spark, folder, 'text')})"
+
     def current_rows(write: str) -> str:
-        source = files_as_relation(table.spark, f"{table.location}/data/{write}", table.file_format)
+        source = written_rows(write)
         stored = table.spark.sql(f"SELECT * FROM {source}").columns
         if not snapshot.partition_by:
             return f"SELECT {columns(stored)} FROM {source}"
@@ -41,10 +64,29 @@ def table_as_relation(table: Table) -> str:
 
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Create the view `name`, which may be qualified by a database, or point it at a new query."""
-    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(quoted, name.split('.')))} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier(name)} AS {query}")
     return spark.table(name)
 
 
+def point_at(name: str, table: Table) -> None:
+    """Make `name` a view of the table's current commit."""
+    table.spark.sql(
+        f"CREATE OR REPLACE VIEW {identifier(name)} COMMENT '{_description(table)}' "
+        f"AS SELECT * FROM {table_as_relation(table)}"
+    )
+
+
+def points_at(name: str, table: Table) -> bool:
+    """Whether this session's catalog has `name`, and has not given it to another table since."""
+    catalog = table.spark.catalog
+    known = catalog.tableExists(identifier(name))
+    return known and catalog.getTable(identifier(name)).description == _description(table)
+
+
+def _description(table: Table) -> str:
+    return f"The current rows of {quote(files.qualified(table.spark, table.location), safe='/:')}"
+
+
 def publish_reporting_view(spark: SparkSession, name: str, nested: str) -> DataFrame:
     """Publish the dashboard's feed over the SQL relation `nested`: one row per item.
 

@@ -14,6 +14,7 @@ from orderloom.plans.screening import FaultySourceError, Screening
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, OFFER, ORDER, SUPPLIER
 from orderloom.schemas.warehouse import NESTED_ORDER
 from orderloom.sinks.quarantine import quarantine_of
+from orderloom.sinks.queries import reporting_view
 from orderloom.sinks.table import Table
 from orderloom.sources.delimited import read_export
 from orderloom.sources.parquet import read_sources
@@ -122,6 +123,36 @@ def test_upsert_rewrites_only_the_days_that_change(run, table):
     assert table.folders()[:-1] == untouched and table.folders()[-1].endswith("=1996-05-06")
 
 
+def test_the_reporting_view_follows_later_loads(spark, tmp_path):
+    def run(command, export, lines=None):
+        prefix = write_export(tmp_path / export, lines)
+        assert main([command, "--input", prefix, "--output", f"{tmp_path}/warehouse_orders"]) == 0
+
+    def shown():
+        return rows_of(spark.table("live_items"), "int(orderkey)", "linenumber")
+
+    run("load", "first", LATER_LOAD)
+    reporting_view(spark, str(tmp_path), "live_items")
+    assert shown() == [(100, 77), (200, None)]
+    run("load", "second")
+    assert shown() == [(100, 1), (100, 10), (100, 2), (101, None), (102, 1)]
+    run("upsert", "third", LATER_LOAD)
+    assert shown() == [(100, 77), (101, None), (102, 1), (200, None)]
+
+
+@pytest.mark.parametrize("file_format, codec", [("orc", "zlib"), ("json", "deflate")])
+def test_a_load_takes_a_format_and_writer_options(spark, run, table, file_format, codec):
+    assert run("load", "--by-day", "--format", file_format, "--option", f"compression={codec}") == 0
+    suffixes = {frozenset(Path(file).suffixes[-2:]) for file in table.read().inputFiles()}
+    assert suffixes == {frozenset([f".{file_format}", f".{codec}"])}
+
+    name = table.register(f"orders_as_{file_format}")
+    assert run("upsert", lines=LATER_LOAD) == 0
+    assert line_numbers(table) == MERGED_ORDERS
+    assert spark.table(name).schema.simpleString() == NESTED_ORDER.simpleString()
+    assert rows_of(spark.table(name)) == rows_of(table.read())
+
+
 def test_backfill_does_not_replace_months_that_it_did_not_write(run, table):
     run("upsert")
     with pytest.raises(ValueError, match="another job"):
@@ -164,14 +195,14 @@ def test_backfill_takes_any_calendar_month(run, table):
     assert rows_of(progress, "year(order_month)", "loaded_by_run") == [(24, 1), (9999, 2)]
 
 
-def test_staged_files_feed_the_other_commands(spark, tmp_path, capsys):
+def test_staged_files_feed_the_other_commands(spark, tmp_path):
     staged, sample, orders, text = (str(tmp_path / name) for name in ("a", "b", "c", "d"))
     assert main(["stage", "--input", write_export(tmp_path / "in"), "--output", staged]) == 0
     assert main(["sample", "--input", staged, "--output", sample, "--lots", "256"]) == 0
     assert main(["backfill", "--source", "tables", "--input", sample, "--output", orders]) == 0
     assert line_numbers(Table(spark, orders)) == ORDERS
     assert main(["export", "--input", orders, "--output", text]) == 0
-    assert spark.read.text(capsys.readouterr().out.splitlines()[-1]).count() == len(ORDERS)
+    assert spark.read.text(text).count() == len(ORDERS)
 
 
 def test_typed_load_quarantines_parties_of_unknown_nations(awkward_dir, table):

@@ -86,11 +86,32 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, rows):
     assert untouched in reopened.folders() and touched not in reopened.folders()
 
 
-def test_an_export_has_one_record_per_line_and_replaces_the_last(tmp_path, rows):
-    export_json_lines(rows((9, "earlier")), str(tmp_path))
-    (folder,) = export_json_lines(rows((1, "é\n"), (None, "")), str(tmp_path)).folders()
-    text = "".join(file.read_text("utf-8") for file in sorted(Path(folder).glob("*.json")))
-    assert [json.loads(line) for line in text.splitlines()] == [
-        {"part": 1, "name": "é\n"},
-        {"part": None, "name": ""},
-    ]
+def test_an_export_has_one_record_per_line_and_replaces_the_last(spark, tmp_path, rows):
+    def records():
+        lines = spark.read.option("recursiveFileLookup", "true").text(str(tmp_path))
+        return [json.loads(line) for (line,) in rows_of(lines)]
+
+    export_json_lines(rows(*[(n, "earlier") for n in range(9)]).repartition(5), str(tmp_path))
+    export_json_lines(rows((1, "é\n"), (None, "")).repartition(2), str(tmp_path))
+    assert records() == [{"part": 1, "name": "é\n"}, {"part": None, "name": ""}]
+
+    with pytest.raises(PySparkException, match="boom"):
+        export_json_lines(rows((2, "x")).selectExpr("string(raise_error('boom'))"), str(tmp_path))
+    assert len(records()) == 2
+
+    (tmp_path / "notes.json").write_text('"not ours"')
+    export_json_lines(rows(), str(tmp_path))
+    assert records() == ["not ours"]
+
+
+def test_a_name_follows_commits_until_another_table_takes_it(spark, tmp_path, table, rows):
+    table.replace(rows((1, "first")))
+    table.register("followed")
+    Table(spark, table.location, partition_by="part").replace_partitions(rows((2, "second")), [2])
+    assert rows_of(spark.table("followed")) == [(1, "first"), (2, "second")]
+
+    other = Table(spark, str(tmp_path / "other"))
+    other.replace(rows((9, "other")))
+    other.register("followed")
+    table.replace(rows((3, "third")))
+    assert rows_of(spark.table("followed")) == [(9, "other")]
