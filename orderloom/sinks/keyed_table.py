@@ -1,66 +1,74 @@
-"""Tables that take changes by key, rewriting only the part that the changes touch."""
+"""Tables that take changes by key, at the cost of the changes rather than of the table."""
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.runtime import files
 from orderloom.sinks.table import Table
 
-BUCKET = "key_bucket"
-_LAYOUT = "bucket_layout"
+LAYER = "layer"
+
+# Layers below this size all count as equally large.
+_SMALL_LAYER_BYTES = 16 << 10
 
 
 class KeyedTable(Table):
-    """A table whose partition column `key_bucket` follows from the integer column `key`.
+    """A table that appends each batch of changes as a partition, a *layer*, and resolves on read.
 
-    Runs of `run_length` neighbouring keys share a bucket, and the runs take turns among `buckets`
-    buckets. Changes cluster on recent keys, so a merge rewrites a few buckets, where hashing would
-    touch them all. The layout is recorded with the table, and an existing table keeps its own.
+    `combine` reduces rows of `schema` to one per key. It must not matter in which order or in how
+    many steps it is given them. Whenever `fan_in` layers are of about one size, they are combined
+    into one. So a row is rewritten a logarithmic number of times, and readers meet few layers.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        key: str,
         schema: StructType,
-        buckets: int = 4096,
-        run_length: int = 1 << 18,
+        combine: Callable[[DataFrame], DataFrame],
+        fan_in: int = 10,
     ):
-        super().__init__(spark, location, schema, partition_by=BUCKET)
-        self.key = key
-        self._layout = self.notes().get(_LAYOUT, {"buckets": buckets, "run_length": run_length})
+        super().__init__(spark, location, schema, partition_by=LAYER)
+        self.combine = combine
+        self.fan_in = fan_in
 
-    def bucket(self) -> Column:
-        """The bucket of a row; null for a null key."""
-        run = F.floor(F.col(self.key) / self._layout["run_length"])
-        return F.pmod(run, F.lit(self._layout["buckets"])).cast("int")
+    def changes(self) -> DataFrame:
+        """The rows of all layers, among which a key may repeat."""
+        return self.read().drop(LAYER)
 
-    def buckets_of(self, rows: DataFrame) -> list[int | None]:
-        """The buckets that `rows` fall into, of which there is a fixed number."""
-        return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
+    def current(self) -> DataFrame:
+        """One row per key."""
+        return self.combine(self.changes())
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        notes: Mapping[str, Any] | None = None,
-        buckets: Sequence[int | None] | None = None,
-    ) -> None:
-        """Replace the touched buckets by what `combine` makes of their rows and `changes` together.
+    def merge(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Commit the combined `changes` with `notes`. No stored row is read for this."""
+        self._add_layer(changes, [], self.version(), notes)
+        while crowded := self._crowded_layers():
+            self.compact(crowded)
 
-        The result is committed with `notes`. Callers that know the touched `buckets` already can
-        save a pass over the changes.
-        """
+    def compact(self, layers: list[int] | None = None) -> None:
+        """Combine some layers, or else all, into one. The current rows don't change."""
         version = self.version()
-        buckets = self.buckets_of(changes) if buckets is None else buckets
-        stored = self.read(buckets, version).drop(BUCKET)
-        self.replace_partitions(
-            combine(stored.unionByName(changes)).withColumn(BUCKET, self.bucket()),
-            buckets,
-            {_LAYOUT: self._layout, **(notes or {})},
-            based_on=version,
-        )
+        layers = list(self._layer_sizes()) if layers is None else layers
+        self._add_layer(self.read(layers, version).drop(LAYER), layers, version)
+
+    def _add_layer(
+        self, rows: DataFrame, replaced: list[int], version: int, notes: Mapping | None = None
+    ) -> None:
+        layer = self.combine(rows).withColumn(LAYER, F.lit(version + 1))
+        self.replace_partitions(layer, [*replaced, version + 1], notes, version, cluster=False)
+
+    def _layer_sizes(self) -> dict[int, int]:
+        return {int(at.rpartition("=")[2]): files.size_of(self.spark, at) for at in self.folders()}
+
+    def _crowded_layers(self) -> list[int]:
+        alike = defaultdict(list)
+        for layer, size in self._layer_sizes().items():
+            alike[int(math.log(max(size / _SMALL_LAYER_BYTES, 1), self.fan_in))].append(layer)
+        return next((layers for layers in alike.values() if len(layers) >= self.fan_in), [])

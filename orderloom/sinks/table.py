@@ -181,6 +181,7 @@ class Table:
         partitions: Iterable[Any],
         notes: Mapping[str, Any] | None = None,
         based_on: int | None = None,
+        cluster: bool = True,
     ) -> None:
         """Make `rows` the contents of `partitions`, keep the rest, and add `notes`, in one commit.
 
@@ -188,7 +189,7 @@ class Table:
         `based_on` and the table has moved on since, the commit fails rather than lose that change.
         """
         partitions = list(partitions)
-        staged = self.stage(rows, cluster=len(partitions) > _FILES_PER_TASK)
+        staged = self.stage(rows, cluster and len(partitions) > _FILES_PER_TASK)
         replaced = {staged.partition_name(value) for value in partitions}
         if strays := sorted(set(staged.writes) - replaced):
             raise ValueError(f"The rows reach outside the partitions to replace: {strays}")

@@ -11,15 +11,12 @@ from orderloom.functions.dates import raw_item_delay
 from orderloom.functions.forms import DATE
 from orderloom.operators.rows import aggregates
 from orderloom.schemas.source import ITEM
-from orderloom.sinks.keyed_table import BUCKET, KeyedTable
+from orderloom.sinks.keyed_table import KeyedTable
 from orderloom.streaming.redelivery import first_deliveries
 from orderloom.streaming.running import Pace, landing_stream, start_merging
 
-_DAY_NUMBER = "day_number"
-_DAYS_PER_BUCKET = 366
-_DAILY_COUNTS = f"""
-    {_DAY_NUMBER} int, receiptdate date, shipmode string,
-    item_rows long, late_items long, worst_delay long
+_DAILY_COUNTS = """
+    receiptdate date, shipmode string, item_rows long, late_items long, worst_delay long
 """
 
 
@@ -40,7 +37,6 @@ def count_late_deliveries(
 
     def merge_batch(batch: DataFrame, note: Mapping[str, int]) -> None:
         counts = batch.where("delay IS NOT NULL").selectExpr(
-            f"unix_date(receiptdate) AS {_DAY_NUMBER}",
             "receiptdate",
             "shipmode",
             "1L AS item_rows",
@@ -54,16 +50,15 @@ def count_late_deliveries(
 
 def current_delivery_counts(spark: SparkSession, location: str) -> DataFrame:
     """Items, late items and the worst delay so far, for each day of receipt and shipping mode."""
-    return _daily_counts(spark, location).read().drop(_DAY_NUMBER, BUCKET)
+    return _daily_counts(spark, location).current()
 
 
 def _daily_counts(spark: SparkSession, location: str) -> KeyedTable:
-    schema = StructType.fromDDL(_DAILY_COUNTS)
-    return KeyedTable(spark, location, _DAY_NUMBER, schema, run_length=_DAYS_PER_BUCKET)
+    return KeyedTable(spark, location, StructType.fromDDL(_DAILY_COUNTS), _add_counts)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    days = counts.groupBy(_DAY_NUMBER, "receiptdate", "shipmode")
+    days = counts.groupBy("receiptdate", "shipmode")
     return days.agg(
         *aggregates(
             item_rows="sum(item_rows)", late_items="sum(late_items)", worst_delay="min(worst_delay)"

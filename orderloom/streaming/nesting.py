@@ -2,11 +2,10 @@
 
 The stored table has a row for every order key that either stream has brought. Items that come early
 wait in a row whose `has_order` is false, so they are committed with everything else and need no
-join state. Readers don't see them until the order arrives.
+join state. Readers don't see them until the order arrives. A batch writes only what it adds to each
+order, and the table puts an order's pieces together.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +16,7 @@ from orderloom.functions.forms import DATE, INT, NUMBER
 from orderloom.operators.grouping import other_columns
 from orderloom.operators.rows import aggregates, struct_of, union_all
 from orderloom.schemas.source import ITEM, ORDER
-from orderloom.sinks.keyed_table import BUCKET, KeyedTable
+from orderloom.sinks.keyed_table import KeyedTable
 from orderloom.streaming.redelivery import first_deliveries
 from orderloom.streaming.running import Pace, landing_stream, start_merging
 
@@ -52,20 +51,16 @@ def nest_arriving_orders(
         F.array(struct_of(other_columns(items, "orderkey"))).alias("items"),
     )
     table = _stored_orders(spark, location)
-
-    def merge_batch(arrivals: DataFrame, note: Mapping[str, int]) -> None:
-        table.merge(arrivals, _one_row_per_order, note)
-
-    return start_merging(union_all([orders, listed]), table, merge_batch, pace)
+    return start_merging(union_all([orders, listed]), table, table.merge, pace)
 
 
 def current_nested_orders(spark: SparkSession, location: str) -> DataFrame:
     """The orders that have arrived so far, each with its earliest date and its items."""
-    return _stored_orders(spark, location).read().where("has_order").drop("has_order", BUCKET)
+    return _stored_orders(spark, location).current().where("has_order").drop("has_order")
 
 
 def _stored_orders(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, "orderkey", StructType.fromDDL(_STORED_ORDER))
+    return KeyedTable(spark, location, StructType.fromDDL(_STORED_ORDER), _one_row_per_order)
 
 
 def _one_row_per_order(pieces: DataFrame) -> DataFrame:

@@ -1,68 +1,77 @@
 """Keeping each customer's open orders current from a stream of order versions.
 
-A new version can close an order or move it to another customer, and an earliest due date can't be
-subtracted again. So the book is derived in three steps, each of which can safely be repeated:
-
-    <location>/latest_versions   every order's latest version, in buckets of order numbers
-    <location>/subtotals         for each such bucket, its customers' open orders
-    <location>                   the book: the subtotals added up
+    <location>        every order's latest version, and the stream's progress
+    <location>/book   each customer's latest entry
 
-A batch redoes the first two only for the buckets that it touches. The subtotals cover just the open
-orders, so the history of closed ones is never read again.
+A new version can close an order or move it to another customer, and an earliest due date can't be
+subtracted again. So a batch works out the entries of the customers that it touches anew, and appends
+just those. That step can safely be repeated, and the batch's versions are committed after it.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.operators.rows import aggregates
-from orderloom.plans.order_changes import latest_versions, merge_versions
+from orderloom.operators.grouping import last_per_key
+from orderloom.operators.rows import aggregates, union_all
+from orderloom.plans.order_changes import VERSION_ORDER, latest_versions, merge_versions
 from orderloom.schemas.source import ORDER_VERSION
-from orderloom.sinks.keyed_table import BUCKET
-from orderloom.sinks.table import Table
-from orderloom.streaming.running import Pace, landing_stream, start_merging
+from orderloom.sinks.keyed_table import KeyedTable
+from orderloom.streaming.running import LAST_BATCH, Pace, landing_stream, start_merging
 
 OPEN_STATUSES = ("draft", "confirmed", "shipped")
 
-_BOOK_ENTRY = "customer_id long, open_orders long, open_total decimal(24,2), next_due timestamp_ntz"
+_BOOK_ENTRY = """
+    customer_id long, open_orders long, open_total decimal(24,2), next_due timestamp_ntz, batch long
+"""
 
 
 def maintain_order_book(
     spark: SparkSession, landing: str, location: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Bring the order book at `location` up to date after each batch of versions that lands."""
-    latest = latest_versions(spark, f"{location}/latest_versions")
-    subtotals = Table(spark, f"{location}/subtotals", partition_by=BUCKET)
-    book = _book(spark, location)
+    latest, book = latest_versions(spark, location), _book(spark, location)
 
     def merge_batch(versions: DataFrame, note: Mapping[str, int]) -> None:
-        buckets = latest.buckets_of(versions)
-        merge_versions(latest, versions, buckets=buckets)
-        open_orders = latest.read(buckets).where(F.col("status").isin(*OPEN_STATUSES))
-        entries = open_orders.selectExpr(
-            "*", "1 AS open_orders", "total AS open_total", "due_date AS next_due"
-        )
-        subtotals.replace_partitions(_add_up(entries, BUCKET, "customer_id"), buckets)
-        book.replace(_add_up(subtotals.read(), "customer_id"), note)
+        entries = _touched_entries(latest.changes(), versions)
+        book.merge(entries.withColumn("batch", F.lit(note[LAST_BATCH])))
+        merge_versions(latest, versions, note)
 
     arriving = landing_stream(spark, landing, ORDER_VERSION, pace)
-    return start_merging(arriving, book, merge_batch, pace)
+    return start_merging(arriving, latest, merge_batch, pace)
 
 
 def current_order_book(spark: SparkSession, location: str) -> DataFrame:
     """Count, value and next due date of the open orders of each customer that has any."""
-    return _book(spark, location).read()
+    return _book(spark, location).current().where("open_orders > 0").drop("batch")
+
 
+def _book(spark: SparkSession, location: str) -> KeyedTable:
+    newest = partial(last_per_key, key="customer_id", order_by=["batch"])
+    return KeyedTable(spark, f"{location}/book", StructType.fromDDL(_BOOK_ENTRY), newest)
 
-def _book(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, StructType.fromDDL(_BOOK_ENTRY))
 
+def _touched_entries(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The entry of every customer with whom one of the batch's orders is or was open."""
+    used = ("po", *VERSION_ORDER, "customer_id", "status", "total", "due_date")
+    versions = stored.select(*used).union(batch.select(*used))
+    is_open = F.col("status").isin(*OPEN_STATUSES)
+    # In a struct, the null customer matches itself.
+    ever_open = versions.where(is_open).select("po", F.struct("customer_id").alias("customer"))
+    touched = ever_open.join(batch.select("po"), "po", "left_semi").select("customer").distinct()
+    their_orders = ever_open.join(touched, "customer", "left_semi").select("po")
 
-def _add_up(entries: DataFrame, *by: str) -> DataFrame:
+    current = last_per_key(versions.join(their_orders, "po", "left_semi"), "po", VERSION_ORDER)
+    marks = touched.selectExpr("customer.customer_id", "true AS touched")
     totals = aggregates(
-        open_orders="sum(open_orders)", open_total="sum(open_total)", next_due="min(next_due)"
+        open_orders="count(po)",
+        open_total="sum(total)",
+        next_due="min(due_date)",
+        touched="bool_or(touched)",
     )
-    return entries.groupBy(*by).agg(*totals)
+    entries = union_all([current.where(is_open), marks]).groupBy("customer_id").agg(*totals)
+    return entries.where("touched").drop("touched")

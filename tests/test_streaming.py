@@ -195,3 +195,27 @@ def test_the_order_book_follows_moves_closures_and_late_versions(
     die_after_next_commit("order-book")
     catch_up("order-book")
     assert book() == [(7, 1, Decimal("1.50"), 9), (None, 1, Decimal("1.50"), 4)]
+
+
+def test_a_batch_writes_only_the_orders_and_entries_that_it_touches(spark, location, land, catch_up):
+    land(ORDER_VERSION, *[version(po, po, po % 500, "draft") for po in range(2000)])
+    catch_up("order-book")
+    land(ORDER_VERSION, version(2001, 3, 499, "draft"), version(2002, 1700, 200, "closed"))
+    catch_up("order-book")
+
+    assert rows_of(Table(spark, location).read([2]), "po") == [(1700,), (3,)]
+    entries = Table(spark, f"{location}/book").read([2])
+    assert rows_of(entries, "customer_id", "open_orders") == [(200, 3), (3, 3), (499, 5)]
+    assert rows_of(order_book.current_order_book(spark, location), "sum(open_orders)") == [(1999,)]
+
+
+def test_a_late_item_does_not_rewrite_the_other_orders(spark, tmp_path, location, land, catch_up):
+    land(ORDER.schema, *[{"orderkey": key} for key in range(1000)], folder="orders")
+    land(ITEM.schema, *[item(key, 5) for key in range(1000)])
+    catch_up("nest", "--orders", f"{tmp_path}/orders")
+    land(ITEM.schema, item(3, 1), item(900, 9))
+    catch_up("nest", "--orders", f"{tmp_path}/orders")
+
+    assert Table(spark, location).read([2]).count() == 2
+    grown = nesting.current_nested_orders(spark, location).where("size(items) > 1")
+    assert rows_of(grown, "orderkey", "items.linenumber") == [(3, [1, 5]), (900, [5, 9])]

@@ -72,18 +72,20 @@ def test_versions_count_up_from_an_absent_table(spark, table, rows):
         assert empty.columns == ["part", "name"] and empty.count() == 0
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, rows):
-    first = rows((1, "a"), (25, "b"))
-    created = KeyedTable(spark, str(tmp_path), "part", first.schema, run_length=10)
-    assert created.read().count() == 0
-    created.merge(first, lambda together: together)
-    reopened = KeyedTable(spark, str(tmp_path), "part", first.schema)
-    untouched, touched = reopened.folders()
-
-    reopened.merge(rows((25, "b"), (27, "c")), lambda together: together.distinct())
-
-    assert rows_of(reopened.read()) == [(1, "a", 0), (25, "b", 2), (27, "c", 2)]
-    assert untouched in reopened.folders() and touched not in reopened.folders()
+def test_small_layers_are_combined_and_a_large_one_is_left_alone(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), rows().schema, lambda rows: rows.distinct(), fan_in=3)
+    assert table.current().count() == 0
+    table.merge(spark.range(20_000).selectExpr("id AS part", "md5(string(id)) AS name"), {"a": 1})
+    (large,) = table.folders()
+
+    for layers, name in zip([2, 3, 2], "bcb"):
+        table.merge(rows((-1, name), (-1, name)), {name: 2})
+        assert len(table.folders()) == layers and large in table.folders()
+    assert rows_of(table.current().where("part < 0")) == [(-1, "b"), (-1, "c")]
+
+    table.compact()
+    assert len(table.folders()) == 1 and table.read().count() == 20_002
+    assert table.notes() == {"a": 1, "b": 2, "c": 2}
 
 
 def test_an_export_has_one_record_per_line_and_replaces_the_last(spark, tmp_path, rows):
