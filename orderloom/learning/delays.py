@@ -31,9 +31,9 @@ _CATEGORIES = ("shipmode", "priority", "order_month")
 _NUMBERS = ("lead_days", "lead_unknown", "size", *[f"{key}_record" for key in _TRACKED])
 _CATEGORY_SLOTS = 1024
 
-# Longer spans are nearly always typing errors, and would pull a linear model far off.
-_PLAUSIBLE_DELAY = 45
-_PLAUSIBLE_LEAD = 120
+# In days. Longer spans are nearly always typing errors, and would pull a linear model far off.
+PLAUSIBLE_DELAY = 45
+PLAUSIBLE_LEAD = 120
 
 # A track record starts out as this many average deliveries, so that a few don't make a reputation.
 _PRIOR_DELIVERIES = 10
@@ -49,10 +49,13 @@ _PROBABILITY_DECIMALS = 6
 _DAY_DECIMALS = 2
 
 
-def known_at_ordering(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each item with a readable promise: what was known when it was ordered, and its `delay`.
+def known_at_ordering(
+    items: DataFrame, orders: DataFrame, max_lead: int = PLAUSIBLE_LEAD
+) -> DataFrame:
+    """Each item with what was known when it was ordered, and its `delay`.
 
-    The delay is the only column that depends on anything that happened later.
+    The delay is the only column that depends on anything that happened later. A promise for more
+    than `max_lead` days after the order, or for before it, counts as one of unknown lead time.
     """
     placed = per_key(
         orders,
@@ -67,11 +70,12 @@ def known_at_ordering(items: DataFrame, orders: DataFrame) -> DataFrame:
         NUMBER.read("l_quantity").alias("quantity"),
         "l_shipmode",
         raw_item_delay().alias("delay"),
-    ).where("commitdate IS NOT NULL")
+    )
     lead = "datediff(commitdate, orderdate)"
-    plausible = f"{lead} BETWEEN 0 AND {_PLAUSIBLE_LEAD}"
+    plausible = f"{lead} BETWEEN 0 AND {max_lead}"
     return promised.join(placed, "orderkey", "left").selectExpr(
         *ITEM_IDENTITY,
+        "orderdate",
         "commitdate",
         "delay",
         "upper(trim(l_shipmode)) AS shipmode",
@@ -89,16 +93,22 @@ def split_at(facts: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:
     return facts.where(earlier & F.isnotnull("delay")), facts.where(~earlier)
 
 
-def train_lateness(history: DataFrame, location: str) -> None:
-    """Learn the probability of a late arrival, and save the model to a new location."""
+def train_lateness(history: DataFrame, location: str, max_delay: int = PLAUSIBLE_DELAY) -> None:
+    """Learn the probability of a late arrival, and save the model to a new location.
+
+    In training, a delay beyond `max_delay` days either way counts as that many.
+    """
     estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, family="binomial")
-    _train(history, "IF(delay < 0, 1D, 0D)", estimator, location)
+    _train(history, "IF(delay < 0, 1D, 0D)", estimator, location, max_delay)
 
 
-def train_delay(history: DataFrame, location: str) -> None:
-    """Learn the delay in days, in one pass of least squares, and save it to a new location."""
+def train_delay(history: DataFrame, location: str, max_delay: int = PLAUSIBLE_DELAY) -> None:
+    """Learn the delay in days, in one pass of least squares, and save it to a new location.
+
+    In training, a delay beyond `max_delay` days either way counts as that many.
+    """
     estimator = LinearRegression(regParam=1e-3, solver="normal")
-    _train(history, "CAST(delay AS DOUBLE)", estimator, location)
+    _train(history, "CAST(delay AS DOUBLE)", estimator, location, max_delay)
 
 
 def predict_lateness(facts: DataFrame, location: str) -> DataFrame:
@@ -115,9 +125,11 @@ def predict_delay(facts: DataFrame, location: str) -> DataFrame:
     return _score(facts, location).select(*ITEM_IDENTITY, "delay", predicted)
 
 
-def _train(history: DataFrame, label: str, estimator: Estimator, location: str) -> None:
-    clipped = F.expr(f"greatest(least(delay, {_PLAUSIBLE_DELAY}), -{_PLAUSIBLE_DELAY})")
-    used = history.withColumn("delay", clipped).drop("orderkey", "l_linenumber", "commitdate")
+def _train(
+    history: DataFrame, label: str, estimator: Estimator, location: str, max_delay: int
+) -> None:
+    clipped = history.withColumn("delay", F.expr(f"greatest(least(delay, {max_delay}), -{max_delay})"))
+    used = clipped.drop("orderkey", "l_linenumber", "orderdate", "commitdate")
     history = materialize(union_all([used, history.sparkSession.sql(_EVEN_ODDS)]), "deliveries")
     usual = history.select(F.avg("delay")).first()[0]
 

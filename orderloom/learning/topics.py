@@ -1,36 +1,41 @@
 """Discovering what comments keep talking about.
 
 A comment is a handful of words about one thing, which is too little for a model that mixes topics
-within a text. Comments are clustered instead, by their TF-IDF vectors scaled to length one.
+within a text. Comments are clustered instead, by their TF-IDF vectors scaled to length one. Words are
+hashed into these, so every word counts, however many there are.
+
+    <location>/clusters    Spark ML pipeline
+    <location>/themes      Parquet: the words that name each topic
 """
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.learning.clustering import fit_kmeans
 from orderloom.learning.comments import words
+from orderloom.operators.nesting import sorted_list
 from orderloom.runtime.scratch import materialize
 
-_VOCABULARY_SIZE = 20_000
 _NAMING_WORDS = 4
 
 
-def train_topics(comments: DataFrame, location: str, topics: int = 50) -> None:
+def train_topics(
+    comments: DataFrame, location: str, topics: int = 50, dimensions: int = 1 << 15
+) -> None:
     """Find up to `topics` themes in the column `comment`, and save the model to a new location.
 
-    Equal comments are handled once and weighted by their number. Where no word tells the comments
-    apart, the model is empty.
+    Equal comments are handled once and weighted by their number. Words are hashed into so many
+    `dimensions`. Without any word other than stop words and numbers, the model is empty.
     """
-    texts = materialize(_with_words(comments.groupBy("comment").count()), "comment-texts")
-    text_count = texts.count()
+    texts = _with_words(comments.groupBy("comment").count()).where("size(words) > 0")
+    texts = materialize(texts, "comment-texts")
     stages = []
-    if vocabulary := _vocabulary(texts, text_count):
+    if text_count := texts.count():
         weighing = Pipeline(
             stages=[
-                CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
+                HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True),
                 IDF(inputCol="present", outputCol="weighted"),
                 Normalizer(inputCol="weighted", outputCol="features"),
             ]
@@ -38,40 +43,47 @@ def train_topics(comments: DataFrame, location: str, topics: int = 50) -> None:
         settings = {"k": topics, "maxIter": 10, "weightCol": "count"}
         clusters = fit_kmeans(weighing.transform(texts), "comment", text_count, **settings)
         stages = [*weighing.stages, clusters]
-    PipelineModel(stages).save(location)
+    model = PipelineModel(stages)
+    model.save(f"{location}/clusters")
+    _themes(_with_topic(texts, model), text_count).write.parquet(f"{location}/themes")
 
 
 def tag_topics(comments: DataFrame, location: str) -> DataFrame:
     """Add each comment's `topic`, and the `theme` that names it by its weightiest words.
 
-    Both are null for a comment that has no word of the model's vocabulary.
+    Both are null for a comment that has nothing but stop words and numbers.
     """
-    model = PipelineModel.load(location)
-    if not model.stages:
-        return comments.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS theme")
-    vocabulary = model.stages[0].vocabulary
-    themes = [_name(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
-    has_known_word = F.size(F.unwrap_udt("present")["values"]) > 0
-    tagged = model.transform(_with_words(comments))
-    tagged = tagged.withColumn("topic", F.when(has_known_word, F.col("prediction")))
-    return tagged.select(*comments.columns, "topic", F.get(F.lit(themes), "topic").alias("theme"))
+    tagged = _with_topic(_with_words(comments), PipelineModel.load(f"{location}/clusters"))
+    themes = comments.sparkSession.read.parquet(f"{location}/themes")
+    return tagged.join(themes, "topic", "left").select(*comments.columns, "topic", "theme")
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("words", words("comment"))
-
-
-def _vocabulary(texts: DataFrame, text_count: int) -> list[str]:
-    """The words that occur in the most texts but not in all, other than stop words and numbers."""
-    word = F.col("word")
+    """Add each comment's distinct `words`, other than stop words and numbers."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    counted = texts.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    telling = counted.where(~word.isin(stop_words) & word.rlike(r"\p{L}"))
-    common = telling.where(F.col("count") < text_count).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.limit(_VOCABULARY_SIZE).collect()]
-
-
-def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    weights = centre.round(6)
-    weightiest = np.argsort(-weights, kind="stable")[:_NAMING_WORDS]
-    return " ".join(vocabulary[i] for i in weightiest if weights[i] >= weights.max() / 2)
+    distinct = F.array_distinct(words(F.coalesce("comment", F.lit(""))))
+    content = F.filter(distinct, lambda word: ~word.isin(stop_words) & word.rlike(r"\p{L}"))
+    return rows.withColumn("words", content)
+
+
+def _with_topic(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    nearest = F.col("prediction") if model.stages else F.lit(None).cast("int")
+    return model.transform(rows).withColumn("topic", F.when(F.size("words") > 0, nearest))
+
+
+def _themes(texts: DataFrame, text_count: int) -> DataFrame:
+    """Name each topic by the words that many of its comments have and few texts elsewhere."""
+    uses = texts.select("topic", "count", F.explode("words").alias("word")).groupBy("topic", "word")
+    counted = uses.agg(F.sum("count").alias("comments"), F.count("*").alias("texts"))
+    rarity = F.log((text_count + 1) / F.sum("texts").over(Window.partitionBy("word")))
+    weighed = counted.withColumn("weight", F.col("comments") * rarity)
+
+    by_weight = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    ranked = weighed.withColumn("place", F.row_number().over(by_weight))
+    return (
+        ranked.where(F.col("place") <= _NAMING_WORDS)
+        .withColumn("telling", F.col("weight") >= F.first("weight").over(by_weight) / 2)
+        .where("telling")
+        .groupBy("topic")
+        .agg(F.array_join(sorted_list(F.struct("place", "word"))["word"], " ").alias("theme"))
+    )

@@ -62,6 +62,20 @@ def test_a_slow_supplier_is_learned_and_strangers_still_get_a_probability(spark,
     ]
 
 
+def test_what_counts_as_a_plausible_span_is_a_parameter(spark, tmp_path):
+    slow = {"orderkey": 1, "l_commitdate": '"2024-6-1"', "l_receiptdate": '"2024-9-9"'}
+    items = spark.createDataFrame([slow] * 500, ITEM.schema)
+    orders = spark.createDataFrame([{"orderkey": 1, "orderdate": '"2024-1-1"'}], ORDER.schema)
+    assert delays.known_at_ordering(items, orders).first().lead_unknown == 1
+    facts = delays.known_at_ordering(items, orders, max_lead=200)
+    assert facts.first().lead_days == 152
+
+    for max_delay, expected in ((45, -45), (365, -100)):
+        delays.train_delay(facts, f"{tmp_path}/{max_delay}", max_delay)
+        predicted = delays.predict_delay(facts, f"{tmp_path}/{max_delay}").first().predicted_delay
+        assert predicted == pytest.approx(expected, abs=1)
+
+
 def test_predictions_use_nothing_that_happens_after_ordering(spark, awkward_dir, tmp_path):
     items, orders = read_table(spark, awkward_dir, ITEM), read_table(spark, awkward_dir, ORDER)
     upcoming = DATE.read("l_commitdate") >= queries.TRAINING_END
@@ -170,6 +184,20 @@ def test_planted_themes_are_recovered(spark, tmp_path):
             assert set(theme.split()) == set(planted.split())
 
 
+def test_every_comment_gets_a_topic_however_rare_its_words(spark, tmp_path):
+    comments = spark.range(25_000).selectExpr("concat('the word', id, ' 12') AS comment")
+    topics.train_topics(comments, f"{tmp_path}/model", topics=3)
+    tagged = topics.tag_topics(comments.union(spark.sql("SELECT 'unheard'")), f"{tmp_path}/model")
+    assert rows_of(tagged, "count(topic)", "count_if(theme LIKE 'word%')") == [(25_001, 25_001)]
+
+
+def test_comments_without_content_have_no_topic(spark, tmp_path):
+    comments = spark.createDataFrame([("the 12",), ("",), (None,)], "comment string")
+    topics.train_topics(comments, f"{tmp_path}/model")
+    tagged = topics.tag_topics(comments, f"{tmp_path}/model")
+    assert rows_of(tagged, "topic", "theme") == [(None, None)] * 3
+
+
 def test_most_comments_mention_their_theme(spark, small_dir):
     tagged = as_pandas(queries.comment_topics(spark, small_dir)).dropna(subset="theme")
     mentions = [
