@@ -43,7 +43,7 @@ def count_late_deliveries(
             "IF(delay < 0, 1L, 0L) AS late_items",
             "delay AS worst_delay",
         )
-        table.merge(counts, _add_counts, note)
+        table.merge(counts, note)
 
     return start_merging(items, table, merge_batch, pace)
 
