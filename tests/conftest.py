@@ -48,14 +48,20 @@ def many_tasks(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
