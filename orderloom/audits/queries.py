@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.audits import estimates, export_faults, keys, profiling, reconciliation
+from orderloom.audits import estimates, export_faults, keys, profiling, reconciliation, sign_off
 from orderloom.functions.dates import raw_item_delay
 from orderloom.functions.forms import NUMBER
 from orderloom.operators.rows import union_all
+from orderloom.plans.nested_load import load_nested_orders
 from orderloom.plans.screening import Screening
 from orderloom.runtime.scratch import scratch_folder
 from orderloom.schemas.source import CUSTOMER, ITEM, OFFER, ORDER, PRODUCT, SUPPLIER
@@ -69,7 +70,17 @@ def rejected_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Screening(read_sources(spark, data_dir)).rejects()
 
 
-def export_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconciliation(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Run the nested load, account for every source row, and check the table's totals."""
+    sources = Screening(read_sources(spark, data_dir))
+    table = load_nested_orders(sources, location or scratch_folder(spark, "orders"))
+    return sign_off.reconcile_load(sources, table)
+
+
+def export_line_faults(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine the export lines that would stop a strict load, and list them with the reason."""
-    lines, location = read_table(spark, data_dir, "export_lines"), scratch_folder(spark, "faults")
-    return export_faults.quarantine_faulty_lines(lines, location).read().drop("line")
+    lines = read_table(spark, data_dir, "export_lines")
+    quarantine = f"{location or scratch_folder(spark, 'faults')}/quarantine"
+    return export_faults.quarantine_faulty_lines(lines, quarantine).read().drop("line")

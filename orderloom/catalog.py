@@ -1,9 +1,11 @@
 """Finding the ready-made queries, and the SQL that defines what they return."""
 
+import datetime as dt
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from importlib import resources
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +35,40 @@ def available_queries() -> dict[str, Query]:
     }
 
 
+def parameters_of(query: Query) -> dict[str, Any]:
+    """What a query takes besides the session and the data folder, with the defaults."""
+    _, _, *further = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in further}
+
+
+def read_arguments(query: Query, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Values for a query's parameters, each read from text as the kind of thing its default is.
+
+    A day is `YYYY-MM-DD` or `today`, a switch is `true` or `false`, and a list has commas.
+    """
+    defaults = parameters_of(query)
+    if unknown := sorted(set(texts) - set(defaults)):
+        taken = ", ".join(defaults) or "no parameters"
+        raise ValueError(f"{query.__name__} takes {taken}, but not {', '.join(unknown)}")
+    return {name: _read_like(defaults[name], text) for name, text in texts.items()}
+
+
+def _read_like(default: Any, text: str) -> Any:
+    if isinstance(default, tuple):
+        return tuple(_read_like(default[0], part) for part in text.split(","))
+    if isinstance(default, dt.date):
+        return dt.date.today() if text == "today" else dt.date.fromisoformat(text)
+    if isinstance(default, bool):
+        if text not in ("true", "false"):
+            raise ValueError(f"Expected true or false, not {text!r}")
+        return text == "true"
+    return int(text) if isinstance(default, int) else text
+
+
 def sql_definition(query: Query) -> str | None:
     """The plain DuckDB statement of a query's result, kept beside it; None if there is none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = resources.files(package) / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None

@@ -5,16 +5,21 @@ import datetime as dt
 import os
 import re
 import sys
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from orderloom.catalog import available_queries
+from orderloom.audits.sign_off import LoadMismatchError, reconcile_load
+from orderloom.catalog import available_queries, parameters_of, read_arguments
+from orderloom.learning import jobs as models
 from orderloom.learning import service_scoring
 from orderloom.learning.comments import all_comments
 from orderloom.learning.service_client import HttpService, ServiceLimits
 from orderloom.plans import backfill, order_changes, sampling, staging, typed_load, upsert
+from orderloom.plans.due_orders import extract_due_orders
 from orderloom.plans.nested_load import load_nested_orders, monthly_orders
+from orderloom.plans.replay import replay_quarantine
 from orderloom.plans.screening import FaultySourceError, Screening
 from orderloom.runtime.session import start_session
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, ORDER, REGION
@@ -36,11 +41,17 @@ Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query":
+        try:
+            options.set = read_arguments(available_queries()[options.name], dict(options.set))
+        except ValueError as mistake:
+            parser.error(str(mistake))
     spark = start_session(f"orderloom {options.command}", dict(options.conf))
     try:
         options.run(spark, options)
-    except (FaultySourceError, FileNotFoundError) as refusal:
+    except (FaultySourceError, LoadMismatchError, FileNotFoundError) as refusal:
         print(f"orderloom: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -101,6 +112,19 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     _announce(table, options.output)
 
 
+def _replay(spark: SparkSession, options: Options) -> None:
+    """Repair the quarantined orders and items of a load, and bring them into its table."""
+    table = Table(spark, _location(spark, options.output))
+    sources, quotes = _sources(spark, options), options.respect_quotes
+    print(f"Recovered {replay_quarantine(sources, table.location, respect_quotes=quotes)} rows")
+    _announce(table, options.output)
+
+
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Account for every source row of a load, and fail if its table has other totals."""
+    reconcile_load(_sources(spark, options), Table(spark, _location(spark, options.output))).show()
+
+
 def _merge_changes(spark: SparkSession, options: Options) -> None:
     """Apply the order versions that have arrived since the last run."""
     table = order_changes.latest_versions(spark, _location(spark, options.output))
@@ -114,15 +138,25 @@ def _stage(spark: SparkSession, options: Options) -> None:
     staging.line_counts(staged).show()
 
 
-def _extract(spark: SparkSession, options: Options) -> None:
-    """Copy the eight tables of a database into staging tables."""
+def _database(options: Options) -> Database:
     login = {key: os.environ[var] for key, var in DATABASE_VARIABLES.items() if var in os.environ}
     properties = dict(options.property) | login
-    database = Database(options.input, properties, options.connections, quote=options.quote)
-    staging.stage_database(spark, database, options.output)
+    return Database(options.input, properties, options.connections, quote=options.quote)
+
+
+def _extract(spark: SparkSession, options: Options) -> None:
+    """Copy the eight tables of a database into staging tables."""
+    staging.stage_database(spark, _database(options), options.output)
     print(f"Staged the source tables under {options.output}")
 
 
+def _extract_due(spark: SparkSession, options: Options) -> None:
+    """Copy the current state of the orders that are due from a day out of a database."""
+    location = _location(spark, options.output)
+    table = extract_due_orders(spark, _database(options), location, options.day, options.customer)
+    _announce(table, options.output)
+
+
 def _sample(spark: SparkSession, options: Options) -> None:
     """Export some of the orders with every row that they depend on."""
     sampling.export_sample(read_sources(spark, options.input), options.output, options.lots)
@@ -138,7 +172,27 @@ def _export(spark: SparkSession, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made report, audit or model, and publish its result."""
     table = Table(spark, _location(spark, options.output))
-    table.replace(available_queries()[options.name](spark, options.input))
+    query, arguments = available_queries()[options.name], options.set
+    if "location" in parameters_of(query):
+        arguments.setdefault("location", f"{table.location}/runs/{uuid.uuid4().hex}")
+        print(f"Its tables, quarantine or model go to {arguments['location']}")
+    if "output" in parameters_of(query):
+        query(spark, options.input, **arguments | {"output": table.location})
+    else:
+        table.replace(query(spark, options.input, **arguments))
+    _announce(table, options.output)
+
+
+def _train(spark: SparkSession, options: Options) -> None:
+    """Train a model and save it for later runs of score."""
+    models.train(spark, options.kind, options.input, options.output, options.day or dt.date.today())
+    print(f"Saved the model at {options.output}")
+
+
+def _score(spark: SparkSession, options: Options) -> None:
+    """Score items or comments with a model that train has saved."""
+    location = _location(spark, options.output)
+    table = models.score(spark, options.kind, options.input, options.model, location)
     _announce(table, options.output)
 
 
@@ -203,6 +257,12 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--spread-over", type=int, help="deal each file's lines to so many tasks")
 
 
+def _add_database_options(command: argparse.ArgumentParser) -> None:
+    _add_settings(command, "--property", "for JDBC")
+    command.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    command.add_argument("--quote", default=Database.quote, help="the database's quote for names")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Build and use nested orders.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -225,6 +285,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load-typed", _load_typed, folder)
     _add_load_options(add("upsert", _upsert, prefix))
+    _add_load_options(add("replay", _replay, prefix, "the table that was loaded from them"))
+    _add_load_options(add("reconcile", _reconcile, prefix, "the table that was loaded from them"))
 
     months = add("backfill", _backfill, prefix)
     _add_load_options(months)
@@ -237,16 +299,26 @@ def _parser() -> argparse.ArgumentParser:
     stage = add("stage", _stage, prefix, folder)
     stage.add_argument("--spread-over", type=int, help="deal each file's lines to so many tasks")
 
-    extract = add("extract", _extract, "JDBC URL", folder)
-    _add_settings(extract, "--property", "for JDBC")
-    extract.add_argument("--connections", type=int, default=Database.connections, help="per table")
-    extract.add_argument("--quote", default=Database.quote, help="the database's quote for names")
+    _add_database_options(add("extract", _extract, "JDBC URL", folder))
+    due = add("extract-due", _extract_due, "JDBC URL")
+    _add_database_options(due)
+    due.add_argument("--day", type=dt.date.fromisoformat, help="earliest due day (default: today)")
+    due.add_argument("--customer", type=int, help="only this customer's orders")
 
     sample = add("sample", _sample, folder, folder)
     sample.add_argument("--lots", type=int, default=sampling.A_TENTH, help="size, in 256ths")
 
     add("export", _export, table, "folder")
-    add("query", _query, folder).add_argument("name", choices=sorted(available_queries()))
+    query = add("query", _query, folder)
+    query.add_argument("name", choices=sorted(available_queries()))
+    _add_settings(query, "--set", "a parameter of the query, such as day=today or customer_id=7")
+
+    train = add("train", _train, folder, "where to save the model")
+    train.add_argument("kind", choices=models.MODELS)
+    train.add_argument("--day", type=dt.date.fromisoformat, help="learn from before it, or today")
+    score = add("score", _score, folder)
+    score.add_argument("kind", choices=models.MODELS)
+    score.add_argument("--model", required=True, help="where train has saved it")
 
     scoring = add("score-comments", _score_comments, folder)
     scoring.add_argument("--url", required=True, help="where the service takes its requests")

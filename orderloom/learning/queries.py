@@ -1,67 +1,84 @@
 """The models, ready to train and apply on a data folder.
 
-Each saves its model in a scratch folder and scores with what it loads from there.
+Each saves its model at `location`, or else in a scratch folder, and scores with what it loads from
+there.
 """
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.learning import delays, segments, sentiment, topics
-from orderloom.learning.comments import all_comments
+from orderloom.learning import delay_versions, delays, jobs, segments, sentiment, topics
+from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import scratch_folder
-from orderloom.schemas.source import ITEM, ORDER
+from orderloom.schemas.source import ORDER
 from orderloom.sources.parquet import read_table
 
 # Models learn from what lies before this day, and are judged on what follows.
 TRAINING_END = dt.date(2024, 7, 1)
+MODEL_DAYS = (dt.date(2024, 1, 1), TRAINING_END)
 
 
-def _model_location(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'model')}/model"
-
-
-def _deliveries(spark: SparkSession, data_dir: str, day: dt.date) -> tuple[DataFrame, DataFrame]:
-    items, orders = read_table(spark, data_dir, ITEM), read_table(spark, data_dir, ORDER)
-    return delays.split_at(delays.known_at_ordering(items, orders), day)
+def _or_scratch(spark: SparkSession, location: str | None) -> str:
+    return location or f"{scratch_folder(spark, 'model')}/model"
 
 
 def predict_late_delivery(
-    spark: SparkSession, data_dir: str, training_end: dt.date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: dt.date = TRAINING_END,
+    location: str | None = None,
 ) -> DataFrame:
     """The probability of a late arrival for each item promised after the training period."""
-    history, upcoming = _deliveries(spark, data_dir, training_end)
-    location = _model_location(spark)
+    history, upcoming = delays.split_at(jobs.item_facts(spark, data_dir), training_end)
+    location = _or_scratch(spark, location)
     delays.train_lateness(history, location)
     return delays.predict_lateness(upcoming, location)
 
 
 def predict_delay_days(
-    spark: SparkSession, data_dir: str, training_end: dt.date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: dt.date = TRAINING_END,
+    location: str | None = None,
 ) -> DataFrame:
     """The expected days early or late for each item promised after the training period."""
-    history, upcoming = _deliveries(spark, data_dir, training_end)
-    location = _model_location(spark)
+    history, upcoming = delays.split_at(jobs.item_facts(spark, data_dir), training_end)
+    location = _or_scratch(spark, location)
     delays.train_delay(history, location)
     return delays.predict_delay(upcoming, location)
 
 
+def delay_model_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    model_days: Sequence[dt.date] = MODEL_DAYS,
+    location: str | None = None,
+) -> DataFrame:
+    """Train a version of the lateness model for each day; score items by the one then in force."""
+    location = _or_scratch(spark, location)
+    add = partial(delay_versions.add_version, jobs.item_facts(spark, data_dir), location)
+    run_together(spark, [partial(add, day) for day in set(model_days)])
+    return jobs.score(spark, "lateness", data_dir, location, scratch_folder(spark, "scores")).read()
+
+
 def comment_sentiment(
-    spark: SparkSession, data_dir: str, training_end: dt.date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: dt.date = TRAINING_END,
+    location: str | None = None,
 ) -> DataFrame:
     """The tone of every order comment, learned from the labelled orders of the training period."""
-    orders = read_table(spark, data_dir, ORDER)
-    labels = read_table(spark, data_dir, "comment_labels")
-    remarks = sentiment.labelled_remarks(orders, labels, hold_out_from=training_end)
-    location = _model_location(spark)
-    sentiment.train_sentiment(remarks.where("NOT held_out"), location)
-    return sentiment.predict_sentiment(remarks, location)
+    location = _or_scratch(spark, location)
+    jobs.train(spark, "sentiment", data_dir, location, training_end)
+    return sentiment.predict_sentiment(jobs.remarks(spark, data_dir, training_end), location)
 
 
-def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_topics(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every order and item comment, tagged with the recurring theme that it is closest to."""
-    comments = all_comments(read_table(spark, data_dir, ORDER), read_table(spark, data_dir, ITEM))
-    location = _model_location(spark)
+    comments, location = jobs.comments(spark, data_dir), _or_scratch(spark, location)
     topics.train_topics(comments, location)
     return topics.tag_topics(comments, location)
 

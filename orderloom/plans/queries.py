@@ -1,6 +1,7 @@
 """The loads and their steps, ready to run on a data folder.
 
-Those that publish a table do so in a scratch folder, and return what they read back from it.
+Those that publish a table return what they read back from it. It goes to `output` if it is the result
+itself and to `location` if the result is derived from it, or else to a scratch folder.
 """
 
 import datetime as dt
@@ -19,6 +20,7 @@ from orderloom.plans import (
     enrichment,
     order_changes,
     projections,
+    replay,
     sampling,
     typed_load,
     upsert,
@@ -58,25 +60,31 @@ def _with_offer_key(rows: DataFrame) -> DataFrame:
     return rows.select(combined_key(*OFFER.key).alias("ckey"), "*")
 
 
-def nested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_orders(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the nested order table from the eight source tables, and list its items."""
-    table = load_nested_orders(_screen(spark, data_dir), scratch_folder(spark, "orders"))
-    return flatten_orders(table.read())
+    location = location or scratch_folder(spark, "orders")
+    return flatten_orders(load_nested_orders(_screen(spark, data_dir), location).read())
 
 
-def load_orders_respecting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_orders_respecting_quotes(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the nested table from export lines, taking quoted semicolons as text; list its items.
 
     This keeps the customers and suppliers that a plain split loses to a semicolon in an address.
     """
     export = split_export_lines(read_table(spark, data_dir, "export_lines"), respect_quotes=True)
-    table = load_nested_orders(Screening(export, parse_once=True), scratch_folder(spark, "orders"))
-    return flatten_orders(table.read())
+    location = location or scratch_folder(spark, "orders")
+    return flatten_orders(load_nested_orders(Screening(export, parse_once=True), location).read())
 
 
-def load_orders_day_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_orders_day_partitioned(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the nested table with a partition per order day, and total each partition."""
-    location = scratch_folder(spark, "daily-orders")
+    location = location or scratch_folder(spark, "daily-orders")
     table = load_nested_orders(_screen(spark, data_dir), location, by_day=True)
     days = with_item_counts(table.read()).groupBy("orderdate")
     return days.agg(*order_and_item_rows(), F.sum("totalprice").alias("totalprice"))
@@ -103,10 +111,20 @@ def upsert_nested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nested_orders_from_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load, then recover rows with unquoted dates or decimal commas; say what each order gained."""
+    sources, location = _screen(spark, data_dir), location or scratch_folder(spark, "orders")
+    load_nested_orders(sources, location)
+    replay.replay_quarantine(sources, location)
+    return replay.replay_report(sources, location)
+
+
+def nested_orders_from_typed_tables(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the nested order table from sources that are typed already, and list its items."""
     tables = {name: read_table(spark, data_dir, name) for name in typed_load.TYPED_TABLES}
-    table = typed_load.load_typed_orders(tables, scratch_folder(spark, "typed-orders"))
+    table = typed_load.load_typed_orders(tables, location or scratch_folder(spark, "typed-orders"))
     return flatten_orders(table.read())
 
 
@@ -123,22 +141,31 @@ def sample_for_development(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.rows_per_key(sample)
 
 
-def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_dimension(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the customers with their nation and region names."""
     sources = _screen(spark, data_dir, REGION, NATION, CUSTOMER)
-    return dimensions.publish_customers(sources, scratch_folder(spark, "customers")).read()
+    output = output or scratch_folder(spark, "customers")
+    return dimensions.publish_customers(sources, output).read()
 
 
-def supplier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_dimension(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the suppliers with their nation and region names."""
     sources = _screen(spark, data_dir, REGION, NATION, SUPPLIER)
-    return dimensions.publish_suppliers(sources, scratch_folder(spark, "suppliers")).read()
+    output = output or scratch_folder(spark, "suppliers")
+    return dimensions.publish_suppliers(sources, output).read()
 
 
-def items_with_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_availability(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the items with their product, their supplier, and the stock and cost of the pair."""
     sources = _screen(spark, data_dir, REGION, NATION, SUPPLIER, PRODUCT, OFFER, ITEM)
-    return dimensions.publish_item_facts(sources, scratch_folder(spark, "item-facts")).read()
+    output = output or scratch_folder(spark, "item-facts")
+    return dimensions.publish_item_facts(sources, output).read()
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ A row's reason is the first of these that applies:
 """
 
 from collections.abc import Iterable, Mapping
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -79,6 +80,13 @@ class Screening:
             geography = self._geography()
             self._judged |= {table: _locate(self._judged[table], geography) for table in parties}
 
+    def replacing(self, facts: Sources) -> "Screening":
+        """The same sources with other orders or items, which are judged in turn."""
+        other = copy(self)
+        other._cheapest_scan = self._cheapest_scan | facts
+        other._judged = self._judged | {at: with_field_fault(at, facts[at]) for at in facts}
+        return other
+
     def keys(self, table: SourceTable, *columns: str) -> DataFrame:
         """Key columns of all rows, accepted or not, which can be read without judging any."""
         return self._cheapest_scan[table].select(*columns)

@@ -26,19 +26,24 @@ def upsert_orders(sources: Screening, location: str) -> DataFrame:
 
     Returns each row of the merged table with its `action`: kept, updated or inserted.
     """
+    table = Table(sources.spark, location, NESTED_ORDER)
+    held, quarantine = table.read(), quarantine_of(table)
+    brought, _ = run_together(
+        sources.spark,
+        [lambda: replace_orders(sources, location), lambda: quarantine.replace(sources.rejects())],
+    )
+    return _with_action(with_item_counts(table.read()), held, brought)
+
+
+def replace_orders(sources: Screening, location: str) -> DataFrame:
+    """The merge of `upsert_orders` alone. Returns the keys and dates of the orders it brought."""
     before = Table(sources.spark, location).snapshot() or Snapshot(NESTED_ORDER, MONTH, {})
     table = Table(sources.spark, location, NESTED_ORDER, before.partition_by, before.file_format)
-    quarantine = quarantine_of(table)
     orders = order_fields(sources.accepted(ORDER))
     dated = orders.selectExpr("CAST(orderkey AS DOUBLE) AS orderkey", "orderdate").distinct()
     brought = materialize(dated, "load-keys")
-
-    def merge() -> None:
-        load = conform(build_nested_orders(sources), NESTED_ORDER)
-        _displace(table, before, load, brought)
-
-    run_together(sources.spark, [merge, lambda: quarantine.replace(sources.rejects())])
-    return _with_action(with_item_counts(table.read()), table.rows_of(before), brought)
+    _displace(table, before, conform(build_nested_orders(sources), NESTED_ORDER), brought)
+    return brought
 
 
 def _displace(table: Table, before: Snapshot, load: DataFrame, brought: DataFrame) -> None:

@@ -127,7 +127,7 @@ def read_export(
 ) -> Sources:
     """The eight files under `prefix` as text columns, with each row's `line` and `field_count`."""
     return {
-        table: _split(read_lines(spark, location, spread_over), table, respect_quotes)
+        table: split_source_lines(read_lines(spark, location, spread_over), table, respect_quotes)
         for table, location in locate_files(spark, prefix).items()
     }
 
@@ -135,12 +135,13 @@ def read_export(
 def split_export_lines(export_lines: DataFrame, respect_quotes: bool = False) -> Sources:
     """`read_export` for an export that is kept as a table of numbered lines."""
     return {
-        table: _split(data_lines(export_lines, table), table, respect_quotes)
+        table: split_source_lines(data_lines(export_lines, table), table, respect_quotes)
         for table in SOURCE_TABLES
     }
 
 
-def _split(lines: DataFrame, table: SourceTable, respect_quotes: bool) -> DataFrame:
+def split_source_lines(lines: DataFrame, table: SourceTable, respect_quotes: bool) -> DataFrame:
+    """Add the columns of a source table, in the forms that the load reads, to lines of its file."""
     if not respect_quotes:
         return split_fields(lines, table.columns)
     # Quotes are part of the form in which the load reads dates.

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.cli import main
 from orderloom.operators.filters import customer_due_from
-from orderloom.schemas.source import SOURCE_TABLES
+from orderloom.plans.due_orders import candidate_versions
+from orderloom.schemas.source import ORDER_VERSION, SOURCE_TABLES
+from orderloom.sinks.table import Table
 from orderloom.sources.database import Database
 from orderloom.sources.parquet import read_table
 from tests.comparing import final_plan, rows_of
@@ -53,6 +55,34 @@ def test_extract_command_copies_every_row(spark, url, awkward_dir, tmp_path):
         assert rows_of(copy) == rows_of(original)
 
 
+def test_only_the_latest_version_makes_an_order_due(spark, url, tmp_path):
+    midnight, far = dt.datetime(2024, 7, 1), dt.datetime(2999, 3, 10, 2, 30)
+    before = midnight - dt.timedelta(microseconds=1)
+    histories = {
+        1: [(3, "draft", before), (3, None, midnight)],
+        2: [(3, "draft", far), (3, "draft", before)],
+        3: [(3, "draft", far), (3, "deleted", far)],
+        4: [(3, "draft", far), (None, "draft", far)],
+        5: [(3, "draft", before), (3, "draft", None), (4, "draft", before)],
+    }
+    rows = [
+        dict(zip(["customer_id", "status", "due_date"], version), po=po, change_id=10 * po + step)
+        for po, versions in histories.items()
+        for step, version in enumerate(versions)
+    ]
+    spark.createDataFrame(rows * 2, ORDER_VERSION).write.jdbc(url, "purchase_orders")
+
+    def extracted(*options):
+        assert main(["extract-due", "--input", url, "--output", str(tmp_path), *options]) == 0
+        return rows_of(Table(spark, str(tmp_path)).read(), "po", "due_date")
+
+    assert extracted("--day", "2024-07-01") == [(1, midnight), (4, far)]
+    assert extracted("--day", "2024-07-01", "--customer", "3") == [(1, midnight)]
+    assert extracted() == [(4, far)]
+    sent = candidate_versions(spark, Database(url, min_rows=1), midnight.date(), 3)
+    assert rows_of(sent, "po") == [(po,) for po in (1, 2, 3, 4) for _ in range(4)]
+
+
 def test_credentials_are_not_printed():
     # The password is made up for the test.
     assert "swordfish" not in repr(Database("jdbc:any", {"password": "swordfish"}))

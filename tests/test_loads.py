@@ -233,6 +233,29 @@ def test_a_query_can_be_published(spark, small_dir, table):
     assert rows_of(table.read()) == rows_of(queries.project_region_lookup(spark, small_dir))
 
 
+def test_a_query_takes_parameters(spark, awkward_dir, table, capsys):
+    where = ["filter_customer_from_date", "--input", awkward_dir, "--output", table.location]
+    assert main(["query", *where, "--set", "customer_id=4", "--set", "day=2024-03-01"]) == 0
+    due = """SELECT * EXCLUDE (arrived_at) FROM purchase_orders
+             WHERE customer_id = 4 AND due_date >= '2024-03-01'"""
+    assert_matches_sql(table.read(), due, awkward_dir)
+    assert table.read().count() > 0
+
+    assert main(["query", *where, "--set", "day=today"]) == 0
+    assert table.read().where("due_date < current_date() - 1").count() == 0
+    with pytest.raises(SystemExit):
+        main(["query", *where, "--set", "colour=red"])
+    assert "takes customer_id, day" in capsys.readouterr().err
+
+
+def test_a_query_leaves_its_quarantine_under_its_output(spark, awkward_dir, tmp_path):
+    for name in ("customer_dimension", "export_line_faults"):
+        assert main(["query", name, "--input", awkward_dir, "--output", f"{tmp_path}/{name}"]) == 0
+        (quarantine,) = (tmp_path / name).rglob("quarantine")
+        assert Table(spark, str(quarantine)).read().count() > 0
+        assert Table(spark, f"{tmp_path}/{name}").version() == 1
+
+
 def test_input_and_output_are_required_and_files_must_exist(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["load", "--input", str(tmp_path)])
