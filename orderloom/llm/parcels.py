@@ -7,7 +7,6 @@ of buckets first and are dealt again there, as in a radix sort: two passes reach
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +37,8 @@ def deliver(
     for wide, narrow in zip(strides, strides[1:]):
         # A range of buckets is dealt by as many tasks as it has buckets, so their loads are alike.
         dealers = parcels.withColumn("dealer", F.pmod(F.xxhash64("parcel"), F.lit(wide)))
-        deal = partial(_deal_again, stride=narrow, combine=combine)
-        parcels = dealers.groupBy("route", "dealer").applyInArrow(
-            lambda rows: deal(rows), PARCEL_SCHEMA
-        )
+        deal = _dealer(narrow, combine)
+        parcels = dealers.groupBy("route", "dealer").applyInArrow(deal, PARCEL_SCHEMA)
     return parcels.groupBy("route")
 
 
@@ -52,9 +49,13 @@ def _strides(buckets: int) -> list[int]:
     return [fan_out**left for left in reversed(range(passes))]
 
 
-def _deal_again(rows: pa.Table, stride: int, combine) -> pa.Table:
-    records = unpack(rows["parcel"])
-    return pa.Table.from_batches([_pack(combine(records) if combine else records, stride)])
+def _dealer(stride: int, combine) -> Callable[[pa.Table], pa.Table]:
+    def deal(rows):
+        # Parcels arrive in any order, but a rerun must deal the same ones.
+        records = unpack(rows.sort_by("parcel")["parcel"])
+        return pa.Table.from_batches([_pack(combine(records) if combine else records, stride)])
+
+    return deal
 
 
 def _pack(records: pa.Table, stride: int) -> pa.RecordBatch:

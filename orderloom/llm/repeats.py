@@ -69,7 +69,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             for singles in _single_suffixes(fragments.filter(crowded), length, buckets):
                 yield pack(combine(singles), buckets)
 
-    found = deliver(texts.mapInArrow(scatter, PARCEL_SCHEMA), buckets, combine).applyInArrow(
+    # Which copies a task settles depends on the order of its rows, and a rerun must send the same.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, PARCEL_SCHEMA)
+    found = deliver(parcels, buckets, combine).applyInArrow(
         lambda rows: _repeats_in_bucket(unpack(rows["parcel"]), length),
         "doc_id long, start long, end long",
     )
