@@ -74,17 +74,20 @@ def _split(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.n
     return np.unique(nearest), nearest, distance
 
 
-def search_tree(tree: Tree, queries: np.ndarray, own_ids: np.ndarray | None, k: int) -> Found:
+def search_tree(
+    tree: Tree, queries: np.ndarray, own_ids: np.ndarray | None, k: int, floors=-np.inf
+) -> Found:
     """Best-first search. Each query has its own queue, and all take a step at the same time.
 
-    Ties go to the smaller id. No query finds the entry with its own id.
+    Ties go to the smaller id. No query finds the entry with its own id. `floors` are scores that
+    the queries have reached k times elsewhere, so that nothing lower need be found.
     """
     starts = offsets_of(np.bincount(tree.page))
     # A squared distance is `spread - 2 * score`.
     spread = _products(queries, queries) + float(_products(tree.vector, tree.vector).max())
     margin = 1e-6 * np.sqrt(spread)
     best_scores, best_ids = np.full((len(queries), k), _NO_SCORE), np.full((len(queries), k), _NO_ID)
-    reach = np.full(len(queries), np.finfo(float).max)
+    reach = np.minimum(np.sqrt(np.maximum(spread - 2.0 * floors, 0)) + margin, np.finfo(float).max)
     # By query and page: the least distance of anything on a queued page, and that of its parent.
     queue = np.full((len(queries), len(starts) - 1), np.inf)
     to_routing = np.zeros(queue.shape)
@@ -116,8 +119,8 @@ def search_tree(tree: Tree, queries: np.ndarray, own_ids: np.ndarray | None, k:
             better &= ids != own_ids[query]
         improved = _merge(best_scores, best_ids, query[better], scores[better], ids[better])
         full = improved[best_scores[improved, -1] != _NO_SCORE]
-        reach[full] = np.sqrt(np.maximum(spread[full] - 2.0 * best_scores[full, -1], 0))
-        reach[full] += margin[full]
+        to_worst = np.sqrt(np.maximum(spread[full] - 2.0 * best_scores[full, -1], 0))
+        reach[full] = np.minimum(reach[full], to_worst + margin[full])
 
     filled = best_scores != _NO_SCORE
     return Found(np.nonzero(filled)[0], best_ids[filled], best_scores[filled], computed)

@@ -1,22 +1,37 @@
-"""Exact top-k search by inner product, over a table of M-trees.
+"""Exact top-k search by inner product, in an M-tree that is spread over the cluster.
 
-The vectors are dealt into bounded shards, and each shard becomes a tree whose pages are rows of the
-index. Queries visit every shard in bounded blocks, and only each shard's best k move on.
+The root page is small and broadcast. Each of its entries covers a *region* of the vectors, which is
+dealt into bounded shards, each with a subtree whose entries are rows of a stored table. A query first
+searches one shard of its most promising region. The k-th score from there rules out all regions whose
+covering radius cannot reach it, and prunes the search of the shards that are left.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import ranges
-from orderloom.llm.corpus import one_row_per_id, store
+from orderloom.llm.arrays import offsets_of, ranges
+from orderloom.llm.corpus import broadcast, one_row_per_id, store
 from orderloom.llm.mtree import Tree, build_tree, search_tree
 
 # Below this squared norm, no inner product leaves 64 bits.
 _MAX_SQUARED_NORM = 2.0**62
+_MAX_REGIONS = 1024
+_AT_ONCE = 512
+_SHARD = ["region", "shard"]
+
+
+class VectorIndex(NamedTuple):
+    """The `root` page, with a row per region, and the `entries` of all pages below it."""
+
+    root: pa.Table
+    entries: DataFrame
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -36,85 +51,161 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     )
 
 
-def build_index(vectors: DataFrame, shard_size: int = 4096, page_size: int = 32) -> DataFrame:
-    """The stored entries of one M-tree per `shard`, over every `vec_id` and integer `vector`."""
+def build_index(vectors: DataFrame, shard_size: int = 4096, page_size: int = 32) -> VectorIndex:
+    """Index every `vec_id` and integer `vector`.
+
+    The root's routing vectors are a repeatable sample of at most 1024. They only affect how much a
+    search can skip.
+    """
     if page_size < 2:
         raise ValueError("A page must hold at least two entries")
+    vectors = vectors.select("vec_id", "vector")
+    regions = min(math.ceil(vectors.count() / shard_size), _MAX_REGIONS)
+    routing = vectors.orderBy(F.xxhash64("vec_id")).limit(regions).toArrow()["vector"]
+    placed = store(_nearest_region(vectors, routing.combine_chunks()), "regions")
+    summary = placed.groupBy("region").agg(
+        F.max("distance").alias("radius"),
+        F.max("norm").alias("longest"),
+        F.ceil(F.count("*") / shard_size).alias("shards"),
+    )
+    summary = store(summary, "root-page")
 
     def build(rows):
         rows = rows.sort_by("vec_id")
-        tree = build_tree(rows["vec_id"].to_numpy(), _matrix(rows), page_size)
+        tree = build_tree(rows["vec_id"].to_numpy(), *_matrices(rows["vector"]), page_size)
         offsets = np.arange(len(tree.page) + 1) * tree.vector.shape[1]
         columns = tree._replace(vector=pa.ListArray.from_arrays(offsets, tree.vector.ravel()))
-        shard = np.full(len(tree.page), rows["shard"][0].as_py())
-        return pa.table({"shard": shard, **columns._asdict()})
-
-    shard = _part(_parts(vectors, shard_size)).alias("shard")
-    entries = vectors.select("vec_id", "vector", shard).groupBy("shard")
-    schema = (
-        "shard long, page long, child long, radius double, to_parent double, vec_id long, "
-        "vector array<long>"
+        shard = {name: np.full(len(tree.page), rows[name][0].as_py()) for name in _SHARD}
+        return pa.table(shard | columns._asdict())
+
+    sharded = placed.join(F.broadcast(summary), "region").withColumn("shard", _one_of("shards"))
+    entries = sharded.select(*_SHARD, "vec_id", "vector").groupBy(*_SHARD).applyInArrow(
+        build,
+        "region long, shard long, page long, child long, radius double, to_parent double, "
+        "vec_id long, vector array<long>",
     )
-    return store(entries.applyInArrow(build, schema), "m-trees")
+    root = summary.toArrow()
+    root = root.append_column("vector", routing.take(root["region"]))
+    return VectorIndex(root, store(entries, "m-trees"))
 
 
 def top_k(
-    index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, block_size: int = 512
+    index: VectorIndex, queries: DataFrame, k: int, skip_own: bool = True, block_size: int = 4096
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank`, `vec_id` and `score`.
 
     `queries` has a unique `vec_id` and a `vector`. Ties go to the smaller `vec_id`, and a query
     with fewer candidates gets them all. With `skip_own`, the entry with the query's id is none. A
-    vector that is shorter than another counts as padded with zeros.
+    vector that is shorter than another counts as padded with zeros. A task searches one shard for
+    about `block_size` queries at most.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    last_shard = index.select(F.max("shard")).first()[0] or 0
-    blocks = _parts(queries, block_size)
-    trees = index.withColumn("block", _each_of(blocks))
-    asked = queries.select(
-        "vec_id", "vector", _part(blocks).alias("block"), _each_of(last_shard + 1).alias("shard")
-    )
+    queries = queries.select("vec_id", "vector")
+    openings = visits(index, queries.withColumn("floor", F.lit(None).cast("long")), opening=True)
+    opened = store(_search(index, openings, k, skip_own, block_size), "first-finds")
+
+    floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = opened.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
+    further = visits(index, queries.join(floors, "vec_id", "left"), opening=False)
 
-    def search(entries, block):
-        found = dict.fromkeys(("query_id", "vec_id", "score"), np.empty(0, np.int64))
-        if len(entries) and len(block):
-            entries, ids = entries.sort_by("page"), block["vec_id"].to_numpy()
-            width = max(_widths(entries).max(), _widths(block).max())
-            columns = (entries[name].to_numpy() for name in Tree._fields[:-1])
-            tree = Tree(*columns, _matrix(entries, width))
-            best = search_tree(tree, _matrix(block, width), ids if skip_own else None, k)
-            found = {"query_id": ids[best.query], "vec_id": best.vec_id, "score": best.score}
-        return pa.table(found)
-
-    paired = trees.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        paired.applyInArrow(search, "query_id long, vec_id long, score long")
+        opened.union(_search(index, further, k, skip_own, block_size))
         .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def _parts(rows: DataFrame, size: int) -> int:
-    return max(1, math.ceil(rows.count() / size))
+def visits(index: VectorIndex, queries: DataFrame, opening: bool) -> DataFrame:
+    """The `opening` shard of each query, or else all others in which it could reach its `floor`."""
+    shared = broadcast(queries.sparkSession, index.root)
+
+    def route(batches):
+        for batch in _small(batches) if len(shared.value) else ():
+            yield batch.append_column("stops", _stops(batch, shared.value, opening))
+
+    routed = queries.select("vec_id", "vector", "floor").mapInArrow(
+        route,
+        "vec_id long, vector array<long>, floor long, "
+        "stops array<struct<region:long,first:long,last:long>>",
+    )
+    stops = store(routed, "routes").select("vec_id", "vector", "floor", F.inline("stops"))
+    return stops.where("first <= last").selectExpr(
+        "vec_id", "vector", "floor", "region", "explode(sequence(first, last)) AS shard"
+    )
+
+
+def _stops(queries: pa.RecordBatch, root: pa.Table, opening: bool) -> pa.Array:
+    """For each query, the regions to search and the range of their shards."""
+    asked, routing = _matrices(queries["vector"], root["vector"], dtype=float)
+    norms, products = np.linalg.norm(asked, axis=1)[:, None], asked @ routing.T
+    is_best = np.arange(len(root)) == products.argmax(axis=1)[:, None]
+    if opening:
+        due, first, last = is_best, *np.zeros((2, len(queries)), np.int64)
+    else:
+        radius, longest = root["radius"].to_numpy(), root["longest"].to_numpy()
+        highest = np.minimum(products + norms * radius, norms * longest)
+        margin = 1e-6 * norms * (longest + radius)
+        due = ~(highest + margin < queries["floor"].to_numpy(zero_copy_only=False)[:, None])
+        first, last = is_best[due].astype(np.int64), root["shards"].to_numpy()[due.nonzero()[1]] - 1
+    columns = [root["region"].to_numpy()[due.nonzero()[1]], first, last]
+    stops = pa.StructArray.from_arrays(columns, ["region", "first", "last"])
+    return pa.ListArray.from_arrays(offsets_of(due.sum(axis=1)), stops)
+
+
+def _nearest_region(vectors: DataFrame, routing: pa.Array) -> DataFrame:
+    shared = broadcast(vectors.sparkSession, routing)
+
+    def place(batches):
+        for batch in _small(batches):
+            points, centres = _matrices(batch["vector"], shared.value, dtype=float)
+            region = (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+            lengths = (np.linalg.norm(part, axis=1) for part in (points - centres[region], points))
+            names = ["vec_id", "vector", "region", "distance", "norm"]
+            yield pa.record_batch([*batch.columns, region, *lengths], names)
+
+    schema = "vec_id long, vector array<long>, region long, distance double, norm double"
+    return vectors.mapInArrow(place, schema)
+
+
+def _search(index: VectorIndex, due: DataFrame, k: int, skip_own: bool, block_size: int) -> DataFrame:
+    """The best k of each visit. A shard is copied for each block of the queries that visit it."""
+    blocks = due.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = store(blocks, "query-blocks")
+    every_block = F.expr("explode(sequence(0L, blocks - 1))")
+    trees = index.entries.join(blocks, _SHARD).withColumn("block", every_block).drop("blocks")
+    asked = due.join(blocks, _SHARD).withColumn("block", _one_of("blocks")).drop("blocks")
 
+    def search(entries, block):
+        entries = entries.sort_by("page")
+        vectors, queries = _matrices(entries["vector"], block["vector"])
+        tree = Tree(*(entries[name].to_numpy() for name in Tree._fields[:-1]), vectors)
+        ids, floors = block["vec_id"].to_numpy(), np.fmax(block["floor"].to_numpy(), -np.inf)
+        found = []
+        for some in np.array_split(np.arange(len(ids)), math.ceil(len(ids) / _AT_ONCE)):
+            best = search_tree(tree, queries[some], ids[some] if skip_own else None, k, floors[some])
+            found.append(np.stack([ids[some][best.query], best.vec_id, best.score]))
+        return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
-def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    paired = trees.groupBy(*_SHARD, "block").cogroup(asked.groupBy(*_SHARD, "block"))
+    return paired.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(parts))
 
 
-def _widths(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().value_lengths().to_numpy()
+def _small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).to_batches(_AT_ONCE)
 
 
-def _matrix(rows: pa.Table, width: int = 0) -> np.ndarray:
-    widths = _widths(rows)
-    matrix = np.zeros((len(rows), max(width, widths.max())), np.int64)
-    places = ranges(np.arange(len(rows)) * matrix.shape[1], widths)
-    matrix.ravel()[places] = rows["vector"].combine_chunks().flatten().to_numpy()
-    return matrix
+def _matrices(*columns: pa.Array | pa.ChunkedArray, dtype=np.int64) -> list[np.ndarray]:
+    """Columns of vectors as matrices of one width, padded with zeros."""
+    widths = [pc.list_value_length(column).to_numpy() for column in columns]
+    width = max(part.max(initial=0) for part in widths)
+    matrices = [np.zeros((len(column), width), dtype) for column in columns]
+    for matrix, column, sizes in zip(matrices, columns, widths):
+        matrix.ravel()[ranges(np.arange(len(column)) * width, sizes)] = pc.list_flatten(column)
+    return matrices

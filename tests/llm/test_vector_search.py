@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from orderloom.llm.mtree import NO_CHILD, build_tree, search_tree
-from orderloom.llm.vector_search import build_index, quantize, top_k
+from orderloom.llm.vector_search import build_index, quantize, top_k, visits
 
 
 def embeddings(spark, rows):
@@ -55,6 +55,19 @@ def test_vectors_whose_scores_would_overflow_are_refused(spark):
         search(spark, [(7, [1e30])])
 
 
+def test_queries_skip_the_regions_that_cannot_reach_their_scores(spark):
+    rng = np.random.default_rng(5)
+    points = np.repeat(np.eye(8), 100, axis=0) + rng.normal(0, 0.02, (800, 8))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    assert search(spark, list(vectors.items()), shard_size=16) == brute_force(vectors)
+
+    whole = quantize(embeddings(spark, list(vectors.items())), 256)
+    index = build_index(whole, shard_size=16)
+    asked = whole.selectExpr("*", "60000L AS floor")
+    shards = index.entries.select("region", "shard").distinct().count()
+    assert visits(index, asked, opening=False).count() < 0.25 * 800 * shards
+
+
 def test_bounds_spare_most_products_where_vectors_cluster():
     rng = np.random.default_rng(4)
     vectors = np.repeat(rng.integers(-900, 900, (40, 16)), 100, 0) + rng.integers(-9, 9, (4000, 16))
