@@ -36,7 +36,7 @@ from orderloom.llm.corpus import bucket_count, document_bytes, share_of, store,
 from orderloom.llm.parcels import PARCEL_SCHEMA, deliver, pack, unpack
 from orderloom.llm.suffix_sort import shares_prefix, sort_suffixes
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _BUCKET_BYTES = 8 << 20
 _SORT_BYTES = 1 << 18
 _HASH_BYTES = 1 << 15
@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         for fragments in _fragments(batches, length, buckets):
             fragments = combine(fragments)
             crowded = np.isin(fragments["anchor"].to_numpy(), hot.value) & _open(fragments)
-            yield pack(fragments.filter(~crowded), buckets)
+            yield pack(fragments.filter(~crowded) if crowded.any() else fragments, buckets)
             for singles in _single_suffixes(fragments.filter(crowded), length, buckets):
                 yield pack(combine(singles), buckets)
 
