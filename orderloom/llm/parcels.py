@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import changes
 
-PARCEL_SCHEMA = "route long, parcel binary"
+PARCEL_SCHEMA = "route int, parcel binary"
 FAN_OUT = 1024
 
 
@@ -39,7 +39,9 @@ def deliver(
         dealers = parcels.withColumn("dealer", F.pmod(F.xxhash64("parcel"), F.lit(wide)))
         deal = _dealer(narrow, combine)
         parcels = dealers.groupBy("route", "dealer").applyInArrow(deal, PARCEL_SCHEMA)
-    return parcels.groupBy("route")
+    # Buckets are about equally large, so taking turns loads tasks more evenly than hashing would.
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(tasks, "route").groupBy("route")
 
 
 def _strides(buckets: int) -> list[int]:
@@ -71,7 +73,7 @@ def _pack(records: pa.Table, stride: int) -> pa.RecordBatch:
             writer.write_table(records.take(rows))
         parcels.append(sink.getvalue().to_pybytes())
     return pa.record_batch(
-        {"route": routes[order[starts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
+        {"route": routes[order[starts]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
     )
 
 
