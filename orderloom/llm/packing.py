@@ -100,7 +100,7 @@ def _ranked(short: DataFrame) -> DataFrame:
     counts = salted.groupBy("length", "salt").count()
     earlier = counts.select("length", "salt", (so_far - F.col("count")).alias("earlier"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id"))
-    numbered = salted.join(F.broadcast(earlier), ["length", "salt"])
+    numbered = salted.join(earlier, ["length", "salt"])
     return numbered.withColumn("rank", F.col("earlier") + within - 1)
 
 
