@@ -28,6 +28,7 @@ from orderloom.operators.grouping import per_key
 
 _BLOCK_BYTES = 1 << 20
 _SLICE_SHINGLES = 400_000
+_TILE = ("one", "other", "row", "column")
 _CLASS_COLUMNS = ("doc_id", "n_shingles", "sketch")
 
 
@@ -200,7 +201,7 @@ def _link_the_rest(
     ).otherwise(
         F.transform(_every_slice("one_slices"), lambda at: tile(at, _own_slice("other_slices")))
     )
-    tiled = invited.select("one", "other", F.inline(tiles), "probes", "label", "text")
+    tiled = invited.select("*", F.inline(tiles)).where("one != other OR row <= column")
 
     def link(rows):
         rows = rows.sort_by([("probes", "descending")])
@@ -209,9 +210,13 @@ def _link_the_rest(
         moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"label": moved[0], "linked": moved[1]})
 
+    # The tiles of a meeting take turns among the tasks, so that no task draws several full ones.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.pmod(F.expr("hash(one, other) + row * other_slices + column"), F.lit(tasks))
     return (
-        tiled.where("one != other OR row <= column")
-        .groupBy("one", "other", "row", "column")
+        tiled.select(turn.cast("int").alias("task"), *_TILE, "probes", "label", "text")
+        .repartitionById(tasks, "task")
+        .groupBy("task", *_TILE)
         .applyInArrow(link, "label long, linked long")
     )
 
