@@ -2,8 +2,8 @@
 
 The index is partitioned by documents: each bounded *segment* lists, for every term, the places where
 it occurs there. So building it needs no shuffle, and the most frequent term has no list longer than a
-segment. Phrases find the segments that hold their rarest term by a join, and only those segments'
-lists of the phrases' terms are fetched.
+segment. Phrases find the segments that hold their rarest term by a join, and only the lists of the
+phrases' terms are fetched.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,6 @@ _CANDIDATES_AT_ONCE = 1 << 19
 _TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PLACE = 0xFFFFFFFF
-_LIST = ["segment", "term"]
 
 
 def terms_of(text: Column) -> Column:
@@ -108,9 +107,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         visits = rarest.join(postings.select("term", "segment"), "term").drop("term")
         visits = keep(visits, "visits")
 
-        needed = per_key(visits.select("segment", F.explode("terms").alias("term")), _LIST)
-        fetched = postings.join(needed, _LIST, "left_semi")
-        fetched = fetched.unionByName(index.where("doc_id IS NOT NULL"))
+        fetched = postings.unionByName(index.where("doc_id IS NOT NULL"))
         kind = phrases.schema["phrase_id"].dataType.simpleString()
         matches = fetched.groupBy("segment").cogroup(visits.groupBy("segment"))
         matches = matches.applyInArrow(
