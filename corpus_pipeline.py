@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before has kept, and all but the last return the columns they were given.
-A null text counts as empty, and an empty table stays empty. Rows without a `doc_id`, and all but one of
-those that share one, leave with the near duplicates.
+Each stage takes what the one before has kept, and all but the last return the columns they were
+given. A null text counts as empty, and an empty table stays empty. Rows without a `doc_id`, and all
+but one of those that share one, leave with the near duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,11 +1,12 @@
 """A small convolutional text classifier (after Kim, 2014), in NumPy.
 
-A word's embedding is the sum of two hashed rows: one for the word, and one for its first bytes, which
-its other forms share. Filters of several widths slide over the whole text, each keeps its highest
-response, and a logistic layer turns those into a score.
+A word's embedding is the sum of two hashed rows: one for the word, and one for its first bytes,
+which its other forms share. Filters of several widths slide over the whole text, each keeps its
+highest response, and a logistic layer turns those into a score.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ class ConvNet:
         self.shape, self._random = shape, np.random.default_rng(shape.seed)
         self.tags = np.full(shape.slots, -1)
         self.embeddings = np.zeros((shape.slots + 1, shape.dimensions), np.float32)
-        self.kernels = [self._noise(width, shape.filters, shape.dimensions) for width in shape.widths]
+        self.kernels = [self._noise(size, shape.filters, shape.dimensions) for size in shape.widths]
         self.thresholds = np.zeros(len(shape.widths) * shape.filters, np.float32)
         self.weights = np.full(len(self.thresholds), 0.1, np.float32)
         self.bias = np.zeros(1, np.float32)
@@ -64,7 +65,7 @@ class ConvNet:
         return scores
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> "ConvNet":
-        """Train on texts with labels 0 and 1. Without both, all texts get the smoothed share of 1."""
+        """Train on texts with labels 0 and 1. If one is missing, all texts get the same score."""
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         self.bias[0] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 2))
         if not all(map(len, classes)):
@@ -82,8 +83,8 @@ class ConvNet:
             batch = np.concatenate([self._random.choice(members, half) for members in classes])
             words = rows[:, ranges(starts[batch], sizes[batch])]
             rate = 0.02 * (1 - step / self.shape.steps)
-            gradients = self._learn(*self._padded(words, offsets_of(sizes[batch])), labels[batch], rate)
-            optimizer.step(gradients, rate)
+            padded = self._padded(words, offsets_of(sizes[batch]))
+            optimizer.step(self._learn(*padded, labels[batch], rate), rate)
         return self
 
     def _seed_embeddings(self, texts: pa.Array, labels: np.ndarray, blocks: list[slice]) -> None:
@@ -93,11 +94,12 @@ class ConvNet:
         more labels. The evidence is a lower confidence bound on the share of 1 among the texts with
         the feature, over the share that their length alone would explain.
         """
-        seen = [(np.empty(0, np.int64),) * 2, (np.empty(0, np.int64),) * 2]
+        seen = []
         for block in blocks:
             keys, offsets = _features(texts[block])
             pairs, _ = tally((owners(offsets) << _KEY_BITS | keys).ravel())
-            seen.append(tally(2 * (pairs & (1 << _KEY_BITS) - 1) + labels[block][pairs >> _KEY_BITS]))
+            text, key = np.divmod(pairs, 1 << _KEY_BITS)
+            seen.append(tally(2 * key + labels[block][text]))
         coded, counts = map(np.concatenate, zip(*seen))
         keys, entries = np.unique(coded // 2, return_inverse=True)
         total, ones = np.bincount(entries, counts), np.bincount(entries, counts * (coded % 2))
@@ -120,7 +122,7 @@ class ConvNet:
         """Update the embeddings from one batch, and return the gradients of all else."""
         embedded = self._embed(rows)
         responses = self._convolve(embedded)
-        peaks = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])])
+        peaks = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(offsets)])
         hidden = np.maximum(responses[np.arange(len(responses)), peaks] - self.thresholds, 0)
         errors = (self._chance(hidden) - labels) / len(labels)
         back = errors[:, None] * self.weights * (hidden > 0)
@@ -166,7 +168,7 @@ class ConvNet:
 
 class _Adam:
     def __init__(self, parameters: list[np.ndarray]):
-        self._state = [(values, np.zeros(values.shape), np.zeros(values.shape)) for values in parameters]
+        self._state = [(values, *np.zeros((2, *values.shape))) for values in parameters]
         self._steps = 0
 
     def step(self, gradients: list[np.ndarray], rate: float) -> None:

@@ -32,7 +32,8 @@ def contamination(
     words. A document is contaminated if it has hits and they are `percent` of its words or more.
 
     A null text has no words. Rows without an id are left out, and a repeated id counts once, with
-    its lowest text. Items that share an id are listed once; one without an id hits, but is not listed.
+    its lowest text. Items that share an id are listed once; one without an id hits, but is not
+    listed.
     """
     with workspace(docs.sparkSession, "contamination") as keep:
         index = keep(build_index(docs), "index")

@@ -1,9 +1,10 @@
 """Stupid-backoff language-model scores (Brants et al., 2007), as joins with count tables.
 
-For each n, blocks of documents are exploded into n-grams, which are partitioned by hash. A partition
-sums them into its part of the count table and joins that to the n-grams that it was sent. The joined
-counts return to their blocks, where each word takes its longest known n-gram and the scores are summed
-per document. A block sends each distinct n-gram once, so a frequent one is no hot key.
+For each n, blocks of documents are exploded into n-grams, which are partitioned by hash. A
+partition sums them into its part of the count table and joins that to the n-grams that it was sent.
+The joined counts return to their blocks, where each word takes its longest known n-gram and the
+scores are summed per document. A block sends each distinct n-gram once, so a frequent one is no hot
+key.
 """
 
 import math

@@ -1,8 +1,8 @@
 """One shard's M-tree (Ciaccia, Patella and Zezula, 1997), for the highest integer inner products.
 
-An extra coordinate lifts the shard's vectors onto a sphere and leaves queries on its equator. There,
-a higher inner product is exactly a shorter distance, so the triangle inequality applies. Distances
-only prune, with a margin for rounding. Scores are compared as integers.
+An extra coordinate lifts the shard's vectors onto a sphere and leaves queries on its equator.
+There, a higher inner product is exactly a shorter distance, so the triangle inequality applies.
+Distances only prune, with a margin for rounding. Scores are compared as integers.
 """
 
 from typing import NamedTuple
@@ -86,7 +86,8 @@ def search_tree(
     # A squared distance is `spread - 2 * score`.
     spread = _products(queries, queries) + float(_products(tree.vector, tree.vector).max())
     margin = 1e-6 * np.sqrt(spread)
-    best_scores, best_ids = np.full((len(queries), k), _NO_SCORE), np.full((len(queries), k), _NO_ID)
+    best_scores = np.full((len(queries), k), _NO_SCORE)
+    best_ids = np.full((len(queries), k), _NO_ID)
     reach = np.minimum(np.sqrt(np.maximum(spread - 2.0 * floors, 0)) + margin, np.finfo(float).max)
     # By query and page: the least distance of anything on a queued page, and that of its parent.
     queue = np.full((len(queries), len(starts) - 1), np.inf)

@@ -4,9 +4,9 @@
    with equal sets go on as one representative.
 2. Inverted lists of the retained values show who overlaps with whom. Linked documents share many
    values, so they meet in the lists of their rarest ones, and boilerplate makes no candidates.
-3. Documents around the same lists form a neighbourhood. It is cut into bounded slices, each of which
-   is compared with the neighbourhood's most central document. That settles a family of near copies
-   in linear time, however large it is.
+3. Documents around the same lists form a neighbourhood. It is cut into bounded slices, each of
+   which is compared with the neighbourhood's most central document. That settles a family of near
+   copies in linear time, however large it is.
 4. What could still be linked, because it shares a list but not yet a component, is compared in
    bounded tiles.
 

@@ -1,7 +1,8 @@
 """Packing documents into training sequences with little padding and no needless cuts.
 
-Spark tokenizes the documents and counts the pieces of each length. That histogram is all that the plan
-needs. The plan then says where the n-th piece of each length goes, so Spark only has to number them.
+Spark tokenizes the documents and counts the pieces of each length. That histogram is all that the
+plan needs. The plan then says where the n-th piece of each length goes, so Spark only has to number
+them.
 """
 
 from itertools import groupby
@@ -68,7 +69,7 @@ def sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

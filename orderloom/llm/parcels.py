@@ -1,8 +1,9 @@
 """Shuffling very many tiny records as compressed parcels.
 
 A Spark row per suffix or n-gram costs far more than the record in it. So a task sends all that it
-has for one bucket as one row. With more buckets than a task can usefully fill, parcels go to a range
-of buckets first and are dealt again there, as in a radix sort: two passes reach a million buckets.
+has for one bucket as one row. With more buckets than a task can usefully fill, parcels go to a
+range of buckets first and are dealt again there, as in a radix sort: two passes reach a million
+buckets.
 """
 
 import math

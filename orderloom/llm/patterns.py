@@ -1,7 +1,7 @@
 """Planning sequences from a histogram of lengths (after Krell et al., 2021).
 
-A pattern is the lengths that share a sequence. The work depends on the sequence length alone, however
-many pieces the histogram counts.
+A pattern is the lengths that share a sequence. The work depends on the sequence length alone,
+however many pieces the histogram counts.
 """
 
 from collections import Counter

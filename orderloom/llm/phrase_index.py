@@ -1,9 +1,9 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-The index is partitioned by documents: each bounded *segment* lists, for every term, the places where
-it occurs there. So building it needs no shuffle, and the most frequent term has no list longer than a
-segment. Phrases find the segments that hold their rarest term by a join, and only the lists of the
-phrases' terms are fetched.
+The index is partitioned by documents: each bounded *segment* lists, for every term, the places
+where it occurs there. So building it needs no shuffle, and the most frequent term has no list
+longer than a segment. Phrases find the segments that hold their rarest term by a join, and only the
+lists of the phrases' terms are fetched.
 """
 
 from collections.abc import Iterator

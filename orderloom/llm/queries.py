@@ -146,8 +146,9 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     """The packed pieces with a checksum of their ids, and the ids last."""
     vocabulary = Vocabulary.read(PACKING_VOCABULARY)
     packed = pack_documents(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packed.selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
     )
 
 

@@ -1,9 +1,10 @@
 """Removing repeated passages with a suffix array that is built one bucket at a time.
 
-No task can hold the corpus, so a bucket must bring along the text that its suffixes are compared on.
-A suffix goes to the bucket of its *anchor*, the lowest hash of the short strings within its first
-`length` bytes. Suffixes that agree that far have the same anchor and so meet. Neighbours in a text
-mostly have the same one too, and travel as one *fragment*: a few bytes per suffix, not `length`.
+No task can hold the corpus, so a bucket must bring along the text that its suffixes are compared
+on. A suffix goes to the bucket of its *anchor*, the lowest hash of the short strings within its
+first `length` bytes. Suffixes that agree that far have the same anchor and so meet. Neighbours in a
+text mostly have the same one too, and travel as one *fragment*: a few bytes per suffix, not
+`length`.
 
 Each bucket is sorted in bounded blocks with a difference cover. In a run of suffixes with a common
 prefix of `length`, all but the earliest are repeats.

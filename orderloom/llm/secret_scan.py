@@ -1,9 +1,9 @@
 """Finding and redacting secrets with built-in functions alone. No text is shuffled.
 
-Fixed patterns find the well-known shapes. Beyond those, every long token that could be a key is held
-to be one unless a battery of randomness tests dismisses it. Dismissing a real key is the costly
-mistake, so the Benjamini-Hochberg procedure bounds its rate over the whole corpus. It runs for each
-encoding and band of lengths on its own, because the tests grow sharper with length.
+Fixed patterns find the well-known shapes. Beyond those, every long token that could be a key is
+held to be one unless a battery of randomness tests dismisses it. Dismissing a real key is the
+costly mistake, so the Benjamini-Hochberg procedure bounds its rate over the whole corpus. It runs
+for each encoding and band of lengths on its own, because the tests grow sharper with length.
 """
 
 import math
@@ -61,7 +61,8 @@ def redact_secrets(docs: DataFrame, false_dismissals: float = 0.01) -> DataFrame
     if "n_chars" in docs.columns:
         recounted = F.when(F.size("secrets") > 0, F.length("text"))
         changed["n_chars"] = recounted.otherwise(F.col("whole.n_chars"))
-    return masked.select(*(changed.get(name, F.col("whole")[name]).alias(name) for name in docs.columns))
+    columns = {name: F.col("whole")[name] for name in docs.columns} | changed
+    return masked.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def redact(text: Column, secrets: Column, mask: str = "<secret>") -> Column:
@@ -73,13 +74,15 @@ def redact(text: Column, secrets: Column, mask: str = "<secret>") -> Column:
 
         def before(span: Column, place: Column) -> Column:
             done = F.coalesce(F.get(reached, place - 1), F.lit(0))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(mask)))
+            start = span["start"]
+            return F.when(start >= done, F.concat(between(done, start), F.lit(mask)))
 
         rest = between(F.element_at(reached, -1), F.size(symbols))
         return F.concat(F.array_join(F.transform(secrets, before), ""), rest)
 
     redacted = let(
-        F.split(text, ""), lambda symbols: let(_reached(secrets), lambda ends: rewrite(symbols, ends))
+        F.split(text, ""),
+        lambda symbols: let(_reached(secrets), lambda ends: rewrite(symbols, ends)),
     )
     return F.when(F.size(secrets) > 0, redacted).otherwise(text)
 

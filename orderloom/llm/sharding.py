@@ -1,7 +1,7 @@
 """Placing rows in shards through a lookup table (Maglev hashing; Eisenbud et al., NSDI 2016).
 
-Shards take turns claiming the free slot that they like best. So they own equally many slots, give or
-take one, and adding or removing a shard moves few rows between the others.
+Shards take turns claiming the free slot that they like best. So they own equally many slots, give
+or take one, and adding or removing a shard moves few rows between the others.
 """
 
 import hashlib

@@ -1,7 +1,7 @@
 """Sorting the suffixes of one block with a difference cover (Kärkkäinen, 2007).
 
-No two suffixes are compared beyond one period. If they tie that far, some shift of less than a period
-takes both to positions of the cover sample, whose ranks are known and decide the order.
+No two suffixes are compared beyond one period. If they tie that far, some shift of less than a
+period takes both to positions of the cover sample, whose ranks are known and decide the order.
 """
 
 import numpy as np
@@ -29,7 +29,8 @@ def sort_suffixes(text: np.ndarray, positions: np.ndarray) -> np.ndarray:
         sizes = np.diff(firsts, append=len(tied))
         pivots = np.repeat(suffixes[firsts + sizes // 2], sizes)
         shift = shifts[suffixes % PERIOD, pivots % PERIOD]
-        sides = np.repeat(3 * firsts, sizes) + np.sign(ranks[suffixes + shift] - ranks[pivots + shift])
+        sides = np.sign(ranks[suffixes + shift] - ranks[pivots + shift])
+        sides += np.repeat(3 * firsts, sizes)
         moved = np.argsort(sides, kind="stable")
         order[tied], opens[tied] = suffixes[moved], changes(sides[moved])
         tied = tied[_in_ties(opens[tied])]

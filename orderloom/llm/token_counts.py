@@ -1,8 +1,9 @@
 """Token counts per document, without ever holding a document's ids.
 
-Each distinct pre-token is counted once, and the counts are joined to the pre-token frequencies of the
-documents. The most frequent pre-tokens would be hot keys in that join and make up nearly all of its
-rows, so a bounded table of them is broadcast and summed on the spot. Only the rare ones are shuffled.
+Each distinct pre-token is counted once, and the counts are joined to the pre-token frequencies of
+the documents. The most frequent pre-tokens would be hot keys in that join and make up nearly all of
+its rows, so a bounded table of them is broadcast and summed on the spot. Only the rare ones are
+shuffled.
 """
 
 import numpy as np

@@ -82,7 +82,7 @@ class Encoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
         ):
             self._unbroken = [token["content"] for token in added]
         return lambda texts: [

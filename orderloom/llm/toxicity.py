@@ -1,7 +1,7 @@
 """Scoring documents for toxicity, and rejecting them by a threshold for each language.
 
-The classifier is fitted on a bounded sample of the labelled documents and broadcast. It sees nothing
-but the text. The thresholds come from all labelled documents.
+The classifier is fitted on a bounded sample of the labelled documents and broadcast. It sees
+nothing but the text. The thresholds come from all labelled documents.
 """
 
 from collections.abc import Iterator

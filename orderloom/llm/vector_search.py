@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, in an M-tree that is spread over the cluster.
 
 The root page is small and broadcast. Each of its entries covers a *region* of the vectors, which is
-dealt into bounded shards, each with a subtree whose entries are rows of a stored table. A query first
-searches one shard of its most promising region. The k-th score from there rules out all regions whose
-covering radius cannot reach it, and prunes the search of the shards that are left.
+dealt into bounded shards, each with a subtree whose entries are rows of a stored table. A query
+first searches one shard of its most promising region. The k-th score from there rules out all
+regions whose covering radius cannot reach it, and prunes the search of the shards that are left.
 """
 
 import math
@@ -169,7 +169,9 @@ def _nearest_region(vectors: DataFrame, routing: pa.Array) -> DataFrame:
     return vectors.mapInArrow(place, schema)
 
 
-def _search(index: VectorIndex, due: DataFrame, k: int, skip_own: bool, block_size: int) -> DataFrame:
+def _search(
+    index: VectorIndex, due: DataFrame, k: int, skip_own: bool, block_size: int
+) -> DataFrame:
     """The best k of each visit. A shard is copied for each block of the queries that visit it."""
     blocks = due.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = store(blocks, "query-blocks")
@@ -184,7 +186,8 @@ def _search(index: VectorIndex, due: DataFrame, k: int, skip_own: bool, block_si
         ids, floors = block["vec_id"].to_numpy(), np.fmax(block["floor"].to_numpy(), -np.inf)
         found = []
         for some in np.array_split(np.arange(len(ids)), math.ceil(len(ids) / _AT_ONCE)):
-            best = search_tree(tree, queries[some], ids[some] if skip_own else None, k, floors[some])
+            own_ids = ids[some] if skip_own else None
+            best = search_tree(tree, queries[some], own_ids, k, floors[some])
             found.append(np.stack([ids[some][best.query], best.vec_id, best.score]))
         return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 

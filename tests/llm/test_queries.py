@@ -18,7 +18,7 @@ from tests.llm import test_repeats
 from tests.llm.corpora import by_id, documents, prose, with_odd_rows
 from tests.llm.test_secret_scan import known_spans
 from tests.llm.test_tokens import BYTES, PIECES, library
-from tests.llm.test_toxicity import remark
+from tests.llm.test_toxicity import labels_of, remark
 
 
 def sha256(content):
@@ -101,7 +101,7 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     planted = [original, original + " w1", f"w1 {question}", "w1 password=correct-horse-1 w2"]
     rows, texts = with_odd_rows(planted + [remark(rng, n % 5 == 0) for n in range(1, 300)])
     labels = [(n, int(n % 5 == 0)) for n in range(1, 300)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels_of(spark, labels).write.parquet(f"{tmp_path}/labels.parquet")
     benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = given = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))

@@ -23,7 +23,8 @@ def brute_force(texts, length):
                 removed[start : start + length] = b"x" * length
             seen.add(data[start : start + length])
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        result[doc_id] = (doc_id, len(data), [at.span() for at in re.finditer(b"x+", removed)], kept)
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        result[doc_id] = (doc_id, len(data), spans, kept)
     return result
 
 

@@ -81,12 +81,12 @@ def test_counts_are_the_librarys_whatever_is_broadcast(spark, name, frequent):
 def test_packed_sequences_hold_every_document_exactly_once(spark):
     rows, texts = corpus()
     packed = pack_documents(documents(spark, rows), vocabulary(BYTES), capacity=64, end_id=2)
-    content = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+    content = {name: np.frombuffer(ids, "<u4") for name, ids, *_ in sequences(packed).collect()}
     unpacked, taken = defaultdict(list), Counter()
     for piece in packed.orderBy("doc_id", "piece").collect():
         assert piece.start == len(unpacked[piece.doc_id])
         assert piece.length == 64 or piece.piece == 0
-        unpacked[piece.doc_id] += content[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        unpacked[piece.doc_id].extend(content[piece.sequence_id][piece.offset :][: piece.length])
         taken[piece.sequence_id] += piece.length
     assert unpacked == {doc_id: [*library(BYTES)(text), 2] for doc_id, text in texts.items()}
     assert all(len(ids) == taken[name] <= 64 for name, ids in content.items())

@@ -81,7 +81,7 @@ def test_the_training_sample_keeps_within_its_bounds(spark, monkeypatch):
 
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
-    bands = {"low": (0.105, 0.305), "high": (0.805, 0.955), None: (0.105, 0.505), "rare": (0.0, 0.1)}
+    bands = {"low": (0.1, 0.305), "high": (0.805, 0.95), None: (0.1, 0.505), "rare": (0.0, 0.1)}
     rows = [
         (lang, scores[toxic], toxic)
         for lang, scores in bands.items()
