@@ -79,7 +79,9 @@ def load_reconciliation(
     return sign_off.reconcile_load(sources, table)
 
 
-def export_line_faults(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def export_line_faults(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Quarantine the export lines that would stop a strict load, and list them with the reason."""
     lines = read_table(spark, data_dir, "export_lines")
     quarantine = f"{location or scratch_folder(spark, 'faults')}/quarantine"

@@ -24,8 +24,8 @@ class LoadMismatchError(ValueError):
 def reconcile_load(sources: Screening, table: Table) -> DataFrame:
     """For each growing source, what became of its rows; for orders and items, also the totals.
 
-    A row is rejected, loaded, shadowed by a loaded one with its key, or unused. The rejected and the
-    stored figures are read from the quarantine and the table. If they are not what the sources
+    A row is rejected, loaded, shadowed by a loaded one with its key, or unused. The rejected and
+    the stored figures are read from the quarantine and the table. If they are not what the sources
     imply, to the cent, `LoadMismatchError` names the sources that are off.
     """
     figures = union_all([*_from_sources(sources), *_from_load(table)]).groupBy("table_name")
@@ -82,7 +82,8 @@ def _from_sources(sources: Screening) -> list[DataFrame]:
             )
         )
     loaded = items.where("repeats > 0")
-    for source, naming in ((CUSTOMER, orders), (SUPPLIER, loaded), (PRODUCT, loaded), (OFFER, loaded)):
+    for source in (CUSTOMER, SUPPLIER, PRODUCT, OFFER):
+        naming = orders if source is CUSTOMER else loaded
         held = sources.accepted(source).selectExpr(*source.key, "true AS held")
         keys = union_all([held, naming.select(*source.key).dropna()]).groupBy(*source.key)
         figures.append(

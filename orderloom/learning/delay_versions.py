@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_day
-from orderloom.learning.delays import ITEM_IDENTITY, PLAUSIBLE_DELAY, predict_lateness, train_lateness
+from orderloom.learning.delays import (
+    ITEM_IDENTITY,
+    PLAUSIBLE_DELAY,
+    predict_lateness,
+    train_lateness,
+)
 from orderloom.operators.rows import union_all
 from orderloom.runtime import files
 from orderloom.runtime.scratch import materialize

@@ -128,8 +128,9 @@ def predict_delay(facts: DataFrame, location: str) -> DataFrame:
 def _train(
     history: DataFrame, label: str, estimator: Estimator, location: str, max_delay: int
 ) -> None:
-    clipped = history.withColumn("delay", F.expr(f"greatest(least(delay, {max_delay}), -{max_delay})"))
-    used = clipped.drop("orderkey", "l_linenumber", "orderdate", "commitdate")
+    clipped = F.expr(f"greatest(least(delay, {max_delay}), -{max_delay})")
+    unused = ("orderkey", "l_linenumber", "orderdate", "commitdate")
+    used = history.withColumn("delay", clipped).drop(*unused)
     history = materialize(union_all([used, history.sparkSession.sql(_EVEN_ODDS)]), "deliveries")
     usual = history.select(F.avg("delay")).first()[0]
 

@@ -1,8 +1,8 @@
 """Discovering what comments keep talking about.
 
 A comment is a handful of words about one thing, which is too little for a model that mixes topics
-within a text. Comments are clustered instead, by their TF-IDF vectors scaled to length one. Words are
-hashed into these, so every word counts, however many there are.
+within a text. Comments are clustered instead, by their TF-IDF vectors scaled to length one. Words
+are hashed into these, so every word counts, however many there are.
 
     <location>/clusters    Spark ML pipeline
     <location>/themes      Parquet: the words that name each topic
@@ -35,7 +35,9 @@ def train_topics(
     if text_count := texts.count():
         weighing = Pipeline(
             stages=[
-                HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True),
+                HashingTF(
+                    inputCol="words", outputCol="present", numFeatures=dimensions, binary=True
+                ),
                 IDF(inputCol="present", outputCol="weighted"),
                 Normalizer(inputCol="weighted", outputCol="features"),
             ]

@@ -1,7 +1,7 @@
 """The loads and their steps, ready to run on a data folder.
 
-Those that publish a table return what they read back from it. It goes to `output` if it is the result
-itself and to `location` if the result is derived from it, or else to a scratch folder.
+Those that publish a table return what they read back from it. It goes to `output` if it is the
+result itself and to `location` if the result is derived from it, or else to a scratch folder.
 """
 
 import datetime as dt

@@ -1,9 +1,10 @@
 """Repairing quarantined orders and items, and bringing them into the published table.
 
-Every order that gains a row is built anew, from the load's sources and all rows recovered since that
-load. So each step can be repeated, and the last one is what makes a replay count:
+Every order that gains a row is built anew, from the load's sources and all rows recovered since
+that load. So each step can be repeated, and the last one is what makes a replay count:
 
-1. The repaired rows go to `<location>/recovered`, under the version of the quarantine they came from.
+1. The repaired rows go to `<location>/recovered`, under the version of the quarantine they came
+   from.
 2. The orders that they belong to are replaced in the table, in one commit.
 3. The quarantine is replaced by what is left, with a note that names that version.
 """
@@ -47,7 +48,10 @@ USUAL_REPAIRS = {DATE: in_quotes, NUMBER: comma_to_point, INT: comma_to_point}
 
 
 def replay_quarantine(
-    sources: Screening, location: str, repairs: Repairs = USUAL_REPAIRS, respect_quotes: bool = False
+    sources: Screening,
+    location: str,
+    repairs: Repairs = USUAL_REPAIRS,
+    respect_quotes: bool = False,
 ) -> int:
     """Recover the quarantined orders and items that `repairs` leave faultless, and count them.
 
@@ -106,7 +110,7 @@ def replay_report(sources: Screening, location: str) -> DataFrame:
     stored = table.read().selectExpr(
         "*",
         "CAST(size(items.quantity) AS BIGINT) AS item_count",
-        "aggregate(items.quantity, double(NULL), (sum, n) -> coalesce(sum + n, sum, n)) AS quantity",
+        "aggregate(items.quantity, double(NULL), (a, b) -> coalesce(a + b, a, b)) AS quantity",
     )
     return (
         per_key(stored.select(looks), "looks", F.count("*").alias("copies"))
@@ -130,8 +134,8 @@ def _touched_rows(sources: Screening, touching: DataFrame, recovered: DataFrame)
     Keys are compared as the table stores them, since that is how its rows are replaced.
     """
     key = F.col("orderkey").try_cast("double")
-    keys = union_all(_parsed(touching, sources, at).select(key.alias("key")) for at in (ORDER, ITEM))
-    keys = materialize(keys.distinct(), "touched-keys")
+    both = union_all(_parsed(touching, sources, table) for table in (ORDER, ITEM))
+    keys = materialize(both.select(key.alias("key")).distinct(), "touched-keys")
 
     def rows_of(table: SourceTable) -> DataFrame:
         accepted = pick(sources.accepted(table), table.loaded_columns)
@@ -157,15 +161,19 @@ def _try(
 ) -> DataFrame:
     """The rows of one table that can be mended: the new `record`, and the `reject` as it was."""
     reject = F.struct(*rejects.columns).alias("reject")
-    lines = rejects.where(F.col(SOURCE) == table.file_name).select(F.col(RECORD).alias(LINE), reject)
+    mendable = rejects.where(F.col(REASON).isin("bad_date", "bad_number"))
+    lines = mendable.where(F.col(SOURCE) == table.file_name)
+    lines = lines.select(F.col(RECORD).alias(LINE), reject)
     repaired = {
-        name: F.when(F.expr(form.faulty_sql(name)), repairs[form](F.col(name))).otherwise(F.col(name))
+        name: F.when(F.expr(form.faulty_sql(name)), repair(F.col(name))).otherwise(F.col(name))
         for name, form in table.forms.items()
-        if form in repairs
+        if (repair := repairs.get(form))
     }
-    return union_all(
-        with_field_fault(table, rows.withColumns(repaired))
-        .where(F.isnull(REASON) & F.col(f"reject.{REASON}").isin("bad_date", "bad_number"))
-        .select(F.lit(table.name).alias(SOURCE), as_json(table.loaded_columns).alias(RECORD), "reject")
-        for rows in (_parsed(rejects, sources, table, reject), split_source_lines(lines, table, quotes))
-    )
+
+    def faultless(rows: DataFrame) -> DataFrame:
+        judged = with_field_fault(table, rows.withColumns(repaired)).where(F.isnull(REASON))
+        record = as_json(table.loaded_columns).alias(RECORD)
+        return judged.select(F.lit(table.name).alias(SOURCE), record, "reject")
+
+    from_tables = faultless(_parsed(mendable, sources, table, reject))
+    return from_tables.union(faultless(split_source_lines(lines, table, quotes)))

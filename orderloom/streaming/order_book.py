@@ -4,8 +4,9 @@
     <location>/book   each customer's latest entry
 
 A new version can close an order or move it to another customer, and an earliest due date can't be
-subtracted again. So a batch works out the entries of the customers that it touches anew, and appends
-just those. That step can safely be repeated, and the batch's versions are committed after it.
+subtracted again. So a batch works out the entries of the customers that it touches anew, and
+appends just those. That step can safely be repeated, and the batch's versions are committed after
+it.
 """
 
 from collections.abc import Mapping

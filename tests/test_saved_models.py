@@ -54,7 +54,7 @@ def test_versions_outlive_their_process_and_never_change(spark, awkward_dir, tmp
 
     settings = ["spark.master=local[2]", "spark.ui.enabled=false", "spark.sql.shuffle.partitions=2"]
     command = [sys.executable, "-m", "orderloom", *train, *(f"--conf={at}" for at in settings)]
-    subprocess.run([*command, "--day=2024-01-01"], cwd=Path(orderloom.__file__).parents[1], check=True)
+    subprocess.check_call([*command, "--day=2024-01-01"], cwd=Path(orderloom.__file__).parents[1])
     first = {file: file.read_bytes() for file in store.rglob("*") if file.is_file()}
 
     for day in ("2024-07-01", "2024-01-01"):

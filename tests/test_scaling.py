@@ -72,8 +72,8 @@ def test_the_loads_keep_to_their_number_of_shuffles(spark, everything_is_large,
     nested = build_nested_orders(Screening(read_sources(spark, small_dir)))
     assert len(shuffle_keys(final_plan(nested))) <= 20
 
-    typed, _ = build_typed_orders({name: read_table(spark, small_dir, name) for name in TYPED_TABLES})
-    plan = final_plan(typed)
+    typed = {name: read_table(spark, small_dir, name) for name in TYPED_TABLES}
+    plan = final_plan(build_typed_orders(typed)[0])
     assert len(shuffle_keys(plan)) <= 12 and "SortAggregate" not in plan
 
 
@@ -85,7 +85,8 @@ def test_a_busy_customers_orders_are_sorted_by_day_first(spark, many_tasks, smal
         "'1' AS totalprice",
     )
     statements = monthly_statements(orders, read_table(spark, small_dir, ITEM))
-    assert re.search(r"(?s)\(custkey#\w+, order_month#.*\(custkey#\w+, day#", final_plan(statements))
+    plan = final_plan(statements)
+    assert re.search(r"(?s)\(custkey#\w+, order_month#.*\(custkey#\w+, day#", plan)
     (busiest,) = statements.where("custkey = 3").collect()
     listed = [(order.orderdate.day, order.orderkey) for order in busiest.orders]
     assert listed == sorted((31 - n % 31, -n - 1) for n in range(0, 6000, 3))

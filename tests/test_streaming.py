@@ -197,7 +197,7 @@ def test_the_order_book_follows_moves_closures_and_late_versions(
     assert book() == [(7, 1, Decimal("1.50"), 9), (None, 1, Decimal("1.50"), 4)]
 
 
-def test_a_batch_writes_only_the_orders_and_entries_that_it_touches(spark, location, land, catch_up):
+def test_a_batch_writes_only_the_entries_that_it_touches(spark, location, land, catch_up):
     land(ORDER_VERSION, *[version(po, po, po % 500, "draft") for po in range(2000)])
     catch_up("order-book")
     land(ORDER_VERSION, version(2001, 3, 499, "draft"), version(2002, 1700, 200, "closed"))

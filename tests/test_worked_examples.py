@@ -67,7 +67,10 @@ def test_repeats_are_told_from_conflicts(run):
         dss_partsupp=table("partkey suppkey", (1, None), (1, None), (1, 23), (1, 23), (12, 3)),
     )
     assert_rows(
-        found, ("dss_customer", "1", 2, 1), ("dss_customer", "2", 5, 4), ("dss_partsupp", "1|23", 2, 1)
+        found,
+        ("dss_customer", "1", 2, 1),
+        ("dss_customer", "2", 5, 4),
+        ("dss_partsupp", "1|23", 2, 1),
     )
 
 
@@ -129,7 +132,8 @@ def test_a_nations_supply_shares_leave_unknown_suppliers_out(run):
         ("B", None, None, None, None),
         (None, 7, 0, JANUARY, fifth),
     )
-    flows = run(reports.trade_flows, warehouse_orders=[order(items, customer_nation="A"), order(items)])
+    orders = [order(items, customer_nation="A"), order(items)]
+    flows = run(reports.trade_flows, warehouse_orders=orders)
     assert_rows(flows, ("A", "A", 3, 6.0, 1.5, 0.75), ("B", "A", 1, None, None, 0.25))
 
 
@@ -157,7 +161,8 @@ def test_the_second_week_late_begins_on_the_eighth_day(run):
 
 def test_a_tie_at_position_ten_goes_to_the_lower_name(run):
     where = {"orderdate": dt.date(2024, 3, 31), "customer_region": "N"}
-    everything = order(table("product_name quantity", *[(name, 1) for name in "abcdefghiiZz"]), **where)
+    items = table("product_name quantity", *[(name, 1) for name in "abcdefghiiZz"])
+    everything = order(items, **where)
     orders = [everything, everything, order(table("product_name", ["z"], [None]), 2.0, **where)]
     assert_rows(
         run(reports.top_products_by_region, warehouse_orders=orders),
@@ -167,11 +172,11 @@ def test_a_tie_at_position_ten_goes_to_the_lower_name(run):
 
 
 def test_savings_are_against_the_numerically_cheapest_offer(run):
-    offers = [(1, 3, "9.5"), (1, 2, "9.50"), (1, 1, "10"), (1, 1, "12"), (1, None, "1"), (2, 1, "4")]
+    offers = [(1, 3, "9.5"), (1, 2, "9.50"), (1, 1, "10"), (1, 1, "12"), (2, 1, "4")]
     items = [(1, 1, "3"), (1, 1, "-1"), (1, 3, "7"), (1, 1, "1,5"), (1, 8, "2"), (3, 1, "2")]
     savings = run(
         reports.cheapest_offer_savings,
-        dss_partsupp=table("partkey suppkey supplycost", *offers, (3, 1, "n/a")),
+        dss_partsupp=table("partkey suppkey supplycost", *offers, (1, None, "1"), (3, 1, "n/a")),
         dss_lineitem=table("partkey suppkey l_quantity", *items),
     )
     assert_rows(savings, (1, 2, 9.5, 3, 1.0), (2, 1, 4.0, 0, 0.0))
