@@ -26,6 +26,7 @@ from orderloom.llm.words import AT_PUNCTUATION, split_words
 
 _STEM_BYTES = 4
 _BLOCK_BYTES = 1 << 16
+_WINDOWS_AT_ONCE = 1 << 14
 _KEY_BITS = 44
 
 
@@ -59,9 +60,8 @@ class ConvNet:
         scores = np.empty(len(texts))
         for block in slices(np.diff(flat_bytes(texts)[1]) + 1, _BLOCK_BYTES):
             keys, offsets = _features(texts[block])
-            rows, offsets = self._padded(self._rows(keys), offsets)
-            pooled = np.maximum.reduceat(self._convolve(self._embed(rows)), offsets[:-1], axis=1)
-            scores[block] = self._chance(np.maximum(pooled.T - self.thresholds, 0))
+            pooled = self._pool(*self._padded(self._rows(keys), offsets))
+            scores[block] = self._chance(np.maximum(pooled - self.thresholds, 0))
         return scores
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> "ConvNet":
@@ -159,6 +159,18 @@ class ConvNet:
                 response += taps @ embedded[step : step + places].T
         return responses.reshape(-1, places)
 
+    def _pool(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each filter's highest response to each text. A long text is worked in stretches."""
+        pooled = np.full((len(offsets) - 1, len(self.thresholds)), -np.inf, np.float32)
+        for first in range(0, offsets[-1], _WINDOWS_AT_ONCE):
+            stretch = rows[:, first : first + _WINDOWS_AT_ONCE + max(self.shape.widths) - 1]
+            responses = self._convolve(self._embed(stretch))
+            starts = np.clip(offsets - first, 0, responses.shape[1])
+            within = np.flatnonzero(np.diff(starts))
+            highest = np.maximum.reduceat(responses, starts[within], axis=1)
+            pooled[within] = np.maximum(pooled[within], highest.T)
+        return pooled
+
     def _chance(self, hidden: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh((hidden.astype(float) @ self.weights + self.bias) / 2)
 

@@ -14,10 +14,11 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """
     words = benchmark.select("item_id", terms_of(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.array_distinct(F.transform(starts, lambda start: F.slice("words", start, window)))
+    windows = F.transform(starts, lambda start: F.slice("words", start, window))
     return (
         words.where(F.size("words") > 0)
         .select("item_id", F.explode(windows).alias("terms"))
+        .distinct()
         .withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " "))))
     )
 
