@@ -9,7 +9,7 @@ import pytest
 from orderloom.cli import main
 from orderloom.plans import backfill, queries
 from orderloom.plans.dimensions import publish_customers
-from orderloom.plans.nested_load import flatten_orders, load_nested_orders, monthly_orders
+from orderloom.plans.nested_load import flatten_orders, monthly_orders
 from orderloom.plans.screening import FaultySourceError, Screening
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, OFFER, ORDER, SUPPLIER
 from orderloom.schemas.warehouse import NESTED_ORDER
