@@ -27,6 +27,7 @@ from orderloom.llm.words import AT_PUNCTUATION, split_words
 _STEM_BYTES = 4
 _BLOCK_BYTES = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 14
+_LONG_TEXT_WORDS = 2048
 _KEY_BITS = 44
 
 
@@ -76,11 +77,14 @@ class ConvNet:
         rows, sizes = zip(*((self._rows(keys), np.diff(offsets)) for keys, offsets in features))
         rows, sizes = np.concatenate(rows, axis=1), np.concatenate(sizes)
         starts = offsets_of(sizes)
+        # Very long texts are drawn less often, which bounds the words that a step costs on average.
+        odds = 1 / np.maximum(sizes, _LONG_TEXT_WORDS)
+        draws = [(members, odds[members] / odds[members].sum()) for members in classes]
 
         dense = [*self.kernels, self.thresholds, self.weights, self.bias]
         optimizer, half = _Adam(dense), self.shape.batch_size // 2
         for step in range(self.shape.steps):
-            batch = np.concatenate([self._random.choice(members, half) for members in classes])
+            batch = np.concatenate([self._random.choice(among, half, p=p) for among, p in draws])
             words = rows[:, ranges(starts[batch], sizes[batch])]
             rate = 0.02 * (1 - step / self.shape.steps)
             padded = self._padded(words, offsets_of(sizes[batch]))
