@@ -2,8 +2,8 @@
 
 The index is partitioned by documents: each bounded *segment* lists, for every term, the places
 where it occurs there. So building it needs no shuffle, and the most frequent term has no list
-longer than a segment. Phrases find the segments that hold their rarest term by a join, and only the
-lists of the phrases' terms are fetched.
+longer than a segment. A search fetches only the lists of the phrases' terms, and intersects them in
+each segment from the rarest term on.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from orderloom.llm.arrays import (
     tally,
     text_blocks,
 )
-from orderloom.llm.corpus import document_bytes, store, workspace
+from orderloom.llm.corpus import Store, broadcast, document_bytes, store, workspace
 from orderloom.llm.words import AT_PUNCTUATION, split_words
 from orderloom.operators.grouping import per_key
 
@@ -82,41 +82,53 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return index.where("doc_id IS NOT NULL").selectExpr("doc_id", "count AS n_words")
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def find_phrases(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, broadcast_bytes: int = 32 << 20
+) -> DataFrame:
     """Every occurrence of the phrases: `phrase_id`, `doc_id`, and `start` and `end` in words.
 
     `phrases` has a unique `phrase_id` and a non-empty list of `terms`. They must occur in order in
     one document, with at most `slop` other words between them in all. The end is exclusive, and is
     the earliest for its start.
+
+    Phrases of up to `broadcast_bytes` in all are broadcast. Beyond that, each is joined to the
+    segments that hold its rarest term. The matches are the same.
     """
     if slop < 0:
         raise ValueError("The slop may not be negative")
-    phrases = phrases.select("phrase_id", "terms")
-    spelled = phrases.select("phrase_id", F.explode("terms").alias("term"))
+    kind = phrases.schema["phrase_id"].dataType.simpleString()
+    schema = f"phrase_id {kind}, doc_id long, start long, end long"
     with workspace(index.sparkSession, "phrases") as keep:
-        wanted = keep(spelled.select("term").distinct(), "terms")
-        postings = index.where("term IS NOT NULL").join(wanted, "term", "left_semi")
-        frequencies = per_key(postings, "term", F.sum("count").alias("frequency"))
-        # A term that the corpus lacks has no frequency and sorts first, so its phrase goes nowhere.
-        rarest = (
-            spelled.join(frequencies, "term", "left")
-            .groupBy("phrase_id")
-            .agg(F.min_by("term", F.struct("frequency", "term")).alias("term"))
-        )
-        rarest = keep(rarest.join(phrases, "phrase_id"), "rarest")
-        visits = rarest.join(postings.select("term", "segment"), "term").drop("term")
-        visits = keep(visits, "visits")
-
-        fetched = postings.unionByName(index.where("doc_id IS NOT NULL"))
-        kind = phrases.schema["phrase_id"].dataType.simpleString()
-        matches = fetched.groupBy("segment").cogroup(visits.groupBy("segment"))
-        matches = matches.applyInArrow(
-            lambda segment, sought: _search(segment, sought, slop),
-            f"phrase_id {kind}, doc_id long, start long, end long",
+        phrases = keep(phrases.select("phrase_id", "terms"), "phrases")
+        size = phrases.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        terms = phrases.select(F.explode("terms").alias("term")).distinct()
+        postings = index.where("term IS NOT NULL").join(
+            F.broadcast(terms) if size <= broadcast_bytes else keep(terms, "terms"), "term", "semi"
         )
+        segments = postings.unionByName(index.where("doc_id IS NOT NULL")).groupBy("segment")
+        if size <= broadcast_bytes:
+            shared = broadcast(index.sparkSession, phrases.toArrow())
+            matches = segments.applyInArrow(lambda rows: _search(rows, shared.value, slop), schema)
+        else:
+            paired = segments.cogroup(_visits(phrases, postings, keep).groupBy("segment"))
+            matches = paired.applyInArrow(lambda rows, sought: _search(rows, sought, slop), schema)
         return store(matches, "matches")
 
 
+def _visits(phrases: DataFrame, postings: DataFrame, keep: Store) -> DataFrame:
+    """Each phrase with every `segment` that holds its rarest term."""
+    frequencies = per_key(postings, "term", F.sum("count").alias("frequency"))
+    # A term that the corpus lacks has no frequency and sorts first, so its phrase goes nowhere.
+    rarest = (
+        phrases.select("phrase_id", F.explode("terms").alias("term"))
+        .join(frequencies, "term", "left")
+        .groupBy("phrase_id")
+        .agg(F.min_by("term", F.struct("frequency", "term")).alias("term"))
+    )
+    rarest = keep(rarest.join(phrases, "phrase_id"), "rarest")
+    return keep(rarest.join(postings.select("term", "segment"), "term").drop("term"), "visits")
+
+
 def _search(segment: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
     lists = segment.filter(pc.field("term").is_valid())
     docs = segment.filter(pc.field("doc_id").is_valid() & (pc.field("count") > 0)).sort_by("first")

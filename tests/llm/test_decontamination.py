@@ -66,8 +66,11 @@ def test_hits_are_those_of_trying_every_window_everywhere(spark):
     assert by_id(found) == brute_force(texts, items)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 @pytest.mark.parametrize("slop", [0, 2])
-def test_a_stored_index_finds_every_phrase_and_none_across_documents(spark, monkeypatch, slop):
+def test_a_stored_index_finds_every_phrase_and_none_across_documents(
+    spark, monkeypatch, slop, broadcast_bytes
+):
     monkeypatch.setattr(phrase_index, "_SEGMENT_BYTES", 500)
     monkeypatch.setattr(phrase_index, "_CANDIDATES_AT_ONCE", 100)
     rng = random.Random(slop)
@@ -81,7 +84,8 @@ def test_a_stored_index_finds_every_phrase_and_none_across_documents(spark, monk
         for doc_id, words in texts.items()
         for place in occurrences(words, phrase, slop)
     ]
-    assert rows_of(find_phrases(store(index, "index"), sought, slop)) == sorted(expected, key=repr)
+    found = find_phrases(store(index, "index"), sought, slop, broadcast_bytes)
+    assert rows_of(found) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("texts, items", [({}, [(1, "a")]), ({1: "a", 2: ""}, [])])
