@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The ending of a small file that is still being written.
+DRAFT = ".draft~"
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -48,7 +51,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 def write_text_once(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     system, path = _resolve(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    draft = path.suffix(f".{uuid.uuid4().hex}{DRAFT}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())

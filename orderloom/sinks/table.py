@@ -235,7 +235,8 @@ class Table:
                 views.point_at(name, self)
 
     def _names(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.location}/names")
+        listed = files.list_names(self.spark, f"{self.location}/names")
+        return [name for name in listed if not name.endswith(files.DRAFT)]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/commits/{version:08d}.json"
