@@ -23,6 +23,7 @@ from orderloom.plans.replay import replay_quarantine
 from orderloom.plans.screening import FaultySourceError, Screening
 from orderloom.runtime.session import start_session
 from orderloom.schemas.source import CUSTOMER, ITEM, NATION, ORDER, REGION
+from orderloom.sinks.plain_files import export_files
 from orderloom.sinks.table import Table
 from orderloom.sinks.text import export_json_lines
 from orderloom.sources.database import Database
@@ -35,6 +36,7 @@ from orderloom.streaming.running import Pace
 DATABASE_VARIABLES = {"user": "ORDERLOOM_DB_USER", "password": "ORDERLOOM_DB_PASSWORD"}
 SERVICE_TOKEN_VARIABLE = "ORDERLOOM_SERVICE_TOKEN"
 
+_FORMATS = ("parquet", "orc", "json")
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?")
 
 Options = argparse.Namespace
@@ -164,8 +166,12 @@ def _sample(spark: SparkSession, options: Options) -> None:
 
 
 def _export(spark: SparkSession, options: Options) -> None:
-    """Write a published table as lines of JSON, in place of the last export."""
-    export_json_lines(Table(spark, _location(spark, options.input)).read(), options.output)
+    """Write a published table as a plain folder of files, in place of the last export."""
+    rows = Table(spark, _location(spark, options.input)).read()
+    if options.format == "json":
+        export_json_lines(rows, options.output)
+    else:
+        export_files(rows, options.output, options.format)
     print(f"Exported to {options.output}")
 
 
@@ -280,7 +286,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(load)
     load.add_argument("--strict", action="store_true", help="fail on any faulty row")
     load.add_argument("--by-day", action="store_true", help="partition the table by order date")
-    load.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
+    load.add_argument("--format", choices=_FORMATS, default="parquet")
     _add_settings(load, "--option", "for Spark's writer")
 
     add("load-typed", _load_typed, folder)
@@ -308,7 +314,9 @@ def _parser() -> argparse.ArgumentParser:
     sample = add("sample", _sample, folder, folder)
     sample.add_argument("--lots", type=int, default=sampling.A_TENTH, help="size, in 256ths")
 
-    add("export", _export, table, "folder")
+    export = add("export", _export, table, "folder")
+    export.add_argument("--format", choices=_FORMATS, default="json")
+
     query = add("query", _query, folder)
     query.add_argument("name", choices=sorted(available_queries()))
     _add_settings(query, "--set", "a parameter of the query, such as day=today or customer_id=7")

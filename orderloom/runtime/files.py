@@ -72,9 +72,11 @@ def move_over(spark: SparkSession, source: str, target: str) -> None:
     context.rename(source, target, options)
 
 
-def write_empty(spark: SparkSession, location: str) -> None:
-    system, path = _resolve(spark, location)
-    system.create(path, True).close()
+def copy_over(spark: SparkSession, source: str, target: str) -> None:
+    """Give `target` the content of the small file `source`."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    places = *_resolve(spark, source), *_resolve(spark, target)
+    copy(*places, False, True, spark._jsc.hadoopConfiguration())
 
 
 def size_of(spark: SparkSession, location: str) -> int:

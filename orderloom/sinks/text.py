@@ -1,42 +1,27 @@
 """Exporting rows as text, for systems that can't read a columnar table."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.operators.conform import conform
-from orderloom.runtime import files
+from orderloom.sinks.plain_files import export_files
 
 # Spark's default formats would cut timestamps to milliseconds.
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "compression": "none",
     "mode": "FAILFAST",
 }
-_PART = re.compile(r"export-\d{5,}\.json")
 
 
 def export_json_lines(rows: DataFrame, folder: str, schema: StructType | None = None) -> None:
     """Write `rows` as plain UTF-8 files with one JSON record per line, replacing the last export.
 
-    Nulls are written out and lists stay nested. The files are `export-00000.json` and so on. Once
-    all are written they take the places of the last export's, of which any further ones are left
-    empty. Unlike with Spark's overwrite mode, a job that fails keeps the last export, and a
-    mistaken `folder` loses none of its other files.
+    Nulls are written out and lists stay nested.
     """
-    spark = rows.sparkSession
-    with files.passing_folder(spark, folder) as drafts:
-        checked = rows if schema is None else conform(rows, schema)
-        checked.write.options(**_JSON_OPTIONS).json(drafts, mode="append")
-        written = [name for name in files.list_names(spark, drafts) if name.endswith(".json")]
-        parts = {f"export-{number:05d}.json": name for number, name in enumerate(written)}
-        for name in filter(_PART.fullmatch, files.list_names(spark, folder)):
-            if name not in parts:
-                files.write_empty(spark, f"{folder}/{name}")
-        for name, draft in parts.items():
-            files.move_over(spark, f"{drafts}/{draft}", f"{folder}/{name}")
+    export_files(rows if schema is None else conform(rows, schema), folder, "json", _JSON_OPTIONS)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,9 +1,11 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from orderloom.cli import main
 from orderloom.sinks import views
 from orderloom.sinks.keyed_table import KeyedTable
 from orderloom.sinks.table import Table
@@ -106,6 +108,16 @@ def test_an_export_has_one_record_per_line_and_replaces_the_last(spark, tmp_path
     assert records() == ["not ours"]
 
 
+def test_other_tools_can_open_a_parquet_export_by_its_folder(tmp_path, table, rows):
+    command = ["export", "--input", table.location, "--output", f"{tmp_path}/plain"]
+    for content in ([(part, "old") for part in range(9)], [(1, "new")]):
+        table.replace(rows(*content))
+        assert main([*command, "--format", "parquet"]) == 0
+    assert pq.read_table(tmp_path / "plain").to_pylist() == [{"part": 1, "name": "new"}]
+    with pytest.raises(ValueError, match="another format"):
+        main(command)
+
+
 def test_a_name_follows_commits_until_another_table_takes_it(spark, tmp_path, table, rows):
     table.replace(rows((1, "first")))
     table.register("followed")
