@@ -3,6 +3,7 @@
 import datetime as dt
 import subprocess
 import sys
+from importlib import resources
 from pathlib import Path
 
 import pytest
@@ -13,31 +14,12 @@ from orderloom.learning import delay_versions, queries
 from orderloom.sinks.table import Table
 from tests.comparing import assert_matches_sql
 
-SCORED_ITEMS = r"""
-    WITH dated AS (
-        SELECT *,
-            TRY_CAST(regexp_extract(l_commitdate, '^"(\d{4}-\d\d?-\d\d?)"$', 1) AS DATE) AS due,
-            TRY_CAST(regexp_extract(l_receiptdate, '^"(\d{4}-\d\d?-\d\d?)"$', 1) AS DATE) AS came
-        FROM dss_lineitem
-    ),
-    placed AS (
-        SELECT orderkey,
-            min(TRY_CAST(regexp_extract(orderdate, '^"(\d{4}-\d\d?-\d\d?)"$', 1) AS DATE)) AS day
-        FROM dss_order GROUP BY orderkey
-    ),
-    versions AS (
-        SELECT model_day,
-            (SELECT count(*) FROM dated WHERE due IS NOT NULL AND came < model_day) AS training_rows
-        FROM (VALUES (DATE '2024-01-01'), (DATE '2024-07-01')) days (model_day)
-    )
-    SELECT orderkey, partkey, suppkey, l_linenumber, model_day, training_rows, came > due AS late
-    FROM dated JOIN placed USING (orderkey) ASOF JOIN versions ON day >= model_day
-"""
+SCORED_ITEMS = resources.files("orderloom.learning") / "items_by_model_version.sql"
 
 
 def test_each_item_is_scored_well_by_the_version_of_its_order_day(spark, medium_dir):
     scores = queries.delay_model_lifecycle(spark, medium_dir)
-    assert_matches_sql(scores.drop("late_probability"), SCORED_ITEMS, medium_dir)
+    assert_matches_sql(scores.drop("late_probability"), SCORED_ITEMS.read_text(), medium_dir)
     scored = scores.toArrow().to_pandas()
     assert scored.late_probability.between(0, 1).all()
     for _, judged in scored.dropna(subset="late").groupby("model_day"):
@@ -64,7 +46,8 @@ def test_versions_outlive_their_process_and_never_change(spark, awkward_dir, tmp
     assert days == [dt.date(2024, 1, 1), dt.date(2024, 7, 1)]
 
     assert main([*score, "--output", scores.location]) == 0
-    assert_matches_sql(scores.read().drop("late_probability"), SCORED_ITEMS, awkward_dir)
+    scored = scores.read().drop("late_probability")
+    assert_matches_sql(scored, SCORED_ITEMS.read_text(), awkward_dir)
 
 
 @pytest.mark.parametrize(
