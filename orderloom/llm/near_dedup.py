@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, text_blocks
-from orderloom.llm.corpus import Store, document_bytes, one_row_per_id, store, workspace
+from orderloom.llm.corpus import document_bytes, one_row_per_id, store, workspace
 from orderloom.llm.sketches import Similarity, merge_linked, shingle_sets
 from orderloom.networks.components import lowest_connected_node
 from orderloom.operators.grouping import per_key
@@ -52,7 +52,8 @@ def near_duplicates(
 
         candidates = keep(_candidates(classes, rule), "candidates")
         members = keep(_link_to_hubs(candidates, texts, rule, slice_documents), "members")
-        links = keep(_link_the_rest(members, rule, slice_documents, keep), "links")
+        meetings = keep(_meetings(members), "meetings")
+        links = keep(_link_the_rest(members, meetings, rule, slice_documents), "links")
         components = _components(members.select("doc_id", "label"), links)
 
         named = classes.join(components, "doc_id", "left").select(
@@ -165,32 +166,38 @@ def _link_to_hubs(
     )
 
 
-def _link_the_rest(
-    members: DataFrame, rule: Similarity, slice_documents: int, keep: Store
-) -> DataFrame:
-    """Links between labels, from the camps of documents that meet in a list of rarest values.
+def _meetings(members: DataFrame) -> DataFrame:
+    """Who must still be compared: camp `one` `probes` camp `other` where they share a list.
 
     A neighbourhood has up to two camps: its loose documents, which must still meet each other,
-    and the others, among which no link is missing.
+    and the others, among which no link is missing. Only the documents in the shared lists attend,
+    so a huge family is not called up for every small one that brushes it.
     """
-    members = members.withColumn("camp", F.struct("home", "loose"))
-    camps = members.groupBy("camp").agg(_slice_count(slice_documents))
-    present = members.select(F.explode("rarest").alias("value"), "camp").distinct()
-    present = present.join(camps, "camp").select("value", "camp", "slices")
-    meetings = (
-        present.toDF("value", "one", "one_slices")
-        .join(present.toDF("value", "other", "other_slices"), "value")
+    camp = F.struct("home", "loose").alias("camp")
+    postings = members.select("doc_id", "n_shingles", camp, F.explode("rarest").alias("value"))
+    present = postings.select("value", "camp").distinct()
+    sides = (
+        present.toDF("value", "one")
+        .join(present.toDF("value", "other"), "value")
         .where("one < other OR one = other AND one.loose")
-        .drop("value")
-        .distinct()
+        .selectExpr("*", "stack(2, one, true, other, false) AS (camp, probes)")
     )
-    sides = F.inline(
-        F.array(
-            F.struct(F.col("one").alias("camp"), F.lit(True).alias("probes")),
-            F.struct(F.col("other").alias("camp"), F.lit(False).alias("probes")),
-        )
+    return postings.join(sides, ["value", "camp"]).drop("value", "camp").distinct()
+
+
+def _link_the_rest(
+    members: DataFrame, meetings: DataFrame, rule: Similarity, slice_documents: int
+) -> DataFrame:
+    """Links between labels, from tiles that pair a slice of each side of a meeting."""
+    sides = meetings.groupBy("one", "other", "probes").agg(_slice_count(slice_documents))
+    shapes = per_key(
+        sides,
+        ["one", "other"],
+        F.max_by("slices", "probes").alias("one_slices"),
+        F.min_by("slices", "probes").alias("other_slices"),
     )
-    invited = members.join(keep(meetings.select("*", sides), "meetings"), "camp")
+    invited = meetings.join(shapes, ["one", "other"])
+    invited = invited.join(members.select("doc_id", "label", "text"), "doc_id")
 
     def tile(row: Column, column: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"))
