@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ from orderloom.runtime.scratch import scratch_folder
 Store = Callable[[DataFrame, str], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BROADCAST_KEYS = 2_000_000
 _SAMPLE_STEPS = 1 << 40
 
 
@@ -35,6 +37,17 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return rows.groupBy(F.col(key).alias("key")).agg(lowest).select("row.*")
 
 
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is not in the one column of `unwanted`, which must be cheap to count.
+
+    Up to two million keys are broadcast, which spares the texts a shuffle. More are shuffled.
+    """
+    unwanted = unwanted.toDF(f"unwanted_{uuid.uuid4().hex}")
+    if unwanted.count() <= _BROADCAST_KEYS:
+        unwanted = F.broadcast(unwanted)
+    return rows.join(unwanted, key == F.col(*unwanted.columns), "left_anti")
+
+
 def document_bytes(docs: DataFrame) -> DataFrame:
     """Each document once: its `doc_id`, and its `text` as UTF-8 bytes that are never null."""
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))

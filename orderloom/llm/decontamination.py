@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import one_row_per_id, store, workspace
+from orderloom.llm.corpus import one_row_per_id, store, without, workspace
 from orderloom.llm.phrase_index import build_index, find_phrases, indexed_documents, terms_of
 
 
@@ -62,7 +62,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
     """The whole rows of the documents that `contamination` clears."""
     docs = one_row_per_id(docs)
     leaked = contamination(docs, benchmark, **rule).where("contaminated").select("doc_id")
-    return docs.join(leaked, docs["doc_id"] == leaked["doc_id"], "left_anti")
+    return without(docs, F.col("doc_id"), leaked)
 
 
 def _hit_spans(matches: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, text_blocks
-from orderloom.llm.corpus import document_bytes, one_row_per_id, store, workspace
+from orderloom.llm.corpus import document_bytes, one_row_per_id, store, without, workspace
 from orderloom.llm.sketches import Similarity, merge_linked, shingle_sets
 from orderloom.networks.components import lowest_connected_node
 from orderloom.operators.grouping import per_key
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """The whole row of the first document of each component of `near_duplicates`."""
     docs = one_row_per_id(docs)
     copies = near_duplicates(docs, rule).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return without(docs, F.col("doc_id"), copies)
 
 
 def _sketch(texts: DataFrame, rule: Similarity) -> DataFrame:
