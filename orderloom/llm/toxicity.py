@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.names import quoted
 from orderloom.llm.convnet import Architecture, ConvNet
-from orderloom.llm.corpus import broadcast, document_bytes, store, text_or_empty
+from orderloom.llm.corpus import broadcast, document_bytes, store, text_or_empty, without
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -106,10 +105,11 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, classifier: ConvNet | None =
     Each row is judged by its own text, also one that is repeated or has no id.
     """
     classifier = classifier or train_classifier(docs, labels)
-    wrapped = docs.select("doc_id", "lang", "text", F.struct("*").alias("whole"))
-    scored = score_toxicity(wrapped, classifier)
-    clean = apply_thresholds(scored, calibrate(scored, labels)).where(~F.col("rejected"))
-    return clean.select(*(f"whole.{quoted(name)}" for name in docs.columns))
+    row = F.struct("doc_id", F.xxhash64("lang", "text").alias("content"))
+    scored = score_toxicity(docs, classifier).select("doc_id", "lang", "score", row.alias("row"))
+    scored = store(scored, "toxicity")
+    toxic = apply_thresholds(scored, calibrate(scored, labels)).where("rejected")
+    return without(docs, row, toxic.select("row"))
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
