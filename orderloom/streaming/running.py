@@ -1,13 +1,13 @@
 """Reading landing folders as streams, and starting the jobs."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderloom.runtime.session import temporary_settings
 from orderloom.sinks.table import Table
 
 LAST_BATCH = "last_batch"
@@ -52,7 +52,8 @@ def start(
     settings = dict(_STATE_ON_DISK)
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
-    with _settings(spark, settings):
+    # A stream takes its own copy of the settings when it starts.
+    with temporary_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{location}/progress")
 
 
@@ -84,19 +85,3 @@ def start_merging(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return start(stream.sparkSession, writer, table.location, pace)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set options just while a stream starts, which is when it takes its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
