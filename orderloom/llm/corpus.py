@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from orderloom.runtime import files
 from orderloom.runtime.scratch import scratch_folder
+from orderloom.runtime.session import temporary_settings
 
 Store = Callable[[DataFrame, str], DataFrame]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing reads the shuffles behind a written table again, so their disk is freed at once. And a
+# batch of texts is held several times over on its way to Python, so it is kept small.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 _BROADCAST_KEYS = 2_000_000
 _SAMPLE_STEPS = 1 << 40
 
@@ -93,12 +99,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Nothing reads the shuffles behind a written table again, so their disk is freed at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with temporary_settings(spark, _WHILE_STORING):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
