@@ -19,6 +19,8 @@ from orderloom.llm.arrays import changes
 PARCEL_SCHEMA = "route int, parcel binary"
 FAN_OUT = 1024
 
+_MAX_TASKS = 200_000
+
 
 def pack(records: pa.Table, buckets: int) -> pa.RecordBatch:
     """Parcels of `records`, whose column `bucket` lies below `buckets`."""
@@ -40,9 +42,8 @@ def deliver(
         dealers = parcels.withColumn("dealer", F.pmod(F.xxhash64("parcel"), F.lit(wide)))
         deal = _dealer(narrow, combine)
         parcels = dealers.groupBy("route", "dealer").applyInArrow(deal, PARCEL_SCHEMA)
-    # Buckets are about equally large, so taking turns loads tasks more evenly than hashing would.
-    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return parcels.repartitionById(tasks, "route").groupBy("route")
+    # Buckets are sized for a task, so each gets its own, where hashing would pile some up.
+    return parcels.repartitionById(min(buckets, _MAX_TASKS), "route").groupBy("route")
 
 
 def _strides(buckets: int) -> list[int]:
