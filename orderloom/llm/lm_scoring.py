@@ -58,16 +58,17 @@ def backoff_scores(
 
         parts = [blocks.select("route", "parcel")]
         for size in range(1, order + 1):
-            ngrams = _explode(blocks, size, partitions, counts=counted is blocks, asks=True)
-            if counted is not blocks:
+            ngrams = _explode(blocks, size, partitions, counts=training is None, asks=True)
+            if training is not None:
                 ngrams = ngrams.union(_explode(counted, size, partitions, counts=True, asks=False))
             parts.append(keep(_join_counts(ngrams, size, partitions, homes), f"counts-{size}"))
 
+        leave_out = training is None
+
         def score(rows):
             home = unpack(rows["parcel"])
             return pa.concat_tables(_score(home, order, penalty, words, starts, leave_out))
 
-        leave_out = training is None
         scores = deliver(reduce(DataFrame.union, parts), homes).applyInArrow(
             score, "doc_id long, n_words long, n_backoffs long, log10_score double"
         )

@@ -137,15 +137,15 @@ def _random_spans(text: Column, levels: Mapping[str, int]) -> Column:
     entries = [F.lit(part) for entry in levels.items() for part in entry]
     dismissed_from = F.create_map(*entries).cast("map<string,int>")
 
-    def judge(found: Column, tested: Column) -> Column:
+    def upheld(found: Column, tested: Column) -> Column:
         limit = F.coalesce(dismissed_from[tested["stratum"]], F.lit(math.inf))
         return F.when(tested["level"] < limit, _span(found, len(PATTERNS), tested["encoding"]))
 
-    judged = F.transform(
+    spans = F.transform(
         located_matches(text, _TOKEN),
-        lambda found: let(_tested(found["match"]), lambda tested: judge(found, tested)),
+        lambda found: let(_tested(found["match"]), lambda tested: upheld(found, tested)),
     )
-    return F.filter(judged, lambda span: span.isNotNull())
+    return F.filter(spans, lambda span: span.isNotNull())
 
 
 def _reached(spans: Column) -> Column:
