@@ -14,6 +14,8 @@ Every comparison estimates the similarity from the union sketch, and then verifi
 sets. Tasks pass on spanning forests, never pairs.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,6 +30,7 @@ from orderloom.operators.grouping import per_key
 
 _BLOCK_BYTES = 1 << 20
 _SLICE_SHINGLES = 400_000
+_SMALLEST_TILE = 64
 _TILE = ("one", "other", "row", "column")
 _CLASS_COLUMNS = ("doc_id", "n_shingles", "sketch")
 
@@ -189,9 +192,13 @@ def _link_the_rest(
     members: DataFrame, meetings: DataFrame, rule: Similarity, slice_documents: int
 ) -> DataFrame:
     """Links between labels, from tiles that pair a slice of each side of a meeting."""
-    sides = meetings.groupBy("one", "other", "probes").agg(_slice_count(slice_documents))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = meetings.groupBy("one", "other", "probes")
+    # Where full tiles would be too few to keep every task busy, they are made smaller.
+    areas = sides.count().groupBy("one", "other").agg(F.product("count").alias("pairs"))
+    even = math.sqrt((areas.select(F.sum("pairs")).first()[0] or 0) / (2 * tasks))
     shapes = per_key(
-        sides,
+        sides.agg(_slice_count(min(slice_documents, max(_SMALLEST_TILE, int(even))))),
         ["one", "other"],
         F.max_by("slices", "probes").alias("one_slices"),
         F.min_by("slices", "probes").alias("other_slices"),
@@ -218,7 +225,6 @@ def _link_the_rest(
         return pa.table({"label": moved[0], "linked": moved[1]})
 
     # The tiles of a meeting take turns among the tasks, so that no task draws several full ones.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     turn = F.pmod(F.expr("hash(one, other) + row * other_slices + column"), F.lit(tasks))
     return (
         tiled.select(turn.cast("int").alias("task"), *_TILE, "probes", "label", "text")
