@@ -17,7 +17,7 @@ from orderloom.llm.corpus import broadcast, document_bytes, store
 from orderloom.llm.patterns import Plan, plan_sequences
 from orderloom.llm.tokenizing import Vocabulary
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 3 << 20
 _SALTS = 256
 _PIECE = ("doc_id", "piece", "start", "length", "ids")
 _SLOT = ("length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
@@ -101,7 +101,7 @@ def _ranked(short: DataFrame) -> DataFrame:
     counts = salted.groupBy("length", "salt").count()
     earlier = counts.select("length", "salt", (so_far - F.col("count")).alias("earlier"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id"))
-    numbered = salted.join(earlier, ["length", "salt"])
+    numbered = salted.join(earlier.hint("shuffle_hash"), ["length", "salt"])
     return numbered.withColumn("rank", F.col("earlier") + within - 1)
 
 
