@@ -23,7 +23,7 @@ from orderloom.llm.parcels import PARCEL_SCHEMA, deliver, pack, unpack
 from orderloom.llm.words import AT_PUNCTUATION, ngram_hashes, split_words
 
 _BLOCK_BYTES = 4 << 20
-_PARTITION_WORDS = 2_000_000
+_PARTITION_WORDS = 1_000_000
 
 
 def backoff_scores(

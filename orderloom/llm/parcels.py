@@ -28,6 +28,8 @@ def pack(records: pa.Table, buckets: int) -> pa.RecordBatch:
 
 
 def unpack(parcels: Iterable[pa.Scalar]) -> pa.Table:
+    """The records in some parcels. What the allocator has kept from the last is freed first."""
+    pa.default_memory_pool().release_unused()
     tables = [pa.ipc.open_stream(parcel.as_buffer(), options=_reading()) for parcel in parcels]
     return pa.concat_tables(table.read_all() for table in tables)
 
