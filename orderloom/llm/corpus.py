@@ -71,9 +71,13 @@ def share_of(texts: DataFrame, fraction: float) -> DataFrame:
 
 
 def bucket_count(spark: SparkSession, load: float, load_per_bucket: float) -> int:
-    """Enough buckets for each to fit in a task, and for every shuffle partition to have work."""
+    """Enough buckets for each to fit in a task, and for every shuffle partition to have work.
+
+    A tiny input is not spread so thinly that starting the tasks would be all the work.
+    """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(load / load_per_bucket))
+    needed = load / load_per_bucket
+    return math.ceil(max(1, needed, min(partitions, 64 * needed)))
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:

@@ -54,6 +54,7 @@ def test_each_document_is_scored_by_the_counts_of_all_others(spark):
 
 def test_small_blocks_dealt_in_several_passes_give_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_BLOCK_BYTES", 3000)
+    monkeypatch.setattr(lm_scoring, "_PARTITION_WORDS", 2000)
     monkeypatch.setattr(parcels, "FAN_OUT", 4)
     rows, texts = corpus(2)
     assert_scores(backoff_scores(documents(spark, rows), order=2), texts, 2)

@@ -13,6 +13,11 @@ from orderloom.llm.suffix_sort import COVER, PERIOD, sort_suffixes
 from tests.llm.corpora import by_id, documents, prose, with_odd_rows
 
 
+@pytest.fixture(autouse=True)
+def several_buckets(monkeypatch):
+    monkeypatch.setattr(repeats, "_BUCKET_BYTES", 40_000)
+
+
 def brute_force(texts, length):
     seen, result = set(), {}
     for doc_id in sorted(texts):
