@@ -30,7 +30,7 @@ from orderloom.operators.grouping import per_key
 
 _BLOCK_BYTES = 1 << 20
 _SLICE_SHINGLES = 400_000
-_SMALLEST_TILE = 64
+_SMALLEST_SLICE = 64
 _TILE = ("one", "other", "row", "column")
 _CLASS_COLUMNS = ("doc_id", "n_shingles", "sketch")
 
@@ -123,8 +123,14 @@ def _candidates(classes: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _slice_count(slice_documents: int) -> Column:
-    loads = F.count("*") / slice_documents, F.sum("n_shingles") / _SLICE_SHINGLES
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _slice_count(slice_documents: int, even_share: float) -> Column:
+    """Where full slices would be too few to keep every task busy, they shrink to an even share."""
+    documents = min(slice_documents, max(_SMALLEST_SLICE, int(even_share)))
+    loads = F.count("*") / documents, F.sum("n_shingles") / _SLICE_SHINGLES
     return F.ceil(F.greatest(*loads)).alias("slices")
 
 
@@ -144,7 +150,8 @@ def _link_to_hubs(
     It is `loose` if it has not reached the hub and its neighbourhood has other slices to look in.
     """
     hub = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("hub")
-    homes = per_key(candidates, "home", hub, _slice_count(slice_documents))
+    even_share = candidates.count() / _task_count(candidates)
+    homes = per_key(candidates, "home", hub, _slice_count(slice_documents, even_share))
     visited = F.when(F.expr("doc_id = hub"), _every_slice("slices"))
     placed = (
         candidates.join(homes, "home")
@@ -192,13 +199,12 @@ def _link_the_rest(
     members: DataFrame, meetings: DataFrame, rule: Similarity, slice_documents: int
 ) -> DataFrame:
     """Links between labels, from tiles that pair a slice of each side of a meeting."""
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _task_count(members)
     sides = meetings.groupBy("one", "other", "probes")
-    # Where full tiles would be too few to keep every task busy, they are made smaller.
     areas = sides.count().groupBy("one", "other").agg(F.product("count").alias("pairs"))
-    even = math.sqrt((areas.select(F.sum("pairs")).first()[0] or 0) / (2 * tasks))
+    even_share = math.sqrt((areas.select(F.sum("pairs")).first()[0] or 0) / (2 * tasks))
     shapes = per_key(
-        sides.agg(_slice_count(min(slice_documents, max(_SMALLEST_TILE, int(even))))),
+        sides.agg(_slice_count(slice_documents, even_share)),
         ["one", "other"],
         F.max_by("slices", "probes").alias("one_slices"),
         F.min_by("slices", "probes").alias("other_slices"),
