@@ -95,17 +95,19 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def release_memory() -> None:
+    """Hand back what the allocators have kept. It would count against every later stage."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], limit: int
 ) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """The `doc_id` and `text` columns in blocks of whole texts of about `limit` bytes.
-
-    Allocators keep what a block has used, and a worker lives on between tasks. So that memory is
-    handed back, or it would count against the executor during every later stage.
-    """
+    """The `doc_id` and `text` columns in blocks of whole texts of about `limit` bytes."""
     for batch in batches:
         ids, texts = batch["doc_id"].to_numpy(), batch["text"]
         for block in slices(np.diff(flat_bytes(texts)[1]), limit):
             yield ids[block], texts[block]
             pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    release_memory()

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.llm.arrays import release_memory
 from orderloom.llm.convnet import Architecture, ConvNet
 from orderloom.llm.corpus import broadcast, document_bytes, store, text_or_empty, without
 
@@ -51,7 +52,9 @@ def train_classifier(
     wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())}))
     sample = texts.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
     verdicts = np.array([chosen[doc_id] for doc_id in sample["doc_id"].to_pylist()], np.int64)
-    return ConvNet(shape).fit(sample["text"].combine_chunks(), verdicts)
+    classifier = ConvNet(shape).fit(sample["text"].combine_chunks(), verdicts)
+    release_memory()
+    return classifier
 
 
 def score_toxicity(docs: DataFrame, classifier: ConvNet) -> DataFrame:
