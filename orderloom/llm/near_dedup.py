@@ -55,7 +55,7 @@ def near_duplicates(
 
         candidates = keep(_candidates(classes, rule), "candidates")
         members = keep(_link_to_hubs(candidates, texts, rule, slice_documents), "members")
-        meetings = keep(_meetings(members), "meetings")
+        meetings = keep(_meetings_at_home(members).union(_meetings_abroad(members)), "meetings")
         links = keep(_link_the_rest(members, meetings, rule, slice_documents), "links")
         components = _components(members.select("doc_id", "label"), links)
 
@@ -176,23 +176,45 @@ def _link_to_hubs(
     )
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Who must still be compared: camp `one` `probes` camp `other` where they share a list.
+def _camp(home: str, loose: bool = False) -> Column:
+    return F.struct(F.col(home).alias("home"), F.lit(loose).alias("loose"))
 
-    A neighbourhood has up to two camps: its loose documents, which must still meet each other,
-    and the others, among which no link is missing. Only the documents in the shared lists attend,
-    so a huge family is not called up for every small one that brushes it.
+
+def _role(one: Column, other: Column, probes: bool) -> Column:
+    """A document's side in a meeting, at which camp `one` probes camp `other`."""
+    return F.struct(one.alias("one"), other.alias("other"), F.lit(probes).alias("probes"))
+
+
+def _meetings_at_home(members: DataFrame) -> DataFrame:
+    """A neighbourhood's loose documents meet each other, and those that have reached its hub."""
+    attached, loose = _camp("home"), _camp("home", loose=True)
+    of_loose = _role(loose, loose, True), _role(loose, loose, False), _role(attached, loose, False)
+    roles = F.when(F.col("loose"), F.array(*of_loose))
+    roles = roles.otherwise(F.array(_role(attached, loose, True)))
+    unsettled = members.join(per_key(members.where("loose"), "home"), "home", "left_semi")
+    return unsettled.select("doc_id", "n_shingles", F.inline(roles))
+
+
+def _meetings_abroad(members: DataFrame) -> DataFrame:
+    """Two neighbourhoods meet if they share a list of rarest values.
+
+    Only the documents in those lists attend, so a huge family is not called up for every small one
+    that brushes it.
     """
-    camp = F.struct("home", "loose").alias("camp")
-    postings = members.select("doc_id", "n_shingles", camp, F.explode("rarest").alias("value"))
-    present = postings.select("value", "camp").distinct()
-    sides = (
-        present.toDF("value", "one")
-        .join(present.toDF("value", "other"), "value")
-        .where("one < other OR one = other AND one.loose")
-        .selectExpr("*", "stack(2, one, true, other, false) AS (camp, probes)")
+    postings = members.select("doc_id", "n_shingles", "home", F.explode("rarest").alias("value"))
+    present = postings.select("value", "home").distinct()
+    neighbours = present.join(present.toDF("value", "abroad"), "value").where("home != abroad")
+    neighbours = per_key(neighbours, ["value", "home"], F.collect_list("abroad").alias("abroad"))
+    here, there = _camp("home"), _camp("abroad")
+    role = F.when(F.expr("home < abroad"), _role(here, there, True))
+    return (
+        postings.join(neighbours, ["value", "home"])
+        .groupBy("doc_id", "n_shingles", "home")
+        .agg(F.array_distinct(F.flatten(F.collect_list("abroad"))).alias("abroad"))
+        .withColumn("abroad", F.explode("abroad"))
+        .select("doc_id", "n_shingles", role.otherwise(_role(there, here, False)).alias("role"))
+        .select("doc_id", "n_shingles", "role.*")
     )
-    return postings.join(sides, ["value", "camp"]).drop("value", "camp").distinct()
 
 
 def _link_the_rest(
